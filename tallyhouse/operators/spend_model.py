@@ -68,7 +68,7 @@ class SpendModel:
 
         # A fixed layout makes the trees independent of how the input happened to be partitioned.
         tasks = -(-group_count // GROUPS_PER_TASK)
-        groups = checkpoint(groups.repartition(tasks, *LEVELS).sortWithinPartitions(*LEVELS))
+        groups = groups.repartition(tasks, *LEVELS).sortWithinPartitions(*LEVELS)
         assemble = VectorAssembler(inputCols=list(LEVELS), outputCol="levels", handleInvalid="keep")
         trees = GBTRegressor(
             featuresCol="levels",
@@ -81,7 +81,7 @@ class SpendModel:
             maxDepth=boosting.depth,
             maxBins=MAX_BINS,
             seed=SEED,
-        ).fit(assemble.transform(groups))
+        ).fit(checkpoint(assemble.transform(groups)))
         return cls(PipelineModel([to_levels, assemble, trees]))
 
     def predict(self, profiles: DataFrame) -> DataFrame:

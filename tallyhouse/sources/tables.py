@@ -46,14 +46,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, table)), table)
 
 
-def stream_table(
-    spark: SparkSession, path: str, table: str, max_bytes: int | None = BYTES_PER_MICRO_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, table: str, in_order: bool = False) -> DataFrame:
     """The Parquet files that are at ``path`` or land there, with the schema of ``table``.
 
-    With ``max_bytes`` None, a micro-batch takes all the files that are waiting.
+    Files that land together have no order among themselves. So with ``in_order``, a micro-batch
+    takes all that are waiting, however many they are.
     """
-    limit = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
+    limit = {} if in_order else {"maxBytesPerTrigger": BYTES_PER_MICRO_BATCH}
     # The file source refuses the path of a single file, but not a pattern that matches only it.
     parent, slash, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(SCHEMAS[table]).options(**limit)

@@ -75,6 +75,7 @@ class DeliveryQuality(StreamJob):
     Deliveries must arrive in ``batch_no`` order, but may share a micro-batch or span several.
     """
 
+    needs_order = True
     # The reported counts of first copies, each with the verdicts that it covers.
     COUNTS = {
         "missing_customer": ("missing_customer",),

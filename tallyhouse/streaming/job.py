@@ -18,6 +18,9 @@ class StreamJob(ABC):
     load of a ``GrowingTable``, so one that is repeated replaces its first attempt.
     """
 
+    # Whether the job's result is right only if its input arrives in order.
+    needs_order = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -39,17 +42,21 @@ class StreamJob(ABC):
             for name, writer in self.writers(stream).items()
         ]
 
-    def catch_up(self, stream: DataFrame) -> Self:
-        """Process everything that has arrived, then stop."""
-        queries = self.start(stream, availableNow=True)
+    def run(self, stream: DataFrame, **trigger) -> Self:
+        """``start`` and wait for the end. If one query fails, the others are stopped."""
+        queries = running = self.start(stream, **trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()
         return self
 
+    def catch_up(self, stream: DataFrame) -> Self:
+        """Process everything that has arrived, then stop."""
+        return self.run(stream, availableNow=True)
+
     def _table(self, name: str, ddl: str) -> GrowingTable:
         return GrowingTable(self.spark, f"{self.folder}/{name}", ddl)
 

@@ -18,7 +18,7 @@ def replay_feed(job: StreamJob, feed: DataFrame, order: Column) -> StreamJob:
     landing = scratch_folder(job.spark, "landing")
     for part in ordered_slices(feed, order):
         part.write.mode("append").parquet(landing)
-        job.catch_up(stream_table(job.spark, landing, "invoice_feed", max_bytes=None))
+        job.catch_up(stream_table(job.spark, landing, "invoice_feed", in_order=True))
     return job
 
 

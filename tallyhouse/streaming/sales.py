@@ -32,6 +32,8 @@ class HourlyRevenue(StreamJob):
     the state without ever dropping a row that counts.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.hours = self._table(
