@@ -45,7 +45,7 @@ def as_instant(moment: Column) -> Column:
 
 def try_parse_time(text: Column, pattern: str) -> Column:
     """A time as written, to the second; null unless it is a real one of the years 1 to 9999."""
-    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-    seconds = F.unix_seconds(instant)
-    in_range = seconds.between(-62_135_596_800, 253_402_300_799)
-    return F.when(in_range, _epoch() + seconds.cast("interval second"))
+    # Naming the era rules out a year 0, and a year beyond 9999 would need a plus sign.
+    in_utc = F.when(~text.contains("+"), F.concat(text, F.lit(" Z AD")))
+    instant = F.try_to_timestamp(in_utc, F.lit(f"{pattern} X G"))
+    return _epoch() + F.unix_seconds(instant).cast("interval second")

@@ -81,6 +81,11 @@ def purchase_history(sales: DataFrame, dim_product: DataFrame, shown: int = 8) -
     )
 
 
+def owned_sets(owned: DataFrame, *owner: str) -> DataFrame:
+    """One row per owner with its distinct ``items``. Cut ``owned`` to the items of interest first."""
+    return owned.groupBy(*owner).agg(F.collect_set("item").alias("items"))
+
+
 def join_contained(
     holders: DataFrame, patterns: Lookup, pattern: str, scope: Sequence[str] = ()
 ) -> DataFrame:

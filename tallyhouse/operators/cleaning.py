@@ -87,23 +87,28 @@ def cleaning_funnel(screened: DataFrame) -> DataFrame:
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """Every raw line that cleaning drops, with the first reason that applies.
 
-    Copies find their original through a join with the repeated lines alone. A window over the
-    invoice fields would put all copies of a line in one task.
+    A window over the invoice fields would put all copies of a line in one task. Screening already
+    gives each line's first and last copy, so only lines with three or more are looked up again.
     """
-    line = F.struct(*INVOICE_FIELDS).alias("line")
-    repeated = Lookup.of(
+    line, copies = F.struct(*INVOICE_FIELDS), F.col("copies")
+    troubled = checkpoint(
         screened_lines(raw)
-        .where(F.col("copies") > 1)
-        .select(line, F.col("line_id").alias("first_line_id"))
-    )
-    is_copy = F.col("first_line_id") < F.col("line_id")
-    lines = raw.select("line_id", line, defect().alias("defect"))
-    return (
-        join_lookup(lines, repeated, ["line"], "left")
+        .where((copies > 1) | F.col("defect").isNotNull())
         .select(
-            "line_id",
-            F.when(is_copy, "duplicate").otherwise(F.col("defect")).alias("reason"),
-            F.when(is_copy, F.col("first_line_id")).alias("duplicate_of"),
+            F.col("line_id").alias("first"),
+            F.col("last_line_id").alias("last"),
+            "defect",
+            F.when(copies > 2, line).alias("line"),
         )
-        .where(F.col("reason").isNotNull())
     )
+    often_repeated = Lookup.of(troubled.where(F.col("line").isNotNull()))
+    middle_copies = (
+        join_lookup(raw.select("line_id", line.alias("line")), often_repeated, ["line"])
+        .where("first < line_id AND line_id < last")
+        .select("line_id", "first")
+    )
+    duplicates = middle_copies.union(troubled.where("first < last").select("last", "first")).select(
+        "line_id", F.lit("duplicate").alias("reason"), F.col("first").alias("duplicate_of")
+    )
+    defective = troubled.where(F.col("defect").isNotNull())
+    return duplicates.union(defective.select("first", "defect", F.lit(None)))

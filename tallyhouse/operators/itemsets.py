@@ -3,14 +3,13 @@
 MLlib's ``FPGrowth`` builds the tree of all baskets that hold an item in a single task, and knows
 one threshold only. This is the partition algorithm of Savasere, Omiecinski and Navathe (1995):
 
-1. A market's baskets are dealt into blocks of bounded size, and each block is mined by itself. A set
-   that is frequent in the market reaches its share of the threshold in at least one block.
-2. The sets found in any block are counted over all baskets, which makes the result exact.
+1. A market's baskets are dealt into blocks of bounded size, and each block is mined by itself. A
+   set that is frequent in the market reaches its share of the threshold in at least one block.
+2. A set found in every block has its exact count. The others are counted over all baskets.
 
 Inputs are sale lines; a line's market is its ``country`` and copies of a line change nothing.
 """
 
-from dataclasses import dataclass
 from decimal import Decimal
 
 import pyarrow as pa
@@ -18,13 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.kernels import frequent_in_block
-from tallyhouse.operators.baskets import join_contained, named_items
+from tallyhouse.operators.baskets import join_contained, named_items, owned_sets
 from tallyhouse.operators.joins import Lookup, join_lookup
 from tallyhouse.runtime import checkpoint
 
 MIN_SUPPORT = 0.015
 BASKETS_PER_BLOCK = 50_000
 
+# A market, and what is known about it before mining.
+_MARKET = ("country", "market_baskets", "min_count", "blocks")
+_MINED_DDL = (
+    "country string, market_baskets bigint, min_count bigint, blocks bigint,"
+    " found array<struct<itemset: array<string>, baskets: bigint>>"
+)
+_FOUND_TYPE = pa.list_(pa.struct({"itemset": pa.list_(pa.string()), "baskets": pa.int64()}))
+
 
 def basket_lines(lines: DataFrame) -> DataFrame:
     """The lines that belong to a basket: those with a country, an invoice and an item."""
@@ -32,75 +39,21 @@ def basket_lines(lines: DataFrame) -> DataFrame:
 
 
 def market_sizes(items: DataFrame) -> DataFrame:
-    """The number of baskets in each market, as ``market_baskets``."""
+    """The number of baskets in each market of ``basket_lines``, as ``market_baskets``."""
     return items.groupBy("country").agg(F.count_distinct("invoice_no").alias("market_baskets"))
 
 
-def count_itemsets(baskets: DataFrame, itemsets: Lookup) -> DataFrame:
-    """The rows of ``itemsets`` that occur, with how many of their market's ``baskets`` hold them."""
+def count_itemsets(items: DataFrame, itemsets: Lookup) -> DataFrame:
+    """The ``itemsets`` that occur in ``basket_lines``, with their markets' ``baskets`` that do."""
+    wanted = itemsets.view(
+        lambda rows: rows.select("country", F.explode("itemset").alias("item")).distinct()
+    )
+    relevant = join_lookup(items, wanted, ["country", "item"], "left_semi")
+    baskets = owned_sets(relevant, "country", "invoice_no")
     found = join_contained(baskets, itemsets, "itemset", scope=["country"])
     return found.groupBy(*itemsets.rows.columns).agg(F.count("*").alias("baskets"))
 
 
-@dataclass(frozen=True)
-class _Blocks:
-    """Baskets cut down to the items that can be frequent, and the thresholds of their markets."""
-
-    baskets: DataFrame
-    markets: Lookup
-
-    @classmethod
-    def of(cls, lines: DataFrame, min_support: float, min_baskets: int) -> "_Blocks":
-        items = basket_lines(lines)
-        size = F.col("market_baskets")
-        # As a decimal, a count that lies exactly on the threshold passes.
-        needed = F.ceil(size * F.lit(Decimal(str(min_support)))).cast("bigint")
-        markets = Lookup.of(
-            market_sizes(items).withColumns(
-                {
-                    "min_count": F.greatest(needed, F.lit(min_baskets)),
-                    "blocks": F.ceil(size / BASKETS_PER_BLOCK),
-                }
-            )
-        )
-        # An item is in no more baskets than lines, and lines can be counted without a distinct.
-        popular = Lookup.of(
-            join_lookup(items.groupBy("country", "item").count(), markets, ["country"])
-            .where(F.col("count") >= F.col("min_count"))
-            .select("country", "item")
-        )
-        baskets = (
-            join_lookup(items, popular, ["country", "item"], "left_semi")
-            .groupBy("country", "invoice_no")
-            .agg(F.collect_set("item").alias("items"))
-        )
-        return cls(checkpoint(baskets), markets)
-
-    def mine(self) -> DataFrame:
-        """One row per block and ``itemset`` that is frequent in it, with its count there."""
-
-        def mine_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-            country, _, block_min_count = (part.as_py() for part in key)
-            found = list(frequent_in_block(block["items"].combine_chunks(), block_min_count))
-            return pa.table(
-                {
-                    "country": pa.array([country] * len(found), pa.string()),
-                    "itemset": pa.array([itemset for itemset, _ in found], pa.list_(pa.string())),
-                    "baskets": pa.array([count for _, count in found], pa.int64()),
-                }
-            )
-
-        dealt = join_lookup(self.baskets, self.markets, ["country"]).select(
-            "country",
-            F.pmod(F.xxhash64("invoice_no"), "blocks").alias("block"),
-            F.expr("(min_count + blocks - 1) div blocks").alias("block_min_count"),
-            "items",
-        )
-        return dealt.groupBy("country", "block", "block_min_count").applyInArrow(
-            mine_block, "country string, itemset array<string>, baskets bigint"
-        )
-
-
 def frequent_itemsets(
     lines: DataFrame, min_support: float = MIN_SUPPORT, min_baskets: int = 1
 ) -> DataFrame:
@@ -109,11 +62,15 @@ def frequent_itemsets(
     Rows carry ``baskets``, ``market_baskets`` and their ratio ``support``. ``min_baskets`` keeps a
     tiny market from making every subset of every basket frequent. The result is cheap to reread.
     """
-    blocks = _Blocks.of(lines, min_support, min_baskets)
-    candidates = Lookup.of(blocks.mine().select("country", "itemset").distinct())
-    return checkpoint(
-        join_lookup(count_itemsets(blocks.baskets, candidates), blocks.markets, ["country"])
-        .where(F.col("baskets") >= F.col("min_count"))
+    items = basket_lines(lines)
+    counted = checkpoint(_mine_blocks(items, min_support, min_baskets))
+    is_exact = F.col("votes") == F.col("blocks")
+    undecided = counted.where(~is_exact).select(*_MARKET, "itemset")
+    if not undecided.isEmpty():
+        recounted = count_itemsets(items, Lookup.of(undecided))
+        counted = checkpoint(counted.where(is_exact).drop("votes").unionByName(recounted))
+    return (
+        counted.where(F.col("baskets") >= F.col("min_count"))
         .select("country", "itemset", "baskets", "market_baskets")
         .withColumn("support", F.col("baskets") / F.col("market_baskets"))
     )
@@ -126,15 +83,48 @@ def approx_frequent_itemsets(lines: DataFrame, min_support: float = MIN_SUPPORT)
     block is a fair sample of tens of thousands of baskets, so only sets very near the threshold can
     fall on the wrong side. A market that fits one block is exact.
     """
-    blocks = _Blocks.of(lines, min_support, min_baskets=1)
-    votes = (
-        blocks.mine()
-        .groupBy("country", "itemset")
-        .agg(F.count("*").alias("votes"), F.avg("baskets").alias("per_block"))
-    )
-    support = F.col("per_block") * F.col("blocks") / F.col("market_baskets")
+    support = F.col("baskets") / F.col("votes") * F.col("blocks") / F.col("market_baskets")
     return (
-        join_lookup(votes, blocks.markets, ["country"])
+        _mine_blocks(basket_lines(lines), min_support, min_baskets=1)
         .where(2 * F.col("votes") >= F.col("blocks"))
         .select("country", "itemset", support.alias("support"))
     )
+
+
+def _popular_items(items: DataFrame, min_support: float, min_baskets: int) -> DataFrame:
+    """The items that may be frequent, each with the ``_MARKET`` columns.
+
+    An item is in no more baskets than lines, and lines can be counted without a distinct.
+    """
+    size = F.col("market_baskets")
+    # As a decimal, a count that lies exactly on the threshold passes.
+    needed = F.ceil(size * F.lit(Decimal(str(min_support)))).cast("bigint")
+    markets = market_sizes(items).withColumns(
+        {
+            "min_count": F.greatest(needed, F.lit(min_baskets)),
+            "blocks": F.ceil(size / BASKETS_PER_BLOCK),
+        }
+    )
+    line_counts = items.groupBy("country", "item").count().join(markets, "country")
+    return line_counts.where(F.col("count") >= F.col("min_count")).select(*_MARKET, "item")
+
+
+def _mine_blocks(items: DataFrame, min_support: float, min_baskets: int) -> DataFrame:
+    """Each ``itemset`` frequent in some block: in how many (``votes``), and its ``baskets`` there."""
+
+    def mine(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        market = {name: part.as_py() for name, part in zip(_MARKET, key[1:], strict=True)}
+        block_min_count = -(-market["min_count"] // market["blocks"])
+        found = list(frequent_in_block(block["items"].combine_chunks(), block_min_count))
+        return pa.Table.from_pylist([market]).append_column("found", pa.array([found], _FOUND_TYPE))
+
+    popular = Lookup.of(_popular_items(items, min_support, min_baskets))
+    return (
+        owned_sets(join_lookup(items, popular, ["country", "item"]), *_MARKET, "invoice_no")
+        .select(F.pmod(F.xxhash64("invoice_no"), "blocks").alias("block"), *_MARKET, "items")
+        .groupBy("block", *_MARKET)
+        .applyInArrow(mine, _MINED_DDL)
+        .select(*_MARKET, F.inline("found"))
+        .groupBy(*_MARKET, "itemset")
+        .agg(F.count("*").alias("votes"), F.sum("baskets").alias("baskets"))
+    )

@@ -8,13 +8,14 @@ from tallyhouse.operators.baskets import (
     catalog_purchases,
     join_contained,
     named_items,
+    owned_sets,
 )
 from tallyhouse.operators.features import history_cutoff
 from tallyhouse.operators.joins import Lookup, join_lookup
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.operators.rules import RULE_COLUMNS, items_in_rules, market_rules
 from tallyhouse.operators.star import dim_product
-from tallyhouse.runtime import checkpoint
+from tallyhouse.runtime import checkpoint, in_parallel
 
 SUGGESTIONS = 5
 EXAMPLE_RULES = 20
@@ -75,9 +76,19 @@ class Recommender:
         )
 
 
-def owned_sets(owned: DataFrame, owner: str) -> DataFrame:
-    """One row per owner with its distinct ``items``; give it only a recommender's relevant ones."""
-    return owned.groupBy(owner).agg(F.collect_set("item").alias("items"))
+def _learn(lines: DataFrame) -> tuple[Recommender, DataFrame]:
+    """A recommender with the home market's rules, and the product dimension of the same lines."""
+    return in_parallel(
+        lines.sparkSession,
+        lambda: Recommender(market_rules(lines)),
+        lambda: checkpoint(dim_product(lines)),
+    )
+
+
+def recommend_from_scratch(lines: DataFrame) -> DataFrame:
+    """Every customer's suggestions, with rules and catalog taken from these sale lines."""
+    recommender, products = _learn(lines)
+    return recommender.for_customers(lines, products)
 
 
 def with_suggestion_list(customers: DataFrame, suggestions: DataFrame, name: str) -> DataFrame:
@@ -134,14 +145,14 @@ def backtest(lines: DataFrame) -> DataFrame:
     """Recommend from history alone, and count what each customer bought of it afterwards."""
     is_history = F.col("invoice_date") < history_cutoff(lines)
     history = lines.where(is_history)
-    recommender = Recommender(market_rules(history))
+    recommender, products = _learn(history)
     bought = (
         recommender.relevant(named_items(lines.where(~is_history)))
         .select("customer_id", "item", F.lit(True).alias("is_hit"))
         .distinct()
     )
     return (
-        recommender.for_customers(history, dim_product(history))
+        recommender.for_customers(history, products)
         .join(bought, ["customer_id", "item"], "left")
         .groupBy("customer_id")
         .agg(

@@ -12,7 +12,7 @@ from tallyhouse.operators.itemsets import (
     frequent_itemsets,
     market_sizes,
 )
-from tallyhouse.operators.joins import Lookup, join_lookup, side_by_side
+from tallyhouse.operators.joins import Lookup, side_by_side
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.runtime import checkpoint
 
@@ -118,14 +118,9 @@ def transfer_abroad(rules: DataFrame, lines: DataFrame, home: str = HOME_MARKET)
         )
     )
     items = basket_lines(lines.where(F.col("country") != home)).withColumn("country", pooled)
-    baskets = (
-        join_lookup(items, items_in_rules(home_rules), ["item"], "left_semi")
-        .groupBy("country", "invoice_no")
-        .agg(F.collect_set("item").alias("items"))
-    )
     sides = F.explode(F.array("antecedents", "consequents", "both_sides")).alias("itemset")
     wanted = home_rules.view(lambda rows: rows.select("country", sides).distinct())
-    counts = checkpoint(count_itemsets(baskets, wanted))
+    counts = checkpoint(count_itemsets(items, wanted))
 
     counted = _with_count(home_rules.rows, counts, "both_sides", "baskets").withColumn(
         "market_baskets", market_sizes(items).select("market_baskets").scalar()

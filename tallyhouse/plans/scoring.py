@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import segment_name
-from tallyhouse.operators.baskets import purchased_items
+from tallyhouse.operators.baskets import owned_sets, purchased_items
 from tallyhouse.operators.features import RFM
-from tallyhouse.operators.recommendations import Recommender, owned_sets, with_suggestion_list
+from tallyhouse.operators.recommendations import Recommender, with_suggestion_list
 from tallyhouse.operators.scaling import POINT
 from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.models import Models

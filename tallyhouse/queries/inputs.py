@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import cleaning, features, star
-from tallyhouse.operators.recommendations import Recommender
-from tallyhouse.operators.rules import market_rules
+from tallyhouse.operators import cleaning, features
+from tallyhouse.operators.recommendations import recommend_from_scratch
 from tallyhouse.operators.segments import with_labels
-from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.tables import read_table
 
 
@@ -37,7 +35,9 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rfm`` with each customer's stored ``cluster_id``, cheap to read many times."""
-    return checkpoint(with_labels(rfm(spark, data_dir), labels(spark, data_dir)))
+    activity = features.customer_activity(clean(spark, data_dir))
+    customers = features.with_rfm(with_labels(activity, labels(spark, data_dir)))
+    return customers.select("customer_id", *features.RFM, "cluster_id")
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +47,4 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's recommendations from the home market's rules."""
-    lines = sales(spark, data_dir)
-    return Recommender(market_rules(lines)).for_customers(lines, star.dim_product(lines))
+    return recommend_from_scratch(sales(spark, data_dir))

@@ -56,6 +56,12 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of rows that are costly to process but sit in few partitions."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a summary, failing instead of cutting it short if it has over ``limit`` rows."""
     collected = rows.limit(limit + 1).collect()
@@ -71,11 +77,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
     """Submit independent steps side by side and return their results in order.
 
     Every step ends before this returns or raises, so a failure leaves no write in flight.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [future.result() for future in futures]
+    return tuple(future.result() for future in futures)

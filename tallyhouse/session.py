@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Invoice lines compress to about ten bytes each, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Tables with a handful of partitions, such as accepted and refused, are written without a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "5",
     # Let Spark drop a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every line they have seen, which belongs on disk rather than on the heap.

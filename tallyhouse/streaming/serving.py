@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.lines import is_sale
-from tallyhouse.operators.baskets import named_items
+from tallyhouse.operators.baskets import named_items, owned_sets
 from tallyhouse.operators.features import RFM
 from tallyhouse.operators.joins import Lookup, join_lookup
-from tallyhouse.operators.recommendations import Recommender, owned_sets
+from tallyhouse.operators.recommendations import Recommender
 from tallyhouse.operators.rules import items_in_rules
 from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.tables import SCHEMAS

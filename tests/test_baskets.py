@@ -78,6 +78,11 @@ def test_mining_many_blocks_finds_exactly_the_frequent_sets(spark, as_if_large,
     )
 
 
+def test_an_exponential_number_of_sets_fails_at_once(spark):
+    with pytest.raises(Exception, match="raise the threshold"):
+        itemsets.frequent_itemsets(lines_of(spark, [map(str, range(60))]))
+
+
 def test_voting_blocks_err_only_near_the_threshold(spark, monkeypatch):
     monkeypatch.setattr(itemsets, "BASKETS_PER_BLOCK", 10_000)
     baskets = random_baskets(30_000)
