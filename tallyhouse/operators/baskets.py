@@ -82,7 +82,7 @@ def purchase_history(sales: DataFrame, dim_product: DataFrame, shown: int = 8) -
 
 
 def owned_sets(owned: DataFrame, *owner: str) -> DataFrame:
-    """One row per owner with its distinct ``items``. Cut ``owned`` to the items of interest first."""
+    """Each owner's distinct ``items``. To bound them, cut ``owned`` to the items of interest."""
     return owned.groupBy(*owner).agg(F.collect_set("item").alias("items"))
 
 

@@ -69,7 +69,7 @@ def customer_position(labelled: DataFrame, customer_id: int | None = None) -> Da
 
 def segment_migration(model: SegmentModel, earlier_rfm: DataFrame, rfm: DataFrame) -> DataFrame:
     """Customers and their spend per move between segments; newcomers come from null."""
-    before = model.assign(earlier_rfm).select("customer_id", F.col("cluster_id").alias("from_cluster"))
+    before = model.assign(earlier_rfm).selectExpr("customer_id", "cluster_id AS from_cluster")
     return (
         model.assign(rfm)
         .join(before, "customer_id", "left")

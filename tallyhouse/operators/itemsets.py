@@ -110,7 +110,7 @@ def _popular_items(items: DataFrame, min_support: float, min_baskets: int) -> Da
 
 
 def _mine_blocks(items: DataFrame, min_support: float, min_baskets: int) -> DataFrame:
-    """Each ``itemset`` frequent in some block: in how many (``votes``), and its ``baskets`` there."""
+    """Each ``itemset`` frequent in some blocks: in how many (``votes``), with what ``baskets``."""
 
     def mine(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         market = {name: part.as_py() for name, part in zip(_MARKET, key[1:], strict=True)}

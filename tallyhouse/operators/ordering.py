@@ -42,13 +42,14 @@ def with_positions(
     )
 
     group = Window.partitionBy("_group")
+    in_earlier_ranges = F.sum("group_size").over(group.orderBy("_range")) - F.col("group_size")
     offsets = (
         ranged.groupBy("_group", "_range")
         .agg(*(F.sum(term).alias(name) for name, term in sums.items()))
         .select(
             "_group",
             "_range",
-            (F.sum("group_size").over(group.orderBy("_range")) - F.col("group_size")).alias("_base"),
+            in_earlier_ranges.alias("_base"),
             *(F.sum(name).over(group).alias(name) for name in sums),
         )
     )
@@ -70,7 +71,8 @@ def ordered_slices(rows: DataFrame, key: Column, at_least: int = 2) -> Iterator[
     """
     count = max(at_least, -(-rows.count() // ROWS_PER_SLICE))
     shares = [place / count for place in range(1, count)]
-    cuts, lowest, highest = rows.agg(F.percentile_approx(key, shares), F.min(key), F.max(key)).first()
+    extent = rows.agg(F.percentile_approx(key, shares), F.min(key), F.max(key))
+    cuts, lowest, highest = extent.first()
     if cuts is None:
         return
     # A cut at the highest key would separate nothing, so it moves just below.

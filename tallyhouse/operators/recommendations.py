@@ -95,7 +95,8 @@ def with_suggestion_list(customers: DataFrame, suggestions: DataFrame, name: str
     """Add each customer's suggested items in rank order, as an array that may be empty."""
     in_order = F.sort_array(F.collect_list(F.struct("rank", "item")))["item"]
     lists = suggestions.groupBy("customer_id").agg(in_order.alias(name))
-    return customers.join(lists, "customer_id", "left").withColumn(name, F.coalesce(name, F.array()))
+    joined = customers.join(lists, "customer_id", "left")
+    return joined.withColumn(name, F.coalesce(name, F.array()))
 
 
 def recommendation_example(lines: DataFrame, rules: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ _POOLED_MARKET = "abroad"
 
 def _with_count(rules: DataFrame, counts: DataFrame, itemset: str, name: str) -> DataFrame:
     """Add as ``name`` the number of the market's baskets that hold the ``itemset`` column."""
-    renamed = counts.select("country", F.col("itemset").alias(itemset), F.col("baskets").alias(name))
+    renamed = counts.select("country", "itemset", "baskets").toDF("country", itemset, name)
     return rules.join(renamed, ["country", itemset], "left").fillna(0, [name])
 
 

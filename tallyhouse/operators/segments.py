@@ -47,7 +47,7 @@ class SegmentModel:
         return cls(scaler, summarise_segments(members(scaler.transform(labelled))))
 
     def assign(self, profiles: DataFrame) -> DataFrame:
-        """Add the z-scores, the nearest ``cluster_id`` (the lowest on a tie) and its ``distance``."""
+        """Add z-scores, the nearest ``cluster_id`` (the lowest on a tie) and its ``distance``."""
         return (
             self.scaler.transform(profiles)
             .withColumn("_nearest", nearest_segment(self.segments))
@@ -97,7 +97,8 @@ def distances_to(segments: Sequence[Segment]) -> Column:
         x, y, z = (F.col(axis) - segment["centre"][place] for place, axis in enumerate(POINT))
         # Unlike a sum of squares, hypot does not overflow on absurdly large profiles.
         distance = F.hypot(F.hypot(x, y), z).alias("distance")
-        return F.struct(distance, *(segment[n].alias(n) for n in ("cluster_id", "size", "variance")))
+        about = (segment[name].alias(name) for name in ("cluster_id", "size", "variance"))
+        return F.struct(distance, *about)
 
     return F.transform(constants, measure)
 

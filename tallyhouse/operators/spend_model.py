@@ -20,7 +20,8 @@ HOLDOUT_SHARE = 0.2
 # Trees see each measure as a level on a logarithmic scale, in steps of about 6%.
 LEVELS_PER_LOG_UNIT = 16
 LEVELS = tuple(f"{measure}_level" for measure in RFM)
-MAX_BINS = 256
+# More bins than there can be levels, so that the trees may split between any two.
+MAX_BINS = 1_024
 GROUPS_PER_TASK = 25_000
 
 

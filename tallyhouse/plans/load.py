@@ -35,7 +35,7 @@ def load_star_schema(
     """Replace the fact, the three dimensions and the RFM table with those of these clean lines.
 
     The fact is written first and the rest is read from it, so ``lines`` is computed once.
-    ``customers`` is the lines' ``with_rfm``, if that is already at hand. After a stop, run it again.
+    ``customers`` is the lines' ``with_rfm``, if that is at hand. After a stop, run it again.
     """
     warehouse.sales.replace(lines)
     stored = warehouse.sales.read()

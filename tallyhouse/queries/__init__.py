@@ -1,8 +1,10 @@
 """Ready-made queries: functions of a session and a folder of input tables.
 
 Where SQL can state a result exactly, a DuckDB statement stands beside the query, under the query's
-name in capitals with the suffix ``_SQL``. It is the plainest definition of the result, and the tests
-compare the two. Queries that store something do so in a new folder under ``spark.checkpoint.dir``.
+name in capitals with the suffix ``_SQL``. It is the plainest definition of the result, and the
+tests compare the two.
+
+Queries that store something do so in a new folder under ``spark.checkpoint.dir``.
 """
 
 import inspect

@@ -128,7 +128,8 @@ FROM ({MINE_ASSOCIATION_RULES_SQL}) QUALIFY rank <= 5"""
 
 def rules_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-sell rules for every country by itself, each backed by at least ten baskets."""
-    found = itemsets.frequent_itemsets(inputs.sales(spark, data_dir), min_baskets=SMALL_MARKET_FLOOR)
+    lines = inputs.sales(spark, data_dir)
+    found = itemsets.frequent_itemsets(lines, min_baskets=SMALL_MARKET_FLOOR)
     return rules.association_rules(found)
 
 
@@ -176,11 +177,13 @@ def recommendation_example(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECOMMENDATION_EXAMPLE_SQL = f"""
 WITH candidates AS (
-    SELECT *, row_number() OVER (ORDER BY confidence DESC, lift DESC, antecedents, consequents) AS nth
+    SELECT *,
+        row_number() OVER (ORDER BY confidence DESC, lift DESC, antecedents, consequents) AS nth
     FROM ({MINE_ASSOCIATION_RULES_SQL})),
 options AS (
     SELECT *, list_filter(consequents, lambda item: NOT list_contains(item_set, item)) AS lacking,
-        NOT list_has_all(item_set, antecedents) OR list_has_all(item_set, consequents) AS is_fallback
+        NOT list_has_all(item_set, antecedents) OR list_has_all(item_set, consequents)
+            AS is_fallback
     FROM candidates JOIN ({CUSTOMER_ITEM_SETS_SQL}) ON nth <= 20)
 SELECT customer_id, item_set[:10] AS purchased, antecedents AS matched_antecedents,
     (CASE WHEN is_fallback THEN consequents ELSE lacking END)[:5] AS recommendations,

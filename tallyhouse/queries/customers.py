@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import distributions, features
 from tallyhouse.operators.scaling import POINT, Scaler
 from tallyhouse.queries import inputs
-from tallyhouse.queries.definitions import CLEAN, RFM, SCALER, described, point, whole_days
+from tallyhouse.queries.definitions import (
+    CLEAN,
+    RFM,
+    SCALER,
+    density_of,
+    described,
+    point,
+    whole_days,
+)
 from tallyhouse.sources.workspace import Workspace
 
 
@@ -76,16 +84,4 @@ def rfm_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.rfm_density_curves(inputs.rfm(spark, data_dir))
 
 
-RFM_DENSITY_CURVES_SQL = f"""
-WITH {CLEAN}, {RFM},
-grid AS (
-    SELECT measure, count(*) AS n, min(value) AS low, max(value) - min(value) AS span,
-        stddev_samp(value) * pow(count(*), -0.2) AS h, unnest(range(200))::INT AS point_no
-    FROM rfm_values GROUP BY measure HAVING min(value) < max(value)),
-heights AS (
-    SELECT measure, point_no, n, span, low + span * point_no / 199 AS x,
-        avg(exp(-pow((low + span * point_no / 199 - value) / h, 2) / 2) / h / sqrt(2 * pi())) AS y
-    FROM grid JOIN rfm_values USING (measure) GROUP BY measure, point_no, n, low, span)
-SELECT measure, point_no, x, CASE WHEN y < 1e-100 THEN 0 ELSE y END AS density,
-    density * n * span / 40 AS scaled_density
-FROM heights"""
+RFM_DENSITY_CURVES_SQL = f"WITH {CLEAN}, {RFM}, {density_of('rfm_values', 'measure', bins=40)}"

@@ -112,7 +112,8 @@ def suggestions_for(owned: str, owner: str) -> str:
     return f"""
 holdings AS (SELECT {owner}, list(item) AS held FROM {owned} GROUP BY {owner}),
 ranked_rules AS (
-    SELECT *, row_number() OVER (ORDER BY lift DESC, confidence DESC, antecedents, consequents) AS nth
+    SELECT *,
+        row_number() OVER (ORDER BY lift DESC, confidence DESC, antecedents, consequents) AS nth
     FROM rules),
 offered AS (
     SELECT {owner}, held, nth, lift, confidence, unnest(consequents) AS item
@@ -141,6 +142,22 @@ FROM (SELECT unnest({list(measures)}) AS measure) LEFT JOIN {values} USING (meas
 GROUP BY measure"""
 
 
+def density_of(values: str, by: str, bins: int) -> str:
+    """Kernel density curves of a long table, from every value at every grid point."""
+    return f"""
+grid AS (
+    SELECT {by}, count(*) AS n, min(value) AS low, max(value) - min(value) AS span,
+        stddev_samp(value) * pow(count(*), -0.2) AS h, unnest(range(200))::INT AS point_no
+    FROM {values} GROUP BY {by} HAVING min(value) < max(value)),
+heights AS (
+    SELECT {by}, point_no, n, span, low + span * point_no / 199 AS x,
+        avg(exp(-pow((low + span * point_no / 199 - value) / h, 2) / 2) / h / sqrt(2 * pi())) AS y
+    FROM grid JOIN {values} USING ({by}) GROUP BY {by}, point_no, n, low, span)
+SELECT {by}, point_no, x, CASE WHEN y < 1e-100 THEN 0 ELSE y END AS density,
+    density * n * span / {bins} AS scaled_density
+FROM heights"""
+
+
 def top_ten(key: str, source: str) -> str:
     """The ten values of ``key`` with the highest revenue, ranked."""
     return f"""

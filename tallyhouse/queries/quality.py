@@ -7,7 +7,7 @@ from tallyhouse.operators import cleaning, distributions, exports, features, pro
 from tallyhouse.plans.ingest import Ingested, ingest_exports
 from tallyhouse.queries import inputs
 from tallyhouse.queries.definitions import CLEAN, FIELDS, IS_CANCELLED, IS_SALE, described
-from tallyhouse.runtime import stage
+from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.workspace import Workspace
 
@@ -122,6 +122,6 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the line measures and of the customers' RFM."""
     needed = ("customer_id", "invoice_no", "invoice_date", *distributions.LINE_MEASURES)
-    lines = stage(inputs.clean(spark, data_dir).select(*needed))
+    lines = checkpoint(inputs.clean(spark, data_dir).select(*needed))
     of_customers = profiling.approx_quantiles(features.customer_rfm(lines), features.RFM)
     return profiling.approx_quantiles(lines, distributions.LINE_MEASURES).union(of_customers)

@@ -23,6 +23,15 @@ SELECT year(invoice_date)::INT AS year, month(invoice_date)::INT AS month,
 FROM clean GROUP BY ALL"""
 
 
+def monthly_revenue_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same months from the fact and the calendar dimension, as the dashboard computes them."""
+    calendar = star.dim_time(inputs.sales(spark, data_dir))
+    return revenue.monthly_revenue_by_calendar(_fact(spark, data_dir), calendar)
+
+
+MONTHLY_REVENUE_BY_CALENDAR_SQL = MONTHLY_REVENUE_SQL
+
+
 def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by day of the week."""
     return revenue.revenue_by_weekday(inputs.clean(spark, data_dir))

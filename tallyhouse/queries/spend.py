@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import features, forecasts, spend_model
 from tallyhouse.plans import training
 from tallyhouse.queries import inputs
-from tallyhouse.queries.definitions import CLEAN, TRAINING
+from tallyhouse.queries.definitions import CLEAN, TRAINING, density_of
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.workspace import Workspace
 
@@ -100,7 +100,8 @@ FORECAST_ERROR_METRICS_SQL = f"""
 WITH {_PAIRS}
 SELECT forecaster, count(*) AS pairs, sqrt(avg(residual * residual)) AS rmse,
     avg(abs(residual)) AS mae, median(abs(residual)) AS median_ae,
-    coalesce(1 - avg(residual * residual) / nullif(var_pop(actual_spend), 0), (rmse = 0)::INT) AS r2,
+    coalesce(1 - avg(residual * residual) / nullif(var_pop(actual_spend), 0), (rmse = 0)::INT)
+        AS r2,
     coalesce(1 - var_pop(residual) / nullif(var_pop(actual_spend), 0), (var_pop(residual) = 0)::INT)
         AS explained_variance,
     100 * avg(2 * abs(residual) / (abs(actual_spend) + abs(predicted_spend) + 1e-8)) AS smape
@@ -146,6 +147,16 @@ SELECT forecaster, bin_no, bin_start, bin_end,
 FROM bins JOIN paired USING (forecaster) GROUP BY forecaster, bin_no, bin_start, bin_end"""
 
 
+def forecast_residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smooth curve of each forecaster's residuals, scaled to lie over the histogram."""
+    return forecasts.residual_density(_pairs(spark, data_dir))
+
+
+FORECAST_RESIDUAL_DENSITY_SQL = f"""
+WITH {_PAIRS}, misses AS (SELECT forecaster, residual AS value FROM paired),
+{density_of("misses", "forecaster", bins=50)}"""
+
+
 def forecast_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much actual spend each tenth of a forecaster's highest forecasts brings."""
     return forecasts.decile_gains(_pairs(spark, data_dir))

@@ -25,7 +25,7 @@ from tallyhouse.queries.definitions import (
     suggestions_for,
     top_ten,
 )
-from tallyhouse.runtime import in_parallel, scratch_folder, stage
+from tallyhouse.runtime import checkpoint, in_parallel, scratch_folder
 from tallyhouse.sources.tables import read_table, stream_table, table_path
 from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming.intake import DeliveryQuality, ExportIntake, NewCleanLines
@@ -141,7 +141,7 @@ def stream_customer_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: inputs.suggestions(spark, data_dir),
     )
     profiles = with_suggestion_list(customer_directory(labelled), suggestions, "recommendations")
-    job = CustomerLookups(spark, _folder(spark), stage(profiles))
+    job = CustomerLookups(spark, _folder(spark), checkpoint(profiles))
     return job.catch_up(_stream(spark, data_dir, "customer_lookups")).result()
 
 

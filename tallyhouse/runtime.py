@@ -48,14 +48,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: better for large tables read a few columns at a time."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of rows that are costly to process but sit in few partitions."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.operators.joins import Lookup, join_lookup
 from tallyhouse.operators.ordering import with_positions
-from tallyhouse.runtime import stage
+from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.tables import BYTES_PER_MICRO_BATCH
 
 
@@ -36,9 +36,9 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     """Give freshly scanned lines a ``record_id`` from 1, by file name and place in the file.
 
     A task reads a split in order, so lines need no sort: only the splits' sizes are added up.
-    Staging pins the read order, which a second scan might not repeat.
+    The checkpoint pins the read order, which a second scan might not repeat.
     """
-    lines = stage(scanned.withColumn("read_order", F.monotonically_increasing_id()))
+    lines = checkpoint(scanned.withColumn("read_order", F.monotonically_increasing_id()))
     splits = lines.groupBy("file_name", "file_size", "split").agg(
         F.min("read_order").alias("first_read"),
         F.count("*").alias("lines"),
@@ -54,10 +54,11 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
     raw, within_split = F.col("raw_bytes"), F.col("read_order") - F.col("first_read")
-    text = F.when(F.endswith(raw, F.lit(b"\r")), F.substring(raw, 1, F.length(raw) - 1)).otherwise(raw)
+    without_return = F.substring(raw, 1, F.length(raw) - F.endswith(raw, F.lit(b"\r")).cast("int"))
     lost_mark = F.col("has_mark") & (F.col("split") == 0) & (within_split == 0)
+    mark = F.when(lost_mark, codecs.BOM_UTF8).otherwise(b"")
     return join_lookup(lines, Lookup.of(offsets), ["file_name", "split"]).select(
         (F.col("position") + within_split + 1).alias("record_id"),
         "file_name",
-        F.when(lost_mark, F.concat(F.lit(codecs.BOM_UTF8), text)).otherwise(text).alias("raw_bytes"),
+        F.concat(mark, without_return).alias("raw_bytes"),
     )

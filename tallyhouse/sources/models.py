@@ -36,7 +36,7 @@ class Models:
 
 
 class ModelFolder:
-    """Scaler, segment centres and rules as Parquet tables, and the spend model in MLlib's format."""
+    """Scaler, segment centres and rules as Parquet, and the spend model in MLlib's format."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -56,7 +56,8 @@ class ModelFolder:
 
     def save_spend_model(self, model: SpendModel) -> None:
         model.pipeline.write().overwrite().save(self.tables.location("spend_model"))
-        self.tables.write(ARTIFACTS["spend_model"], model.feature_importance(self.spark).coalesce(1))
+        importance = model.feature_importance(self.spark)
+        self.tables.write(ARTIFACTS["spend_model"], importance.coalesce(1))
 
     def save_rules(self, rules: DataFrame) -> DataFrame:
         """Save the rules and return them as stored."""

@@ -1,4 +1,4 @@
-"""Parquet tables that jobs write. Repeating any write here leaves the same rows as doing it once."""
+"""Parquet tables that jobs write. Repeating a write leaves the same rows as doing it once."""
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -116,7 +116,7 @@ class SalesLedger(GrowingTable):
         _replace(self._laid_out(rows), self._load_path(load_no), ["sale_month"])
 
     def unseen(self, lines: DataFrame, load_no: int) -> DataFrame:
-        """The clean ``lines`` that no load before ``load_no`` holds. They are read several times."""
+        """The clean ``lines`` that no load before ``load_no`` holds; it reads them thrice."""
         # Copies share their time of sale, so only the months that the lines touch are read.
         months = lines.agg(F.collect_set(month_start("invoice_date").cast("string"))).first()[0]
         touched = F.col("sale_month").cast("string").isin(months)
@@ -125,6 +125,6 @@ class SalesLedger(GrowingTable):
 
     @staticmethod
     def _laid_out(lines: DataFrame) -> DataFrame:
-        """Sorted by time, an invoice's lines compress well and a filter on days skips row groups."""
+        """Sorted by time, lines compress well and a filter on days skips row groups."""
         days = {"sale_date": F.to_date("invoice_date"), "sale_month": month_start("invoice_date")}
         return lines.withColumns(days).sortWithinPartitions("sale_month", "invoice_date")

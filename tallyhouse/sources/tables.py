@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.lines import INVOICE_FIELDS_DDL
+from tallyhouse.sources.files import is_file
 
 SCHEMAS = {
     "invoice_lines": f"line_id bigint, {INVOICE_FIELDS_DDL}",
-    "invoice_feed": f"line_id bigint, {INVOICE_FIELDS_DDL}, batch_no int, received_at timestamp_ntz",
+    "invoice_feed": (
+        f"line_id bigint, {INVOICE_FIELDS_DDL}, batch_no int, received_at timestamp_ntz"
+    ),
     "export_records": "record_id bigint, file_name string, raw_bytes binary",
     "segment_labels": "customer_id bigint, cluster_id int",
     "spend_forecasts": (
@@ -53,7 +56,7 @@ def stream_table(spark: SparkSession, path: str, table: str, in_order: bool = Fa
     takes all that are waiting, however many they are.
     """
     limit = {} if in_order else {"maxBytesPerTrigger": BYTES_PER_MICRO_BATCH}
-    # The file source refuses the path of a single file, but not a pattern that matches only it.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**limit)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if is_file(spark, path):
+        # The file source refuses the path of a single file, but not a pattern that matches only it.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(path)

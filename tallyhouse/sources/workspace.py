@@ -23,7 +23,10 @@ class Workspace:
     def at(cls, spark: SparkSession, warehouse: str, models: str, reports: str) -> "Workspace":
         """Three separate locations."""
         return cls(
-            spark, Warehouse(spark, warehouse), ModelFolder(spark, models), TableFolder(spark, reports)
+            spark,
+            Warehouse(spark, warehouse),
+            ModelFolder(spark, models),
+            TableFolder(spark, reports),
         )
 
     @classmethod

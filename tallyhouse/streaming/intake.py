@@ -17,7 +17,7 @@ from tallyhouse.operators.features import earliest
 from tallyhouse.operators.joins import not_yet_in
 from tallyhouse.plans.ingest import QUARANTINE_DDL, Ingested, sort_out
 from tallyhouse.plans.load import daily_sales
-from tallyhouse.runtime import checkpoint, stage
+from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.export_files import number_lines
 from tallyhouse.sources.stores import SalesLedger
 from tallyhouse.streaming.job import StreamJob
@@ -59,7 +59,7 @@ class ExportIntake(StreamJob):
         return {"exports": stream.writeStream.foreachBatch(self._load)}
 
     def _load(self, batch: DataFrame, load_no: int) -> None:
-        records = Ingested(stage(sort_out(number_lines(batch), self.export_format)))
+        records = Ingested(checkpoint(sort_out(number_lines(batch), self.export_format)))
         self.quarantine.write(records.quarantined, load_no)
         lines = checkpoint(clean_lines(records.raw_lines))
         self.fact.write(self.fact.unseen(lines, load_no), load_no)

@@ -30,7 +30,8 @@ def replay_exports(job: StreamJob, export_lines: DataFrame) -> StreamJob:
     """
     exports = Lookup.of(
         export_lines.groupBy("file_name").agg(
-            F.min("record_id").alias("export"), F.ceil(F.count("*") / LINES_PER_VOLUME).alias("volumes")
+            F.min("record_id").alias("export"),
+            F.ceil(F.count("*") / LINES_PER_VOLUME).alias("volumes"),
         )
     )
     volumes = F.when(

@@ -79,7 +79,7 @@ class TopProducts(StreamJob):
         named = _clean_lines(stream.where(F.col("description").isNotNull()))
         totals = sales_by(named, F.col("description").alias("product"))
         best = totals.orderBy(F.desc("total_price"), "product").limit(self.count)
-        return {"ranking": best.writeStream.outputMode("complete").foreachBatch(self.rankings.write)}
+        return {"best": best.writeStream.outputMode("complete").foreachBatch(self.rankings.write)}
 
     def result(self) -> DataFrame:
         rankings = self.rankings.read()
@@ -95,7 +95,7 @@ class CustomerRfm(StreamJob):
         self.activity = self._table("customer_activity", ACTIVITY_DDL)
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
-        # Streams cannot count distinct values, so each invoice joins the lines once, as its own row.
+        # Streams cannot count distinct values, so each invoice is added once, as a row of its own.
         # That also keeps a customer's state small, however many invoices they have.
         invoices = thin_copies(stream.where(is_sale()).select("customer_id", "invoice_no"))
         activity = (

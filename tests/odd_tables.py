@@ -12,6 +12,7 @@ from tests.support import line
 NAMES = ["MUG", "mug", "MUG ", "", " ", "CAFÉ", "CAFÉ", "Ａ TIN", "\U0001f375 POT"]
 MATCHING_SETS = [("CUP", "SAUCER", 'PLATE, 7"'), ("HOOK L\\R", "RAIL"), ("CUP", "\U0001f375 POT")]
 COUNTRIES = ["United Kingdom"] * 9 + ["France"] * 5 + ["united kingdom", "France ", "", None]
+PRICES = [Decimal(units) / 10**4 for units in (1, 0, -25_000, *range(4_211, 90_000, 4_999))]
 # The first does not exist in New York and the second occurs twice there. The others lie around
 # the three-month cutoff, which falls on a leap day.
 EDGE_TIMES = ["2024-03-10 02:30", "2023-11-05 01:30", "2024-02-29 17:42", "2024-02-29 17:41:59.5"]
@@ -72,7 +73,7 @@ def _invoices(rng: random.Random, count: int, last: datetime, days: int) -> list
                 stock_code=rng.choice([f"S{name.strip()}", f"0{len(name)}"]),
                 description=name,
                 quantity=rng.choice([1, 1, 2, 2, 3, 6, 12, 24, 48, 0, -1]),
-                unit_price=Decimal(rng.choice([1, 0, -25_000, *range(4_211, 90_000, 4_999)])) / 10**4,
+                unit_price=rng.choice(PRICES),
             )
             rows.append(row | {field: None for field in INVOICE_FIELDS if rng.random() < 0.02})
     return rows
@@ -147,11 +148,11 @@ def odd_tables() -> dict[str, list[dict]]:
     unusable = [None, float("nan"), float("inf"), float("-inf")]
     lines = _invoice_lines(rng)
     labels = {number: rng.choice([0, 0, 0, 1, 1, 2, 3, None]) for number in range(-2, 120)}
-    guesses = [
-        (rng.choice([0, None, *rng.sample(range(100), 4)]), who, rng.choice([0, -12.5, guess, guess]))
-        for who in ("model", "model", "Model ", "")
-        for guess in [*unusable, *(rng.uniform(0, 900) for _ in range(40))]
-    ]
+    guesses = []
+    for forecaster in ("model", "model", "Model ", ""):
+        for guess in [*unusable, *(rng.uniform(0, 900) for _ in range(40))]:
+            customer_id = rng.choice([0, None, *rng.sample(range(100), 4)])
+            guesses.append((customer_id, forecaster, rng.choice([0, -12.5, guess, guess])))
     guesses += [(83, "perfect", 0.0)] * 3 + [(83, "constant", 0.1)] * 3 + [(5, "never", None)]
     lookups = [(n, LAST_SALE, rng.choice([0, None, rng.randrange(120)])) for n in range(90)]
     prospects = [[rng.uniform(-20, 400), rng.randrange(30), rng.uniform(0, 9e3)] for _ in range(40)]

@@ -159,8 +159,7 @@ def test_the_exact_silhouette_lies_within_the_stated_error(spark, monkeypatch, s
     generator = np.random.default_rng(6)
     labels = generator.choice(3, 900, p=[0.8, 0.15, 0.05])
     points = spread * (generator.standard_t(3, (900, 3)) + labels[:, None])
-    scores = segment_scores.mean_silhouettes(
-        as_points(spark, points, labels), {0: F.col("cluster_id")}
-    )
-    assert abs(scores[0].value - brute_force.silhouette(points, labels)) <= scores[0].max_error + 1e-8
-    assert (scores[0].max_error <= segment_scores.SILHOUETTE_TOLERANCE) == (max_cells > 900)
+    rows = as_points(spark, points, labels)
+    (score,) = segment_scores.mean_silhouettes(rows, {0: F.col("cluster_id")}).values()
+    assert abs(score.value - brute_force.silhouette(points, labels)) <= score.max_error + 1e-8
+    assert (score.max_error <= segment_scores.SILHOUETTE_TOLERANCE) == (max_cells > 900)

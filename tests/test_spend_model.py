@@ -99,11 +99,12 @@ def test_grouping_customers_gives_the_trees_of_ungrouped_ones(planted):
 def test_neither_held_out_spend_nor_partitioning_changes_predictions(planted):
     leak = F.when(F.col("is_holdout"), 1e6).otherwise(F.col("future_spend"))
     changed = spend_model.with_holdout(planted).withColumn("future_spend", leak).repartition(7)
-    first, second = (
-        dict(spend_model.fit_with_holdout(rows, FEW_TREES)[1]["customer_id", "predicted_spend"].collect())
-        for rows in (planted, changed)
-    )
-    assert first == second
+
+    def predictions(rows) -> dict:
+        _, scored = spend_model.fit_with_holdout(rows, FEW_TREES)
+        return dict(scored.select("customer_id", "predicted_spend").collect())
+
+    assert predictions(planted) == predictions(changed)
 
 
 def test_the_last_quarter_does_not_reach_the_out_of_time_model(spark, odd_dir):
@@ -137,6 +138,7 @@ def test_the_holdout_is_a_fifth_of_any_range_of_ids(spark):
 
 def test_error_measures_worked_out_by_hand(spark):
     rows = [("x", 0.0, 0.0), ("x", 0.0, 10.0), ("x", 100.0, 80.0), ("x", 200.0, 250.0)]
-    pairs = small_table(spark, rows, "forecaster string, actual_spend double, predicted_spend double")
+    ddl = "forecaster string, actual_spend double, predicted_spend double"
+    pairs = small_table(spark, rows, ddl)
     expected = ("x", 4, 27.3861, 20, 15, 0.8909, 0.9055, 61.1111)
     assert tuple(forecasts.error_metrics(pairs).first()) == pytest.approx(expected, abs=1e-4)
