@@ -17,8 +17,8 @@ from tallyhouse.plans.dashboard import refresh_dashboard
 from tallyhouse.plans.ingest import ingest_exports
 from tallyhouse.plans.summary import HEADLINES
 from tallyhouse.session import build_session
-from tallyhouse.sources.export_files import read_export_files, stream_export_files
-from tallyhouse.sources.tables import conform, stream_table
+from tallyhouse.sources.export_files import read_export_files
+from tallyhouse.sources.tables import conform
 from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming import intake, sales, serving
 
@@ -29,16 +29,15 @@ LOCATIONS = {
     "models": "output/models",
     "reports": "output/reports",
 }
-# Each streaming job, with the table it reads and what it needs from the workspace.
 STREAM_JOBS = {
-    "exports": (intake.ExportIntake, None, lambda _, options: [_export_format(options)]),
-    "new-lines": (intake.NewCleanLines, "invoice_feed", lambda at, _: [at.warehouse.sales.read()]),
-    "quality": (intake.DeliveryQuality, "invoice_feed", lambda *_: []),
-    "hourly-revenue": (sales.HourlyRevenue, "invoice_feed", lambda *_: []),
-    "top-products": (sales.TopProducts, "invoice_feed", lambda *_: []),
-    "customer-rfm": (sales.CustomerRfm, "invoice_feed", lambda *_: []),
-    "cross-sell": (serving.BasketCrossSell, "invoice_feed", lambda at, _: [at.models.load_rules()]),
-    "lookups": (serving.CustomerLookups, "customer_lookups", lambda at, _: [_stored_profiles(at)]),
+    "exports": intake.ExportIntake,
+    "new-lines": intake.NewCleanLines,
+    "quality": intake.DeliveryQuality,
+    "hourly-revenue": sales.HourlyRevenue,
+    "top-products": sales.TopProducts,
+    "customer-rfm": sales.CustomerRfm,
+    "cross-sell": serving.BasketCrossSell,
+    "lookups": serving.CustomerLookups,
 }
 
 Options = argparse.Namespace
@@ -109,15 +108,16 @@ def publish(workspace: Workspace, options: Options) -> None:
 
 def stream(workspace: Workspace, options: Options) -> DataFrame:
     """Run a streaming job on the files that land in the input folder."""
-    spark = workspace.spark
-    job_type, table, needs = STREAM_JOBS[options.job]
-    job = job_type(spark, options.folder, *needs(workspace, options))
-    if table:
-        arrivals = stream_table(spark, options.input, table, in_order=job.needs_order)
-    else:
-        arrivals = stream_export_files(spark, options.input)
+    further_argument = {
+        "exports": lambda: _export_format(options),
+        "new-lines": workspace.warehouse.sales.read,
+        "cross-sell": workspace.models.load_rules,
+        "lookups": lambda: _stored_profiles(workspace),
+    }.get(options.job)
+    arguments = [further_argument()] if further_argument else []
+    job = STREAM_JOBS[options.job](workspace.spark, options.folder, *arguments)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    return job.run(arrivals, **trigger).result()
+    return job.run(job.arrivals(options.input), **trigger).result()
 
 
 def query(workspace: Workspace, options: Options) -> DataFrame:

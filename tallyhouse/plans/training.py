@@ -63,21 +63,21 @@ class SpendTraining:
     model: SpendModel
     scored: DataFrame
 
-    @property
     def holdout_pairs(self) -> DataFrame:
         """The held-out customers' predictions, in the shape that ``operators.forecasts`` judges."""
-        return self.scored.where(F.col("is_holdout") & F.col("predicted_spend").isNotNull()).select(
+        pairs = self.scored.where("is_holdout AND predicted_spend IS NOT NULL").select(
             F.lit("spend_model").alias("forecaster"),
             "customer_id",
             "predicted_spend",
             F.col("future_spend").alias("actual_spend"),
         )
+        return checkpoint(pairs)
 
     def report(self, reports: TableFolder) -> None:
         """Store the holdout's error measures and examples, and the features' importances."""
         reports.write_all(
             {
-                "holdout_metrics": lambda: error_metrics(self.holdout_pairs).drop("forecaster"),
+                "holdout_metrics": lambda: error_metrics(self.holdout_pairs()).drop("forecaster"),
                 "holdout_examples": lambda: holdout_examples(self.scored),
                 "feature_importance": lambda: self.model.feature_importance(reports.spark),
             }

@@ -18,7 +18,11 @@ def _ingest(spark: SparkSession, data_dir: str) -> Ingested:
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the CSV exports as a typed table and a quarantine; return the accepted records."""
+    """Store the archived CSV exports as a typed table and a quarantine; return the accepted rows.
+
+    The archive holds the files' undecoded lines, which is also what ``read_export_files`` makes of
+    files on disk. ``tallyhouse ingest`` runs this same job on those.
+    """
     return _ingest(spark, data_dir).accepted
 
 

@@ -26,16 +26,17 @@ from tallyhouse.queries.definitions import (
     top_ten,
 )
 from tallyhouse.runtime import checkpoint, in_parallel, scratch_folder
-from tallyhouse.sources.tables import read_table, stream_table, table_path
+from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming.intake import DeliveryQuality, ExportIntake, NewCleanLines
+from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.replay import replay_exports, replay_feed
 from tallyhouse.streaming.sales import CustomerRfm, HourlyRevenue, TopProducts
 from tallyhouse.streaming.serving import BasketCrossSell, CustomerLookups
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str = "invoice_feed") -> DataFrame:
-    return stream_table(spark, table_path(data_dir, table), table)
+def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:
+    return job.catch_up(job.arrivals(table_path(data_dir, job.table))).result()
 
 
 def _folder(spark: SparkSession) -> str:
@@ -51,7 +52,7 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's clean lines that the invoice lines do not have yet, each appended once."""
     job = NewCleanLines(spark, _folder(spark), history=inputs.sales(spark, data_dir))
-    return job.catch_up(_stream(spark, data_dir)).result()
+    return _caught_up(job, data_dir)
 
 
 STREAM_NEW_CLEAN_LINES_SQL = f"""
@@ -96,7 +97,7 @@ FROM clean GROUP BY ALL"""
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live ranking of the feed's ten best-selling products."""
-    return TopProducts(spark, _folder(spark)).catch_up(_stream(spark, data_dir)).result()
+    return _caught_up(TopProducts(spark, _folder(spark)), data_dir)
 
 
 STREAM_TOP_PRODUCTS_SQL = f"""
@@ -106,7 +107,7 @@ WITH {clean_from("invoice_feed")}, named AS (SELECT description AS product, tota
 
 def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's last purchase and RFM, kept current from the feed alone."""
-    return CustomerRfm(spark, _folder(spark)).catch_up(_stream(spark, data_dir)).result()
+    return _caught_up(CustomerRfm(spark, _folder(spark)), data_dir)
 
 
 STREAM_CUSTOMER_RFM_SQL = f"""
@@ -121,7 +122,7 @@ def stream_basket_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     mine_rules(inputs.sales(spark, data_dir), workspace)
     job = BasketCrossSell(spark, _folder(spark), workspace.models.load_rules())
-    return job.catch_up(_stream(spark, data_dir)).result()
+    return _caught_up(job, data_dir)
 
 
 STREAM_BASKET_CROSS_SELL_SQL = f"""
@@ -142,7 +143,7 @@ def stream_customer_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     profiles = with_suggestion_list(customer_directory(labelled), suggestions, "recommendations")
     job = CustomerLookups(spark, _folder(spark), checkpoint(profiles))
-    return job.catch_up(_stream(spark, data_dir, "customer_lookups")).result()
+    return _caught_up(job, data_dir)
 
 
 STREAM_CUSTOMER_LOOKUPS_SQL = f"""

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +25,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The batch job alone generates several times more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,4 +37,9 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session with ``SETTINGS``, and ``overrides`` on top of them."""
     settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    context = spark.sparkContext
+    # Spark's default of 200 would give a stream on one machine that many state stores.
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark

@@ -18,7 +18,7 @@ from tallyhouse.operators.joins import not_yet_in
 from tallyhouse.plans.ingest import QUARANTINE_DDL, Ingested, sort_out
 from tallyhouse.plans.load import daily_sales
 from tallyhouse.runtime import checkpoint
-from tallyhouse.sources.export_files import number_lines
+from tallyhouse.sources.export_files import number_lines, stream_export_files
 from tallyhouse.sources.stores import SalesLedger
 from tallyhouse.streaming.job import StreamJob
 
@@ -45,7 +45,7 @@ class NewCleanLines(StreamJob):
 
 
 class ExportIntake(StreamJob):
-    """Loads CSV exports from ``stream_export_files`` into a sales fact, quarantining the rest."""
+    """Loads CSV exports into a sales fact as they land, and quarantines what it cannot read."""
 
     def __init__(
         self, spark: SparkSession, folder: str, export_format: ExportFormat = DEFAULT_FORMAT
@@ -53,7 +53,10 @@ class ExportIntake(StreamJob):
         super().__init__(spark, folder)
         self.export_format = export_format
         self.fact = SalesLedger(spark, f"{folder}/fact_sales")
-        self.quarantine = self._table("quarantine", QUARANTINE_DDL)
+        self.quarantine = self._output("quarantine", QUARANTINE_DDL)
+
+    def arrivals(self, path: str) -> DataFrame:
+        return stream_export_files(self.spark, path)
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         return {"exports": stream.writeStream.foreachBatch(self._load)}
@@ -87,7 +90,7 @@ class DeliveryQuality(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         counts = ", ".join(f"{name} bigint" for name in ("raw_rows", *self.COUNTS))
-        self.progress = self._table("delivery_progress", f"batch_no int, {counts}")
+        self.progress = self._output("delivery_progress", f"batch_no int, {counts}")
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         # The state has a row per distinct line and a row per delivery. On a stream,

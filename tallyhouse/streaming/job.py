@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.sources.stores import GrowingTable
+from tallyhouse.sources.tables import stream_table
 
 
 class StreamJob(ABC):
@@ -18,6 +19,8 @@ class StreamJob(ABC):
     load of a ``GrowingTable``, so one that is repeated replaces its first attempt.
     """
 
+    # The input table whose schema the job reads.
+    table = "invoice_feed"
     # Whether the job's result is right only if its input arrives in order.
     needs_order = False
 
@@ -33,6 +36,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def arrivals(self, path: str) -> DataFrame:
+        """The stream of files at ``path``, read the way that this job needs."""
+        return stream_table(self.spark, path, self.table, in_order=self.needs_order)
+
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start the queries with the given ``DataStreamWriter.trigger`` and leave them running."""
         return [
@@ -57,7 +64,7 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         return self.run(stream, availableNow=True)
 
-    def _table(self, name: str, ddl: str) -> GrowingTable:
+    def _output(self, name: str, ddl: str) -> GrowingTable:
         return GrowingTable(self.spark, f"{self.folder}/{name}", ddl)
 
 

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import Lookup, join_lookup
 from tallyhouse.operators.ordering import ordered_slices
 from tallyhouse.runtime import scratch_folder
-from tallyhouse.sources.export_files import stream_export_files
-from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.job import StreamJob
 
 LINES_PER_VOLUME = 1_000_000
@@ -18,7 +16,7 @@ def replay_feed(job: StreamJob, feed: DataFrame, order: Column) -> StreamJob:
     landing = scratch_folder(job.spark, "landing")
     for part in ordered_slices(feed, order):
         part.write.mode("append").parquet(landing)
-        job.catch_up(stream_table(job.spark, landing, "invoice_feed", in_order=True))
+        job.catch_up(job.arrivals(landing))
     return job
 
 
@@ -48,4 +46,4 @@ def replay_exports(job: StreamJob, export_lines: DataFrame) -> StreamJob:
         .option("maxRecordsPerFile", 0)
         .text(landing)
     )
-    return job.catch_up(stream_export_files(job.spark, landing))
+    return job.catch_up(job.arrivals(landing))

@@ -36,10 +36,10 @@ class HourlyRevenue(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.hours = self._table(
+        self.hours = self._output(
             "hourly_revenue", "hour_start timestamp_ntz, line_count bigint, revenue double"
         )
-        self.set_aside = self._table("set_aside", SCHEMAS["invoice_feed"])
+        self.set_aside = self._output("set_aside", SCHEMAS["invoice_feed"])
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         received = F.col("received_at")
@@ -73,7 +73,7 @@ class TopProducts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, count: int = TOP_COUNT):
         super().__init__(spark, folder)
         self.count = count
-        self.rankings = self._table("top_products", f"product string, total_price {MONEY}")
+        self.rankings = self._output("top_products", f"product string, total_price {MONEY}")
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         named = _clean_lines(stream.where(F.col("description").isNotNull()))
@@ -92,7 +92,7 @@ class CustomerRfm(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.activity = self._table("customer_activity", ACTIVITY_DDL)
+        self.activity = self._output("customer_activity", ACTIVITY_DDL)
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         # Streams cannot count distinct values, so each invoice is added once, as a row of its own.

@@ -29,7 +29,7 @@ class BasketCrossSell(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: DataFrame):
         super().__init__(spark, folder)
         self.recommender = Recommender(rules)
-        self.suggestions = self._table(
+        self.suggestions = self._output(
             "suggestions",
             "invoice_no string, offers array<struct<rank: int, item: string, lift: double>>",
         )
@@ -62,10 +62,12 @@ class CustomerLookups(StreamJob):
     every micro-batch, so it should be a stored table.
     """
 
+    table = "customer_lookups"
+
     def __init__(self, spark: SparkSession, folder: str, profiles: DataFrame):
         super().__init__(spark, folder)
         self.profiles = profiles.select("customer_id", *PROFILE_COLUMNS)
-        self.answers = self._table(
+        self.answers = self._output(
             "answers",
             f"{SCHEMAS['customer_lookups']}, is_known boolean, recency bigint, frequency bigint,"
             " monetary double, segment_name string, recommendations array<string>",

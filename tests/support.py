@@ -73,7 +73,7 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a folder of input tables."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 1}) as connection:
         for name in SCHEMAS:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         cursor = connection.execute(statement)
