@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lines import INVOICE_FIELDS, defect, is_sale, total_price
-from tallyhouse.operators.joins import Lookup, join_lookup
+from tallyhouse.operators.joins import Lookup, join_lookup, possibly_in
 from tallyhouse.runtime import checkpoint
 
 # The filters in the order they are reported, each with the defects it removes.
@@ -103,8 +103,11 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
         )
     )
     often_repeated = Lookup.of(troubled.where(F.col("line").isNotNull()))
+    lines = raw.select("line_id", line.alias("line"))
+    if not often_repeated.is_small:
+        lines = possibly_in(lines, often_repeated.rows, ["line"])
     middle_copies = (
-        join_lookup(raw.select("line_id", line.alias("line")), often_repeated, ["line"])
+        join_lookup(lines, often_repeated, ["line"])
         .where("first < line_id AND line_id < last")
         .select("line_id", "first")
     )

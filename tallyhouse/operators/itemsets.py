@@ -44,7 +44,7 @@ def market_sizes(items: DataFrame) -> DataFrame:
 
 
 def count_itemsets(items: DataFrame, itemsets: Lookup) -> DataFrame:
-    """The ``itemsets`` that occur in ``basket_lines``, with their markets' ``baskets`` that do."""
+    """The ``itemsets`` that occur in their market's ``basket_lines``, in how many ``baskets``."""
     wanted = itemsets.view(
         lambda rows: rows.select("country", F.explode("itemset").alias("item")).distinct()
     )

@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -7,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallyhouse.runtime import checkpoint
+from tallyhouse.runtime import checkpoint, collect_bounded
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_FIELD = 16
-ROWS_PER_SALT = 500_000
-# A key outside the thousand most common holds under a thousandth of the rows and needs no salt.
-MAX_SALTED_KEYS = 1_000
+ROWS_PER_SALT = 50_000
+# Keys are counted in this many hash buckets, so finding the common ones shuffles next to nothing.
+KEY_BUCKETS = 8_192
 
 
 @dataclass(frozen=True)
@@ -53,48 +55,50 @@ def join_lookup(
     return join_salted(rows, lookup.rows, on, how)
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that ``rows`` has, so both sides of a join agree on it."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+
 def join_salted(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left-sided join that deals each common key of ``rows`` over several tasks.
 
-    Only the partners of those keys are repeated. The salt is a hash of the row, never a random
-    number, so a task that is run again sends every row to the same place.
+    Only the partners in those keys' buckets are repeated. The salt is a hash of the row, never a
+    random number, so a task that is run again sends every row to the same place.
     """
-    on = list(on)
-    common = F.broadcast(
-        rows.groupBy(*on)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *on)
-        .limit(MAX_SALTED_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    row_hash = F.xxhash64(*rows.columns)
-    # A null key matches nothing, so such rows may go anywhere.
-    has_null_key = F.array_contains(F.array(*(F.isnull(key) for key in on)), True)
-    salt = F.when(has_null_key, row_hash).otherwise(F.pmod(row_hash, salts))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-
-    dealt = rows.join(common, on, "left").withColumn("_salt", salt).drop("_salts")
-    repeated = other.join(common, on, "left").withColumn("_salt", every_salt).drop("_salts")
+    bucket = F.pmod(_key_hash(rows, on), F.lit(KEY_BUCKETS))
+    sizes = dict(collect_bounded(rows.groupBy(bucket).count(), KEY_BUCKETS, "buckets"))
+    fair_share = max(ROWS_PER_SALT, 2 * sum(sizes.values()) / KEY_BUCKETS)
+    if all(size <= fair_share for size in sizes.values()):
+        return rows.join(other, list(on), how)
+
+    needed = [math.ceil(sizes.get(number, 1) / fair_share) for number in range(KEY_BUCKETS)]
+    salts = F.from_json(F.lit(json.dumps(needed)), "array<bigint>")[bucket.cast("int")]
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def not_yet_in(arrivals: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``arrivals`` whose keys are in no ``history`` row, with nulls equal to nulls.
+def possibly_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without a shuffle, drop ``rows`` whose keys are surely not in ``other``; nulls equal nulls.
 
-    History is usually far larger. When the arrivals are few enough, their key hashes are
-    broadcast so that only the history rows that may match are shuffled. ``arrivals`` is read more
-    than once and should be cheap to read.
+    This broadcasts one hash per row of ``other``, and drops nothing if those are too many.
+    ``other`` is read more than once and should be cheap to read.
     """
+    if other.count() * BYTES_PER_FIELD > BROADCAST_BYTES:
+        return rows
+    key_hash = _key_hash(rows, keys)
+    hashes = F.broadcast(other.select(key_hash.alias("_hash")))
+    return rows.join(hashes, key_hash == F.col("_hash"), "left_semi")
+
+
+def not_yet_in(arrivals: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``arrivals`` whose keys are in no row of a far larger ``history``; nulls equal nulls."""
     key = F.struct(*keys)
-    known = history.select(*keys)
-    if arrivals.count() * BYTES_PER_FIELD <= BROADCAST_BYTES:
-        hashes = F.broadcast(arrivals.select(F.xxhash64(*keys).alias("_hash")))
-        known = known.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
-    known = known.distinct().select(key.alias("_known"))
-    return arrivals.join(known, key == F.col("_known"), "left_anti")
+    known = possibly_in(history.select(*keys), arrivals, keys).distinct()
+    return arrivals.join(known.select(key.alias("_known")), key == F.col("_known"), "left_anti")
 
 
 def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhouse.operators.baskets import (
 from tallyhouse.operators.features import history_cutoff
 from tallyhouse.operators.joins import Lookup, join_lookup
 from tallyhouse.operators.ordering import top_rows
-from tallyhouse.operators.rules import RULE_COLUMNS, items_in_rules, market_rules
+from tallyhouse.operators.rules import RULE_COLUMNS, RULE_MEASURES, items_in_rules, market_rules
 from tallyhouse.operators.star import dim_product
 from tallyhouse.runtime import checkpoint, in_parallel
 
@@ -48,6 +48,7 @@ class Recommender:
         A rule applies if all its antecedents are owned. An item takes the place, lift and
         confidence of the strongest rule that offers it, and a rule's items go by name.
         """
+        # Structs sort field by field, so the strongest rule is the one with the least weakness.
         weakness = F.struct(
             (-F.col("lift")).alias("lift"),
             (-F.col("confidence")).alias("confidence"),
@@ -137,7 +138,7 @@ def recommendation_example(lines: DataFrame, rules: DataFrame) -> DataFrame:
         first_items.agg(F.sort_array(F.collect_list("item"))).scalar().alias("purchased"),
         F.col("antecedents").alias("matched_antecedents"),
         "recommendations",
-        *RULE_COLUMNS[2:],
+        *RULE_MEASURES,
         "is_fallback",
     )
 

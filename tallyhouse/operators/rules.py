@@ -17,7 +17,8 @@ from tallyhouse.operators.ordering import top_rows
 from tallyhouse.runtime import checkpoint
 
 MIN_LIFT = 1.5
-RULE_COLUMNS = ("antecedents", "consequents", "support", "confidence", "lift")
+RULE_MEASURES = ("support", "confidence", "lift")
+RULE_COLUMNS = ("antecedents", "consequents", *RULE_MEASURES)
 _POOLED_MARKET = "abroad"
 
 
@@ -92,7 +93,7 @@ def rule_summary(itemsets: DataFrame, rules: DataFrame) -> DataFrame:
     """One row on how many itemsets and rules there are and how strong; zeros without rules."""
     strength = rules.agg(
         F.count("*").alias("rule_count"),
-        *(F.avg(name).alias(f"avg_rule_{name}") for name in ("support", "confidence", "lift")),
+        *(F.avg(name).alias(f"avg_rule_{name}") for name in RULE_MEASURES),
         F.max("lift").alias("max_rule_lift"),
     )
     sets = itemsets.agg(F.count("*").alias("frequent_itemset_count"))
@@ -129,5 +130,5 @@ def transfer_abroad(rules: DataFrame, lines: DataFrame, home: str = HOME_MARKET)
         "antecedents",
         "consequents",
         "home_lift",
-        *(F.col(name).alias(f"abroad_{name}") for name in ("baskets", *RULE_COLUMNS[2:])),
+        *(F.col(name).alias(f"abroad_{name}") for name in ("baskets", *RULE_MEASURES)),
     )

@@ -29,14 +29,16 @@ from tallyhouse.runtime import checkpoint, in_parallel, scratch_folder
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming.intake import DeliveryQuality, ExportIntake, NewCleanLines
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import StreamJob, state_sized_for
 from tallyhouse.streaming.replay import replay_exports, replay_feed
 from tallyhouse.streaming.sales import CustomerRfm, HourlyRevenue, TopProducts
 from tallyhouse.streaming.serving import BasketCrossSell, CustomerLookups
 
 
 def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.catch_up(job.arrivals(table_path(data_dir, job.table))).result()
+    with state_sized_for(read_table(job.spark, data_dir, job.table)):
+        job.catch_up(job.arrivals(table_path(data_dir, job.table)))
+    return job.result()
 
 
 def _folder(spark: SparkSession) -> str:

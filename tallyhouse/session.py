@@ -8,7 +8,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from tallyhouse.runtime import SHUFFLE_PARTITIONS
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",

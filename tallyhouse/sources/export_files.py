@@ -11,6 +11,9 @@ from tallyhouse.operators.ordering import with_positions
 from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.tables import BYTES_PER_MICRO_BATCH
 
+# The endings of the files that Spark unpacks while reading.
+_COMPRESSED = r"\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)$"
+
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, or of all files under a folder, numbered in the order of file names."""
@@ -48,7 +51,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     # The reader swallows a UTF-8 byte order mark, the one sign that a file is in that encoding.
     # It shows as bytes that no line accounts for, even if the last line has no line end.
     unaccounted = F.max("file_size") - F.sum("bytes")
-    marks = placed.groupBy("file_name").agg(unaccounted.between(2, 3).alias("has_mark"))
+    has_mark = unaccounted.between(2, 3) & ~F.col("file_name").rlike(_COMPRESSED)
+    marks = placed.groupBy("file_name").agg(has_mark.alias("has_mark"))
     offsets = placed.join(marks, "file_name").select(
         "file_name", "split", "first_read", "position", "has_mark"
     )

@@ -43,6 +43,7 @@ class ModelFolder:
         self.tables = TableFolder(spark, path)
 
     def save_scaler(self, scaler: Scaler) -> None:
+        """Save the customers' means and deviations."""
         rows = zip(RFM, scaler.means, scaler.deviations, strict=True)
         schema = "measure string, mean double, deviation double"
         self.tables.write("scaler", small_table(self.spark, rows, schema).coalesce(1))
@@ -55,6 +56,7 @@ class ModelFolder:
         self.tables.write("segment_model", centres.coalesce(1))
 
     def save_spend_model(self, model: SpendModel) -> None:
+        """Save the pipeline, and after it the importances that mark it as complete."""
         model.pipeline.write().overwrite().save(self.tables.location("spend_model"))
         importance = model.feature_importance(self.spark)
         self.tables.write(ARTIFACTS["spend_model"], importance.coalesce(1))

@@ -15,11 +15,16 @@ from tallyhouse.sources.files import exists, names_in
 
 log = logging.getLogger(__name__)
 
+_WRITE_OPTIONS = {
+    # A session that overwrites dynamically would keep the partitions that the new rows lack.
+    "partitionOverwriteMode": "static",
+    # The success marker is how a finished table is told from an interrupted one.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def _replace(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    # A session that overwrites dynamically would keep the partitions that the new rows lack.
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
     log.info("Wrote %s", path)
 
 
@@ -31,6 +36,7 @@ class TableFolder:
         self.path = path
 
     def location(self, name: str) -> str:
+        """The path of a table."""
         return f"{self.path}/{name}"
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -52,6 +58,7 @@ class TableFolder:
         not_yet_in(rows, self.read(name), keys).write.mode("append").parquet(self.location(name))
 
     def read(self, name: str) -> DataFrame:
+        """A table as it is stored now."""
         return self.spark.read.parquet(self.location(name))
 
     def missing(self, names: Iterable[str]) -> list[str]:
@@ -72,6 +79,7 @@ class GrowingTable:
         self.ddl = f"{ddl}, load_no bigint"
 
     def write(self, rows: DataFrame, load_no: int) -> None:
+        """Store one load. The signature is that of a ``foreachBatch`` function."""
         _replace(rows, self._load_path(load_no))
 
     def read(self) -> DataFrame:
@@ -116,7 +124,10 @@ class SalesLedger(GrowingTable):
         _replace(self._laid_out(rows), self._load_path(load_no), ["sale_month"])
 
     def unseen(self, lines: DataFrame, load_no: int) -> DataFrame:
-        """The clean ``lines`` that no load before ``load_no`` holds; it reads them thrice."""
+        """The clean ``lines`` that no load before ``load_no`` holds.
+
+        ``lines`` is read more than once and should be cheap to read.
+        """
         # Copies share their time of sale, so only the months that the lines touch are read.
         months = lines.agg(F.collect_set(month_start("invoice_date").cast("string"))).first()[0]
         touched = F.col("sale_month").cast("string").isin(months)

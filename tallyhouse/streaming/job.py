@@ -2,15 +2,19 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.runtime import SHUFFLE_PARTITIONS
 from tallyhouse.sources.stores import GrowingTable
 from tallyhouse.sources.tables import stream_table
 
+STORES_PER_SPLIT = 4
+
 
 class StreamJob(ABC):
     """Streaming queries that keep their tables and checkpoints in one folder.
@@ -68,6 +72,28 @@ class StreamJob(ABC):
         return GrowingTable(self.spark, f"{self.folder}/{name}", ddl)
 
 
+@contextmanager
+def state_sized_for(archive: DataFrame) -> Iterator[None]:
+    """Within this, streams start with no more state stores than ``archive`` can keep busy.
+
+    A stream keeps one store per shuffle partition and never merges small ones, so a session that is
+    sized for large batch jobs would make a short replay spend its time on empty stores.
+    """
+    spark = archive.sparkSession
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    useful = max(
+        spark.sparkContext.defaultParallelism, STORES_PER_SPLIT * archive.rdd.getNumPartitions()
+    )
+    if useful >= int(configured):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, useful)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
+
 def thin_copies(stream: DataFrame) -> DataFrame:
     """Drop the copies that lie close together, as a first step before ``dropDuplicates``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import Lookup, join_lookup
 from tallyhouse.operators.ordering import ordered_slices
 from tallyhouse.runtime import scratch_folder
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import StreamJob, state_sized_for
 
 LINES_PER_VOLUME = 1_000_000
 
@@ -14,9 +14,10 @@ LINES_PER_VOLUME = 1_000_000
 def replay_feed(job: StreamJob, feed: DataFrame, order: Column) -> StreamJob:
     """Land an archived feed slice by slice, each as one micro-batch, for jobs that need order."""
     landing = scratch_folder(job.spark, "landing")
-    for part in ordered_slices(feed, order):
-        part.write.mode("append").parquet(landing)
-        job.catch_up(job.arrivals(landing))
+    with state_sized_for(feed):
+        for part in ordered_slices(feed, order):
+            part.write.mode("append").parquet(landing)
+            job.catch_up(job.arrivals(landing))
     return job
 
 

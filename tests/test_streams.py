@@ -14,12 +14,12 @@ from tallyhouse.operators.recommendations import with_suggestion_list
 from tallyhouse.operators.rules import market_rules
 from tallyhouse.queries import inputs, streams
 from tallyhouse.queries.definitions import CLEAN
-from tallyhouse.runtime import checkpoint, small_table
+from tallyhouse.runtime import SHUFFLE_PARTITIONS, checkpoint, small_table
 from tallyhouse.sources.export_files import stream_export_files
 from tallyhouse.sources.stores import GrowingTable
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming import intake, replay, sales, serving
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import StreamJob, state_sized_for
 from tests import brute_force
 from tests.support import arrow_table, assert_matches_sql, assert_rows, line, read_rows
 
@@ -144,6 +144,13 @@ def test_no_exports_give_no_sales(spark, empty_dir):
     assert streams.stream_export_ingest(spark, empty_dir).collect() == []
 
 
+def test_a_short_replay_gets_few_state_stores_and_leaves_the_session_as_it_was(spark, configure):
+    configure(SHUFFLE_PARTITIONS, "5000")
+    with state_sized_for(spark.range(10, numPartitions=1)):
+        assert int(spark.conf.get(SHUFFLE_PARTITIONS)) < 500
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "5000"
+
+
 def test_a_row_exactly_72_hours_late_counts_and_a_later_one_is_set_aside(spark, tmp_path):
     def sale(sold_at: str | None) -> dict:
         return line(invoice_date=sold_at, received_at="2024-06-04 10:00")
