@@ -92,19 +92,17 @@ def _grid_point(place: Column, steps: int) -> Column:
 
 
 def _bin_no(values: DataFrame, bins: int) -> Column:
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    guess = F.floor((value - low).cast("double") / (high - low) * bins)
+    # Rounding can put a value one bin off, so the edges that are reported have the last word.
+    found = (
+        F.when(value < _grid_point(guess, bins), guess - 1)
+        .when(value >= _grid_point(guess + 1, bins), guess + 1)
+        .otherwise(guess)
+    )
     if isinstance(values.schema["value"].dataType, DecimalType):
-        found = F.expr(f"(value - low) * {bins} div (high - low)")
-    else:
-        # Rounding can put a value one bin off, so the edges that are reported have the last word.
-        value, low, high = F.col("value"), F.col("low"), F.col("high")
-        guess = F.floor((value - low) / (high - low) * bins)
-        found = (
-            F.when(value < _grid_point(guess, bins), guess - 1)
-            .when(value >= _grid_point(guess + 1, bins), guess + 1)
-            .otherwise(guess)
-        )
-    within = F.least(found, F.lit(bins - 1)).cast("int")
-    return F.when(F.col("low") == F.col("high"), 0).otherwise(within)
+        found = F.coalesce(F.expr(f"try_multiply(value - low, {bins}) div (high - low)"), found)
+    return F.when(low == high, 0).otherwise(F.least(found, F.lit(bins - 1)).cast("int"))
 
 
 def histogram(values: DataFrame, by: str, bins: int, count_name: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Statistics and sketches against NumPy and exact counts."""
 
+from decimal import Decimal
+
 import numpy as np
 import pytest
 
@@ -44,6 +46,15 @@ def test_values_on_an_edge_fall_where_numpy_puts_them(spark):
     assert_rows(bins, [*expected, ("flat", 0, 3, 3, 2)])
 
 
+def test_decimals_are_binned_exactly_and_do_not_overflow(spark):
+    amounts = {"small": ("0.1", "0.3", "0.5"), "huge": ("0", "5e33", "9e33")}
+    rows = ((name, Decimal(text)) for name, texts in amounts.items() for text in texts)
+    values = small_table(spark, rows, "name string, value decimal(38,4)")
+    filled = distributions.histogram(values, "name", 40, "n").where("n > 0")
+    expected = [("small", n) for n in (0, 20, 39)] + [("huge", n) for n in (0, 22, 39)]
+    assert_rows(filled.select("name", "bin_no"), expected)
+
+
 def test_skipping_far_grid_points_does_not_change_a_density(spark):
     values = np.append(np.random.default_rng(4).normal(0, 1, 3_000), 500)
     curve = distributions.density_curves(series(spark, outlier=values, flat=[3, 3]), "name", 50)

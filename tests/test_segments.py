@@ -163,3 +163,10 @@ def test_the_exact_silhouette_lies_within_the_stated_error(spark, monkeypatch, s
     (score,) = segment_scores.mean_silhouettes(rows, {0: F.col("cluster_id")}).values()
     assert abs(score.value - brute_force.silhouette(points, labels)) <= score.max_error + 1e-8
     assert (score.max_error <= segment_scores.SILHOUETTE_TOLERANCE) == (max_cells > 900)
+
+
+def test_the_silhouette_of_very_many_segments(spark):
+    # Pairs that are 1 apart inside and 10 from the next pair, so all but two points score alike.
+    points = [((10 * (number // 2) + number % 2) / 1e4, 0, 0) for number in range(2_000)]
+    (row,) = segment_scores.silhouette(as_points(spark, points, np.arange(2_000) // 2)).collect()
+    assert tuple(row) == (2_000, 1_000, pytest.approx(1 - 1 / 9.5, abs=0.015))
