@@ -4,6 +4,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +17,13 @@ from tallyhouse.plans.batch import RunSettings, run_batch
 from tallyhouse.plans.dashboard import refresh_dashboard
 from tallyhouse.plans.ingest import ingest_exports
 from tallyhouse.plans.summary import HEADLINES
+from tallyhouse.runtime import checkpoint
 from tallyhouse.session import build_session
 from tallyhouse.sources.export_files import read_export_files
 from tallyhouse.sources.tables import conform
 from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming import intake, sales, serving
+from tallyhouse.streaming.job import StreamJob
 
 # Each location, and where it is if neither its option nor TALLYHOUSE_<NAME> says otherwise.
 LOCATIONS = {
@@ -48,9 +51,21 @@ def _export_format(options: Options) -> ExportFormat:
     return ExportFormat(encoding=options.encoding, time_pattern=options.time_pattern)
 
 
-def _stored_profiles(workspace: Workspace) -> DataFrame:
-    profiles = scoring.score_customers(workspace.warehouse, workspace.models.load())
-    return workspace.reports.write("customer_profiles", profiles)
+def _stream_job(workspace: Workspace, options: Options) -> StreamJob:
+    """The chosen streaming job, with what it needs from the options or the workspace."""
+    warehouse, models = workspace.warehouse, workspace.models
+    create = partial(STREAM_JOBS[options.job], workspace.spark, options.folder)
+    match options.job:
+        case "exports":
+            return create(_export_format(options))
+        case "new-lines":
+            warehouse.require("fact_sales")
+            return create(warehouse.sales.read())
+        case "cross-sell":
+            return create(models.load_rules())
+        case "lookups":
+            return create(checkpoint(scoring.score_customers(warehouse, models.load())))
+    return create()
 
 
 def run(workspace: Workspace, options: Options) -> DataFrame:
@@ -82,14 +97,15 @@ def dashboard(workspace: Workspace, _: Options) -> DataFrame:
 
 def score(workspace: Workspace, options: Options) -> DataFrame:
     """Profile all customers, one customer or what-if prospects with the saved models."""
+    models = workspace.models.load()
     if options.prospects:
         prospects = conform(workspace.spark.read.parquet(options.prospects), "prospect_profiles")
-        scores = scoring.score_prospects(prospects, workspace.models.load())
+        scores = scoring.score_prospects(prospects, models)
         return workspace.reports.write("prospect_scores", scores)
+    profiles = scoring.score_customers(workspace.warehouse, models, options.customer)
     if options.customer is not None:
-        models = workspace.models.load()
-        return scoring.score_customers(workspace.warehouse, models, options.customer)
-    return _stored_profiles(workspace)
+        return profiles
+    return workspace.reports.write("customer_profiles", profiles)
 
 
 def sql(workspace: Workspace, options: Options) -> DataFrame:
@@ -108,14 +124,7 @@ def publish(workspace: Workspace, options: Options) -> None:
 
 def stream(workspace: Workspace, options: Options) -> DataFrame:
     """Run a streaming job on the files that land in the input folder."""
-    further_argument = {
-        "exports": lambda: _export_format(options),
-        "new-lines": workspace.warehouse.sales.read,
-        "cross-sell": workspace.models.load_rules,
-        "lookups": lambda: _stored_profiles(workspace),
-    }.get(options.job)
-    arguments = [further_argument()] if further_argument else []
-    job = STREAM_JOBS[options.job](workspace.spark, options.folder, *arguments)
+    job = _stream_job(workspace, options)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     return job.run(job.arrivals(options.input), **trigger).result()
 

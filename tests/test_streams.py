@@ -76,7 +76,8 @@ def land(spark, folder: Path, rows: list[dict], table: str = "invoice_feed"):
     """Add a file to the landing folder, and return the stream over that folder."""
     landing = folder / "landing"
     landing.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
+    pq.write_table(arrow_table(table, rows), folder / "unfinished")
+    (folder / "unfinished").rename(landing / f"{len(list(landing.iterdir()))}.parquet")
     return stream_table(spark, str(landing), table)
 
 
@@ -144,6 +145,18 @@ def test_no_exports_give_no_sales(spark, empty_dir):
     assert streams.stream_export_ingest(spark, empty_dir).collect() == []
 
 
+def test_a_job_left_running_takes_files_as_they_land(spark, tmp_path):
+    job = intake.DeliveryQuality(spark, str(tmp_path / "job"))
+    (query,) = job.start(land(spark, tmp_path, [line()]), processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(spark, tmp_path, [line(), line(batch_no=2), line(batch_no=2, quantity=0)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result(), [(1, 2, 1, 0, 0, 0, 1), (2, 2, 1, 0, 0, 1, 0)])
+
+
 def test_a_short_replay_gets_few_state_stores_and_leaves_the_session_as_it_was(spark, configure):
     configure(SHUFFLE_PARTITIONS, "5000")
     with state_sized_for(spark.range(10, numPartitions=1)):
