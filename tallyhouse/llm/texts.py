@@ -85,6 +85,11 @@ def as_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 
+def code_points(text: str) -> np.ndarray:
+    """A text's characters as numbers."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values, one to one."""
     values = (values ^ (values >> 30)) * MIXERS[0]
