@@ -5,14 +5,20 @@ toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). The st
 DuckDB's dialect.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.exact_dedup import copy_groups, sha256
 from tallyhouse.llm.jaccard_join import JaccardJoin
+from tallyhouse.llm.language_id import fit_languages, identify_languages
+from tallyhouse.llm.piece_encoding import PieceModel, encode_documents
+from tallyhouse.llm.quality import fit_quality, score_quality
 from tallyhouse.llm.secret_scan import KNOWN_FORMS, LIVE, OPAQUE, scan_secrets
 from tallyhouse.llm.substring_dedup import cut_repeats
+from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tallyhouse.runtime import small_table
 from tallyhouse.sources.tables import table_path
@@ -24,6 +30,7 @@ URL_RULES = (
     ("example.com", "/de/", BLOCK),
     ("org", "/fr/", ALLOW),
 )
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -31,6 +38,25 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def piece_model(folder: str | None = None) -> PieceModel:
+    """The SentencePiece model in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return PieceModel(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
+
+
+def _training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    labels = read(spark, data_dir, "labels").where(~_in_fold(0, 5))
+    return labels.select("doc_id", F.col(label).alias("label"))
+
+
+def _decided(scored: DataFrame, threshold: float, *details: Column | str) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", _in_fold(0, 5), "score", predicted, *details)
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("bigint")
 
@@ -203,3 +229,31 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the size of its group of identical texts and the id that stays."""
     groups = copy_groups(read(spark, data_dir, "documents"))
     return groups.withColumnRenamed("digest", "text_sha256")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that never sees the held-out quarter of them."""
+    documents, held_out = read(spark, data_dir, "documents"), _in_fold(2, 4)
+    identified = identify_languages(documents, fit_languages(documents.where(~held_out)))
+    return identified.select("doc_id", held_out, "lang_pred", "score", "ambiguous")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never sees the held-out fifth of the labels."""
+    documents = read(spark, data_dir, "documents")
+    model = fit_toxicity(documents, _training_labels(spark, data_dir, "toxic"))
+    return _decided(score_toxicity(documents, model), 0.5, "toxic_sentences")
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that never sees the held-out fifth of the labels."""
+    documents = read(spark, data_dir, "documents")
+    model = fit_quality(documents, _training_labels(spark, data_dir, "quality"))
+    lines = _count(F.col("line_scores")).alias("n_lines")
+    bad_lines = _count(F.filter("line_scores", lambda good: good < 0.5)).alias("n_bad_lines")
+    return _decided(score_quality(documents, model), 0.3, lines, bad_lines)
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them restores its text."""
+    return encode_documents(read(spark, data_dir, "documents"), piece_model())
