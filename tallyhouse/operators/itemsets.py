@@ -1,36 +1,25 @@
 """Sets of products that are often bought together, for any number of markets at once.
 
-MLlib's ``FPGrowth`` builds the tree of all baskets that hold an item in a single task, and knows
-one threshold only. This is the partition algorithm of Savasere, Omiecinski and Navathe (1995):
-
-1. A market's baskets are dealt into blocks of bounded size, and each block is mined by itself. A
-   set that is frequent in the market reaches its share of the threshold in at least one block.
-2. A set found in every block has its exact count. The others are counted over all baskets.
+MLlib's ``FPGrowth`` does the mining. It knows one threshold per fit, so items are tagged with
+their market, and the markets that need the same number of baskets share a fit.
 
 Inputs are sale lines; a line's market is its ``country`` and copies of a line change nothing.
 """
 
 from decimal import Decimal
+from functools import partial, reduce
 
-import pyarrow as pa
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.kernels import frequent_in_block
 from tallyhouse.operators.baskets import join_contained, named_items, owned_sets
 from tallyhouse.operators.joins import Lookup, join_lookup
-from tallyhouse.runtime import checkpoint
+from tallyhouse.runtime import checkpoint, in_parallel, small_table
 
 MIN_SUPPORT = 0.015
-BASKETS_PER_BLOCK = 50_000
-
-# A market, and what is known about it before mining.
-_MARKET = ("country", "market_baskets", "min_count", "blocks")
-_MINED_DDL = (
-    "country string, market_baskets bigint, min_count bigint, blocks bigint,"
-    " found array<struct<itemset: array<string>, baskets: bigint>>"
-)
-_FOUND_TYPE = pa.list_(pa.struct({"itemset": pa.list_(pa.string()), "baskets": pa.int64()}))
+# The relative standard error of an estimated number of baskets.
+ESTIMATE_ERROR = 0.01
 
 
 def basket_lines(lines: DataFrame) -> DataFrame:
@@ -63,68 +52,52 @@ def frequent_itemsets(
     tiny market from making every subset of every basket frequent. The result is cheap to reread.
     """
     items = basket_lines(lines)
-    counted = checkpoint(_mine_blocks(items, min_support, min_baskets))
-    is_exact = F.col("votes") == F.col("blocks")
-    undecided = counted.where(~is_exact).select(*_MARKET, "itemset")
-    if not undecided.isEmpty():
-        recounted = count_itemsets(items, Lookup.of(undecided))
-        counted = checkpoint(counted.where(is_exact).drop("votes").unionByName(recounted))
-    return (
-        counted.where(F.col("baskets") >= F.col("min_count"))
-        .select("country", "itemset", "baskets", "market_baskets")
-        .withColumn("support", F.col("baskets") / F.col("market_baskets"))
-    )
+    return _mine(items, market_sizes(items), min_support, min_baskets)
 
 
 def approx_frequent_itemsets(lines: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """Like ``frequent_itemsets``, without the counting pass: the blocks vote instead.
+    """Like ``frequent_itemsets``, without the shuffle of all invoices that counts the baskets.
 
-    A set is reported if half the blocks find it, and its ``support`` is the mean over those. Each
-    block is a fair sample of tens of thousands of baskets, so only sets very near the threshold can
-    fall on the wrong side. A market that fits one block is exact.
+    A sketch estimates their number instead. Every basket is still mined, so each ``support`` is off
+    by the same one or two percent, and only sets that near the threshold can be misjudged.
     """
-    support = F.col("baskets") / F.col("votes") * F.col("blocks") / F.col("market_baskets")
-    return (
-        _mine_blocks(basket_lines(lines), min_support, min_baskets=1)
-        .where(2 * F.col("votes") >= F.col("blocks"))
-        .select("country", "itemset", support.alias("support"))
-    )
-
+    items = basket_lines(lines)
+    estimate = F.approx_count_distinct("invoice_no", ESTIMATE_ERROR).alias("market_baskets")
+    found = _mine(items, items.groupBy("country").agg(estimate), min_support, min_baskets=1)
+    return found.select("country", "itemset", "support")
 
-def _popular_items(items: DataFrame, min_support: float, min_baskets: int) -> DataFrame:
-    """The items that may be frequent, each with the ``_MARKET`` columns.
 
-    An item is in no more baskets than lines, and lines can be counted without a distinct.
-    """
-    size = F.col("market_baskets")
+def _mine(items: DataFrame, sizes: DataFrame, min_support: float, min_baskets: int) -> DataFrame:
     # As a decimal, a count that lies exactly on the threshold passes.
-    needed = F.ceil(size * F.lit(Decimal(str(min_support)))).cast("bigint")
-    markets = market_sizes(items).withColumns(
-        {
-            "min_count": F.greatest(needed, F.lit(min_baskets)),
-            "blocks": F.ceil(size / BASKETS_PER_BLOCK),
-        }
+    needed = F.ceil(F.col("market_baskets") * F.lit(Decimal(str(min_support)))).cast("bigint")
+    markets = Lookup.of(sizes.withColumn("min_count", F.greatest(needed, F.lit(min_baskets))))
+    # An item is in no more baskets than lines, and lines can be counted without a distinct.
+    line_counts = join_lookup(items.groupBy("country", "item").count(), markets, ["country"])
+    popular = Lookup.of(line_counts.where("count >= min_count").drop("count", "market_baskets"))
+    tagged = join_lookup(items, popular, ["country", "item"]).withColumn(
+        "item", F.to_json(F.array("country", "item"))
     )
-    line_counts = items.groupBy("country", "item").count().join(markets, "country")
-    return line_counts.where(F.col("count") >= F.col("min_count")).select(*_MARKET, "item")
-
-
-def _mine_blocks(items: DataFrame, min_support: float, min_baskets: int) -> DataFrame:
-    """Each ``itemset`` frequent in some blocks: in how many (``votes``), with what ``baskets``."""
-
-    def mine(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        market = {name: part.as_py() for name, part in zip(_MARKET, key[1:], strict=True)}
-        block_min_count = -(-market["min_count"] // market["blocks"])
-        found = list(frequent_in_block(block["items"].combine_chunks(), block_min_count))
-        return pa.Table.from_pylist([market]).append_column("found", pa.array([found], _FOUND_TYPE))
-
-    popular = Lookup.of(_popular_items(items, min_support, min_baskets))
-    return (
-        owned_sets(join_lookup(items, popular, ["country", "item"]), *_MARKET, "invoice_no")
-        .select(F.pmod(F.xxhash64("invoice_no"), "blocks").alias("block"), *_MARKET, "items")
-        .groupBy("block", *_MARKET)
-        .applyInArrow(mine, _MINED_DDL)
-        .select(*_MARKET, F.inline("found"))
-        .groupBy(*_MARKET, "itemset")
-        .agg(F.count("*").alias("votes"), F.sum("baskets").alias("baskets"))
+    baskets = checkpoint(owned_sets(tagged, "country", "invoice_no", "min_count"))
+
+    # Markets of n baskets in all have at most about the square root of n different thresholds.
+    thresholds = baskets.groupBy("min_count").count().collect()
+    fits = (partial(_grow, baskets, *row) for row in thresholds if row["min_count"] <= row["count"])
+    nothing = small_table(items.sparkSession, [], "items array<string>, freq bigint")
+    found = reduce(DataFrame.union, in_parallel(items.sparkSession, *fits), nothing)
+
+    untagged = F.transform("items", lambda item: F.from_json(item, "array<string>"))
+    named = found.withColumn("items", untagged).select(
+        F.col("items")[0][0].alias("country"),
+        F.sort_array(F.transform("items", lambda item: item[1])).alias("itemset"),
+        F.col("freq").alias("baskets"),
     )
+    support = F.col("baskets") / F.col("market_baskets")
+    counted = join_lookup(named, markets, ["country"]).drop("min_count")
+    return checkpoint(counted.withColumn("support", support))
+
+
+def _grow(baskets: DataFrame, min_count: int, basket_count: int) -> DataFrame:
+    """The frequent sets of the ``basket_count`` baskets whose markets need ``min_count``."""
+    # MLlib rounds the count that a support implies upwards, so half a basket less is exact.
+    growth = FPGrowth(minSupport=(min_count - 0.5) / basket_count)
+    return growth.fit(baskets.where(F.col("min_count") == min_count)).freqItemsets

@@ -12,23 +12,29 @@ from tallyhouse.operators.itemsets import (
     frequent_itemsets,
     market_sizes,
 )
-from tallyhouse.operators.joins import Lookup, side_by_side
+from tallyhouse.operators.joins import Lookup, join_lookup, side_by_side
 from tallyhouse.operators.ordering import top_rows
-from tallyhouse.runtime import checkpoint
 
 MIN_LIFT = 1.5
+MAX_SPLITS = 10**9
 RULE_MEASURES = ("support", "confidence", "lift")
 RULE_COLUMNS = ("antecedents", "consequents", *RULE_MEASURES)
 _POOLED_MARKET = "abroad"
 
 
-def _with_count(rules: DataFrame, counts: DataFrame, itemset: str, name: str) -> DataFrame:
+class TooManyRulesError(ValueError):
+    """So many items are frequent together that their rules cannot be listed."""
+
+
+def _with_count(rules: DataFrame, counts: Lookup, itemset: str, name: str) -> DataFrame:
     """Add as ``name`` the number of the market's baskets that hold the ``itemset`` column."""
-    renamed = counts.select("country", "itemset", "baskets").toDF("country", itemset, name)
-    return rules.join(renamed, ["country", itemset], "left").fillna(0, [name])
+    renamed = counts.view(
+        lambda rows: rows.select("country", "itemset", "baskets").toDF("country", itemset, name)
+    )
+    return join_lookup(rules, renamed, ["country", itemset], "left").fillna(0, [name])
 
 
-def _with_measures(rules: DataFrame, counts: DataFrame) -> DataFrame:
+def _with_measures(rules: DataFrame, counts: Lookup) -> DataFrame:
     """Add support, confidence and lift.
 
     Each is a single division of whole numbers, so a rule and its mirror tie exactly on lift.
@@ -52,8 +58,16 @@ def association_rules(itemsets: DataFrame, min_lift: float = MIN_LIFT) -> DataFr
     """Every split of a frequent itemset into two sides whose lift is at least ``min_lift``.
 
     Both sides may have several items, whereas MLlib's rules have a single consequent. There is no
-    floor on confidence.
+    floor on confidence. More than ``MAX_SPLITS`` candidates are an error, never cut short.
     """
+    split_count, longest = itemsets.agg(
+        F.sum(F.pow(2, F.size("itemset")) - 2), F.max(F.size("itemset"))
+    ).first()
+    if (split_count or 0) > MAX_SPLITS:
+        raise TooManyRulesError(
+            f"Up to {longest} items are frequent together, which makes {split_count:,.0f}"
+            " candidate rules; raise the threshold."
+        )
 
     def side(bit: int) -> Column:
         return F.filter("itemset", lambda _, place: F.getbit("mask", place) == bit)
@@ -72,7 +86,7 @@ def association_rules(itemsets: DataFrame, min_lift: float = MIN_LIFT) -> DataFr
     observed = product("baskets", "market_baskets")
     by_chance = product("with_antecedents", "with_consequents")
     return (
-        _with_measures(splits, itemsets)
+        _with_measures(splits, Lookup.of(itemsets))
         .where(observed * floor.denominator >= by_chance * floor.numerator)
         .select("country", *RULE_COLUMNS, "baskets")
     )
@@ -121,7 +135,7 @@ def transfer_abroad(rules: DataFrame, lines: DataFrame, home: str = HOME_MARKET)
     items = basket_lines(lines.where(F.col("country") != home)).withColumn("country", pooled)
     sides = F.explode(F.array("antecedents", "consequents", "both_sides")).alias("itemset")
     wanted = home_rules.view(lambda rows: rows.select("country", sides).distinct())
-    counts = checkpoint(count_itemsets(items, wanted))
+    counts = Lookup.of(count_itemsets(items, wanted))
 
     counted = _with_count(home_rules.rows, counts, "both_sides", "baskets").withColumn(
         "market_baskets", market_sizes(items).select("market_baskets").scalar()

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import itemsets, recommendations, rules
 from tallyhouse.operators.recommendations import Recommender
@@ -68,8 +69,7 @@ def test_the_example_falls_back_when_nobody_lacks_anything(spark):
     assert_rows(example, [(0, ["C"], ["A"], ["B"], 0.5, 1, 2, True)])
 
 
-def test_mining_many_blocks_finds_exactly_the_frequent_sets(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(itemsets, "BASKETS_PER_BLOCK", 90)
+def test_mining_finds_exactly_the_frequent_sets(spark, as_if_large):
     baskets = random_baskets(1_000)
     expected = brute_force.itemset_counts(baskets)
     assert_rows(
@@ -78,24 +78,43 @@ def test_mining_many_blocks_finds_exactly_the_frequent_sets(spark, as_if_large,
     )
 
 
-def test_an_exponential_number_of_sets_fails_at_once(spark):
-    with pytest.raises(Exception, match="raise the threshold"):
-        itemsets.frequent_itemsets(lines_of(spark, [map(str, range(60))]))
+def test_a_large_bundle_just_below_the_threshold_leaves_its_single_items(spark):
+    # Of a million baskets, 1.45% hold all 25 items and the others one each.
+    items = F.when(F.col("id") % 2_000 < 29, F.lit(list(range(25))))
+    lines = spark.range(1_000_000).select(
+        F.lit("United Kingdom").alias("country"),
+        F.col("id").cast("string").alias("invoice_no"),
+        F.explode(items.otherwise(F.array(F.col("id") % 25)).cast("array<string>")),
+    )
+    for mine in (itemsets.frequent_itemsets, itemsets.approx_frequent_itemsets):
+        found = mine(lines.withColumnRenamed("col", "description"))
+        assert_rows(found.select("itemset"), [([str(item)],) for item in range(25)])
+
 
+def test_an_exponential_number_of_rules_fails_before_any_is_made(spark):
+    found = itemsets.frequent_itemsets(lines_of(spark, [map(str, range(19))]))
+    with pytest.raises(rules.TooManyRulesError, match="19 items.*raise the threshold"):
+        rules.association_rules(found)
 
-def test_voting_blocks_err_only_near_the_threshold(spark, monkeypatch):
-    monkeypatch.setattr(itemsets, "BASKETS_PER_BLOCK", 10_000)
+
+def test_estimates_err_only_near_the_threshold(spark):
     baskets = random_baskets(30_000)
     truth = {key: count / 30_000 for key, count in brute_force.itemset_counts(baskets).items()}
     estimates = itemsets.approx_frequent_itemsets(lines_of(spark, baskets)).collect()
     reported = {tuple(row.itemset): row.support for row in estimates}
     assert {key for key, support in truth.items() if support >= 0.018} <= reported.keys()
     for itemset, support in reported.items():
-        assert truth[itemset] >= 0.012 and support == pytest.approx(truth[itemset], rel=0.2)
+        assert truth[itemset] >= 0.012 and support == pytest.approx(truth[itemset], rel=0.03)
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
-def test_the_estimate_of_a_single_block_is_exact(spark, request, tables):
+def test_the_estimate_is_close_to_the_exact_sets(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    _, exact = run_sql(f"SELECT itemset, support FROM ({queries.FREQUENT_ITEMSETS_SQL})", data_dir)
-    assert_rows(queries.approx_frequent_itemsets(spark, data_dir), exact)
+    _, rows = run_sql(f"SELECT itemset, support FROM ({queries.FREQUENT_ITEMSETS_SQL})", data_dir)
+    exact, estimated = (
+        {tuple(itemset): support for itemset, support in found}
+        for found in (rows, queries.approx_frequent_itemsets(spark, data_dir).collect())
+    )
+    for itemset in exact.keys() | estimated.keys():
+        expected = pytest.approx(exact.get(itemset, itemsets.MIN_SUPPORT), rel=0.02)
+        assert estimated.get(itemset, itemsets.MIN_SUPPORT) == expected
