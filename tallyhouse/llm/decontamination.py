@@ -130,7 +130,7 @@ def _overlaps(
     )
 
     def gathered(field: str) -> Column:
-        return F.sort_array(F.flatten(F.collect_set(f"hits.{field}"))).alias(field)
+        return F.sort_array(F.flatten(F.collect_set("hits")[field])).alias(field)
 
     merged = reduce(DataFrame.union, scans).groupBy("document")
     merged = merged.agg(
