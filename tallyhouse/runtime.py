@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+MIN_FITTING_TASKS = 4
+ROWS_PER_FITTING_TASK = 250_000
 
 
 class TooManyRowsError(ValueError):
@@ -55,6 +57,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def laid_out_for_fitting(rows: DataFrame) -> DataFrame:
+    """The rows in partitions and an order that depend on nothing but their values.
+
+    MLlib draws its samples per partition, so only then does a seed fix the model.
+    """
+    tasks = max(MIN_FITTING_TASKS, -(-rows.count() // ROWS_PER_FITTING_TASK))
+    return checkpoint(rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns))
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a summary, failing instead of cutting it short if it has over ``limit`` rows."""
     collected = rows.limit(limit + 1).collect()

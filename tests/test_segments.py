@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import grid, kmeans, segment_scores
+from tallyhouse.operators import kmeans, segment_scores
 from tallyhouse.operators.features import RFM
 from tallyhouse.operators.scaling import POINT, Scaler
 from tallyhouse.operators.segments import Segment, SegmentModel
@@ -54,13 +54,21 @@ def test_learned_segments_are_near_optimal_and_named_by_their_means(spark, data_
     assert monetary[3] > monetary[0]
 
 
-def test_the_sweep_is_near_optimal_for_every_k(spark, data_dir, stored):
+def test_the_sweep_is_near_optimal_for_every_k(spark, data_dir, stored, monkeypatch):
     points, _ = stored
+    fits, fit_for_each_k = {}, kmeans.fit_for_each_k
+
+    def remembering(*arguments):
+        fits.update(fit_for_each_k(*arguments))
+        return fits
+
+    monkeypatch.setattr(kmeans, "fit_for_each_k", remembering)
     rows = sorted(segments.segment_count_sweep(spark, data_dir).collect())
     assert [(row.k, row.customers) for row in rows] == [(k, len(points)) for k in range(2, 11)]
     for row in rows:
         assert row.inertia == pytest.approx(brute_force.lowest_inertia(points, row.k), rel=0.08)
-        assert 0 < row.silhouette < 1
+        labels = brute_force.distances(points, fits[row.k].centres).argmin(axis=1)
+        assert row.silhouette == pytest.approx(brute_force.silhouette(points, labels), abs=0.015)
 
 
 def test_refined_labels_equal_plain_lloyd_iterations(spark, data_dir, stored):
@@ -153,16 +161,17 @@ def test_scores_of_degenerate_segments(spark):
         assert_rows(segment_scores.separation_scores(pair), [(2, count, None, None, None)])
 
 
-@pytest.mark.parametrize(("spread", "max_cells"), [(1, 10**5), (1e-3, 10**5), (1, 40)])
-def test_the_exact_silhouette_lies_within_the_stated_error(spark, monkeypatch, spread, max_cells):
-    monkeypatch.setattr(grid, "MAX_CELLS", max_cells)
+@pytest.mark.parametrize(("spread", "unit"), [(1, 2_000), (1e-3, 2_000), (1, 40)])
+def test_the_exact_silhouette_lies_within_the_tolerance(spark, monkeypatch, spread, unit):
+    monkeypatch.setattr(segment_scores, "CELLS_PER_PAGE", unit)
+    monkeypatch.setattr(segment_scores, "MEMBERS_PER_BLOCK", 5 * unit)
     generator = np.random.default_rng(6)
     labels = generator.choice(3, 900, p=[0.8, 0.15, 0.05])
     points = spread * (generator.standard_t(3, (900, 3)) + labels[:, None])
     rows = as_points(spark, points, labels)
     (score,) = segment_scores.mean_silhouettes(rows, {0: F.col("cluster_id")}).values()
     assert abs(score.value - brute_force.silhouette(points, labels)) <= score.max_error + 1e-8
-    assert (score.max_error <= segment_scores.SILHOUETTE_TOLERANCE) == (max_cells > 900)
+    assert score.max_error <= segment_scores.SILHOUETTE_TOLERANCE
 
 
 def test_the_silhouette_of_very_many_segments(spark):
