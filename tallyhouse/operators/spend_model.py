@@ -13,16 +13,12 @@ from tallyhouse.functions.lines import MONEY
 from tallyhouse.functions.numbers import all_finite
 from tallyhouse.operators.features import HORIZON_MONTHS, RFM, latest, spend_training_set
 from tallyhouse.operators.ordering import top_rows
-from tallyhouse.runtime import checkpoint, small_table
+from tallyhouse.runtime import checkpoint, laid_out_for_fitting, small_table
 
 SEED = 42
 HOLDOUT_SHARE = 0.2
-# Trees see each measure as a level on a logarithmic scale, in steps of about 6%.
-LEVELS_PER_LOG_UNIT = 16
-LEVELS = tuple(f"{measure}_level" for measure in RFM)
-# More bins than there can be levels, so that the trees may split between any two.
-MAX_BINS = 1_024
-GROUPS_PER_TASK = 25_000
+# Spend is so skewed that MLlib's default of 32 candidate splits would lump the best customers.
+MAX_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -45,36 +41,18 @@ class SpendModel:
 
     @classmethod
     def fit(cls, training: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> "SpendModel":
-        """Learn ``future_spend`` from all the given customers; with none, predictions are null.
-
-        Boosting reads its input once per level of every tree. Under squared error, customers
-        that the trees cannot tell apart act exactly like one row with their mean target and their
-        number as its weight. So customers are read once, and the many passes go over these groups,
-        whose number depends on the range of the measures and not on the number of customers.
-        """
-        to_levels = _level_stage()
-        groups = checkpoint(
-            to_levels.transform(training)
-            .groupBy(*LEVELS)
-            .agg(
-                F.count("*").alias("customers"),
-                F.sum(F.col("future_spend").cast(MONEY)).cast("double").alias("spend"),
-            )
-            .withColumn("mean_spend", F.col("spend") / F.col("customers"))
+        """Learn ``future_spend`` from all the given customers; with none, predictions are null."""
+        customers = laid_out_for_fitting(
+            checkpoint(training.select("customer_id", *RFM, "future_spend"))
         )
-        group_count = groups.count()
-        if not group_count:
+        if customers.isEmpty():
             untrained = "SELECT *, CAST(NULL AS DOUBLE) AS predicted_spend FROM __THIS__"
             return cls(PipelineModel([SQLTransformer(statement=untrained)]))
 
-        # A fixed layout makes the trees independent of how the input happened to be partitioned.
-        tasks = -(-group_count // GROUPS_PER_TASK)
-        groups = groups.repartition(tasks, *LEVELS).sortWithinPartitions(*LEVELS)
-        assemble = VectorAssembler(inputCols=list(LEVELS), outputCol="levels", handleInvalid="keep")
+        assemble = VectorAssembler(inputCols=list(RFM), outputCol="measures", handleInvalid="keep")
         trees = GBTRegressor(
-            featuresCol="levels",
-            labelCol="mean_spend",
-            weightCol="customers",
+            featuresCol="measures",
+            labelCol="future_spend",
             predictionCol="predicted_spend",
             lossType="squared",
             maxIter=boosting.trees,
@@ -82,8 +60,8 @@ class SpendModel:
             maxDepth=boosting.depth,
             maxBins=MAX_BINS,
             seed=SEED,
-        ).fit(checkpoint(assemble.transform(groups)))
-        return cls(PipelineModel([to_levels, assemble, trees]))
+        ).fit(assemble.transform(customers))
+        return cls(PipelineModel([assemble, trees]))
 
     def predict(self, profiles: DataFrame) -> DataFrame:
         """Add ``predicted_spend``, which may be negative; null unless all measures are finite."""
@@ -98,14 +76,6 @@ class SpendModel:
         return small_table(spark, shares, "feature string, importance double")
 
 
-def _level_stage() -> SQLTransformer:
-    levels = ", ".join(
-        f"rint(signum({measure}) * log1p(abs({measure})) * {LEVELS_PER_LOG_UNIT}) AS {level}"
-        for measure, level in zip(RFM, LEVELS, strict=True)
-    )
-    return SQLTransformer(statement=f"SELECT *, {levels} FROM __THIS__")
-
-
 def _lot(seed: int) -> Column:
     """A number in [0, 1) that depends on nothing but the seed and the customer."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("customer_id").cast("string")))
