@@ -72,6 +72,20 @@ def test_another_export_format(spark):
     assert (row.invoice_date, row.reason) == (datetime(2010, 12, 1, 8, 26), None)
 
 
+def test_text_after_a_closing_quote_and_loose_numbers_are_read(spark):
+    record = '1,A,"7" FRAME, 2 ,2024-01-05 10:00:00,1.5E+00,1.7e1,France'
+    (row,) = parse_exports(one_file(spark, record)).collect()
+    assert (row.description, row.reason) == ("7 FRAME", None)
+    assert (row.quantity, row.unit_price, row.customer_id) == (2, 1.5, 17)
+
+
+@pytest.mark.parametrize(("encoding", "reason"), [("UTF-8", None), ("ISO-8859-1", "wrong_header")])
+def test_only_utf8_may_start_with_a_byte_order_mark(spark, tmp_path, encoding, reason):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{RECORD}\n", encoding="utf-8-sig")
+    lines = read_export_files(spark, str(tmp_path))
+    assert_rows(parse_exports(lines, ExportFormat(encoding)).select("reason"), [(reason,)])
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_files_are_read_byte_for_byte_and_in_order(spark, request, configure, tmp_path, is_large):
     if is_large:
