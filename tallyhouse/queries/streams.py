@@ -28,17 +28,16 @@ from tallyhouse.queries.definitions import (
 from tallyhouse.runtime import checkpoint, in_parallel, scratch_folder
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.sources.workspace import Workspace
-from tallyhouse.streaming.intake import DeliveryQuality, ExportIntake, NewCleanLines
-from tallyhouse.streaming.job import StreamJob, state_sized_for
+from tallyhouse.streaming.intake import DeliveryQuality, NewCleanLines
+from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.replay import replay_exports, replay_feed
 from tallyhouse.streaming.sales import CustomerRfm, HourlyRevenue, TopProducts
 from tallyhouse.streaming.serving import BasketCrossSell, CustomerLookups
 
 
 def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:
-    with state_sized_for(read_table(job.spark, data_dir, job.table)):
-        job.catch_up(job.arrivals(table_path(data_dir, job.table)))
-    return job.result()
+    job.sized_for(read_table(job.spark, data_dir, job.table))
+    return job.catch_up(job.arrivals(table_path(data_dir, job.table))).result()
 
 
 def _folder(spark: SparkSession) -> str:
@@ -47,8 +46,7 @@ def _folder(spark: SparkSession) -> str:
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports into a sales fact as they land; return its daily totals."""
-    job = ExportIntake(spark, _folder(spark))
-    return replay_exports(job, read_table(spark, data_dir, "export_records")).result()
+    return replay_exports(read_table(spark, data_dir, "export_records"), _folder(spark)).result()
 
 
 def stream_new_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Parquet tables that jobs write. Repeating a write leaves the same rows as doing it once."""
 
 import logging
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
@@ -15,6 +16,8 @@ from tallyhouse.sources.files import exists, names_in
 
 log = logging.getLogger(__name__)
 
+LOADS_PER_SNAPSHOT = 24
+
 _WRITE_OPTIONS = {
     # A session that overwrites dynamically would keep the partitions that the new rows lack.
     "partitionOverwriteMode": "static",
@@ -88,22 +91,56 @@ class GrowingTable:
             return small_table(self.spark, [], self.ddl)
         return self.spark.read.schema(self.ddl).parquet(self.path)
 
-    def current(self, key: str) -> DataFrame:
-        """Read the loads as upserts: for each key, its row from the latest load that has one."""
-        rows = self.read()
-        others = [name for name in rows.columns if name not in (key, "load_no")]
-        newest = F.max_by(F.struct(*others), "load_no").alias("newest")
-        return rows.groupBy(key).agg(newest).select(key, "newest.*")
+    def load_nos(self) -> list[int]:
+        """The numbers of the loads that have been begun, in ascending order."""
+        partitions = (name.partition("=") for name in names_in(self.spark, self.path))
+        return sorted(int(value) for key, _, value in partitions if key == "load_no")
+
+    def is_complete(self, load_no: int) -> bool:
+        """Whether the latest attempt to write a load has finished."""
+        return exists(self.spark, f"{self._load_path(load_no)}/_SUCCESS")
 
     def last_load_no(self) -> int:
         """The highest load number so far, or 0 if there is none."""
-        partitions = (name.partition("=") for name in names_in(self.spark, self.path))
-        return max((int(value) for key, _, value in partitions if key == "load_no"), default=0)
+        return max(self.load_nos(), default=0)
 
     def _load_path(self, load_no: int) -> str:
         return f"{self.path}/load_no={load_no}"
 
 
+class UpsertTable(GrowingTable):
+    """Loads in which each row replaces the earlier ones of its ``key``.
+
+    Every so many loads are compacted into a snapshot, so reading the current rows does not get
+    slower as a stream runs. Older loads are not read again, and may be left to an expiry rule.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ddl: str, key: str):
+        super().__init__(spark, path, ddl)
+        self.key = key
+        self.snapshots = GrowingTable(spark, f"{path}_snapshots", ddl)
+
+    def write(self, rows: DataFrame, load_no: int) -> None:
+        super().write(rows, load_no)
+        if (load_no + 1) % LOADS_PER_SNAPSHOT == 0:
+            self.snapshots.write(self._merged(snapshots_before=load_no), load_no)
+
+    def current(self) -> DataFrame:
+        """For each key, its row from the latest load that has one."""
+        return self._merged(snapshots_before=math.inf)
+
+    def _merged(self, snapshots_before: float) -> DataFrame:
+        earlier = (n for n in reversed(self.snapshots.load_nos()) if n < snapshots_before)
+        covered = next(filter(self.snapshots.is_complete, earlier), None)
+        rows = self.read()
+        if covered is not None:
+            snapshot = self.snapshots.read().where(F.col("load_no") == covered)
+            rows = snapshot.unionByName(rows.where(F.col("load_no") > covered))
+        others = [name for name in rows.columns if name not in (self.key, "load_no")]
+        newest = F.max_by(F.struct(*others), "load_no").alias("newest")
+        return rows.groupBy(self.key).agg(newest).select(self.key, "newest.*")
+
+
 class SalesLedger(GrowingTable):
     """Clean lines, each stored once, partitioned by load and month of sale.
 
@@ -128,14 +165,23 @@ class SalesLedger(GrowingTable):
 
         ``lines`` is read more than once and should be cheap to read.
         """
-        # Copies share their time of sale, so only the months that the lines touch are read.
-        months = lines.agg(F.collect_set(month_start("invoice_date").cast("string"))).first()[0]
-        touched = F.col("sale_month").cast("string").isin(months)
+        # Copies share their time of sale, so only the days that the lines touch are read.
+        days, months = lines.agg(
+            F.collect_set(F.to_date("invoice_date").cast("string")),
+            F.collect_set(month_start("invoice_date").cast("string")),
+        ).first()
+        touched = F.col("sale_month").cast("string").isin(months) & F.col("sale_date").isin(
+            [F.lit(day).cast("date") for day in days]
+        )
         earlier = self.read().where((F.col("load_no") < load_no) & touched)
         return not_yet_in(lines, earlier, INVOICE_FIELDS)
 
     @staticmethod
     def _laid_out(lines: DataFrame) -> DataFrame:
-        """Sorted by time, lines compress well and a filter on days skips row groups."""
+        """Each task gets one range of time, so there are about as many files as tasks plus months.
+
+        Sorted by time, lines also compress well and a filter on days skips row groups.
+        """
         days = {"sale_date": F.to_date("invoice_date"), "sale_month": month_start("invoice_date")}
-        return lines.withColumns(days).sortWithinPartitions("sale_month", "invoice_date")
+        ranges = lines.repartitionByRange("invoice_date", "line_id")
+        return ranges.withColumns(days).sortWithinPartitions("sale_month", "invoice_date")

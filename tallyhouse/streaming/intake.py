@@ -4,7 +4,7 @@ A line may be sent again any time later, so no watermark applies. The jobs that
 stored table as their memory, instead of holding a second copy of it as streaming state.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,13 +45,21 @@ class NewCleanLines(StreamJob):
 
 
 class ExportIntake(StreamJob):
-    """Loads CSV exports into a sales fact as they land, and quarantines what it cannot read."""
+    """Loads CSV exports into a sales fact as they land, and quarantines what it cannot read.
+
+    ``trace`` may give refused records the ``file_name`` that their sender knows them by.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, export_format: ExportFormat = DEFAULT_FORMAT
+        self,
+        spark: SparkSession,
+        folder: str,
+        export_format: ExportFormat = DEFAULT_FORMAT,
+        trace: Callable[[DataFrame], DataFrame] = lambda refused: refused,
     ):
         super().__init__(spark, folder)
         self.export_format = export_format
+        self.trace = trace
         self.fact = SalesLedger(spark, f"{folder}/fact_sales")
         self.quarantine = self._output("quarantine", QUARANTINE_DDL)
 
@@ -63,7 +71,7 @@ class ExportIntake(StreamJob):
 
     def _load(self, batch: DataFrame, load_no: int) -> None:
         records = Ingested(checkpoint(sort_out(number_lines(batch), self.export_format)))
-        self.quarantine.write(records.quarantined, load_no)
+        self.quarantine.write(self.trace(records.quarantined), load_no)
         lines = checkpoint(clean_lines(records.raw_lines))
         self.fact.write(self.fact.unseen(lines, load_no), load_no)
 

@@ -1,5 +1,7 @@
 """What all streaming jobs share: a folder, checkpoints, and removing copies from a stream."""
 
+import math
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -10,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.runtime import SHUFFLE_PARTITIONS
-from tallyhouse.sources.stores import GrowingTable
+from tallyhouse.sources.stores import GrowingTable, UpsertTable
 from tallyhouse.sources.tables import stream_table
 
 STORES_PER_SPLIT = 4
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -31,6 +34,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._max_state_stores = math.inf
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
@@ -44,14 +48,27 @@ class StreamJob(ABC):
         """The stream of files at ``path``, read the way that this job needs."""
         return stream_table(self.spark, path, self.table, in_order=self.needs_order)
 
+    def sized_for(self, archive: DataFrame) -> Self:
+        """Start with no more state stores than ``archive`` can keep busy.
+
+        A stream keeps one store per shuffle partition and never merges small ones, so a session
+        that is sized for large batch jobs would make a short replay spend its time on empty stores.
+        """
+        splits = archive.rdd.getNumPartitions()
+        cores = self.spark.sparkContext.defaultParallelism
+        self._max_state_stores = max(cores, STORES_PER_SPLIT * splits)
+        return self
+
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start the queries with the given ``DataStreamWriter.trigger`` and leave them running."""
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-            .trigger(**trigger)
-            .start()
-            for name, writer in self.writers(stream).items()
-        ]
+        writers = self.writers(stream)
+        with _shuffle_partitions_at_most(self.spark, self._max_state_stores):
+            return [
+                writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+                .trigger(**trigger)
+                .start()
+                for name, writer in writers.items()
+            ]
 
     def run(self, stream: DataFrame, **trigger) -> Self:
         """``start`` and wait for the end. If one query fails, the others are stopped."""
@@ -71,27 +88,20 @@ class StreamJob(ABC):
     def _output(self, name: str, ddl: str) -> GrowingTable:
         return GrowingTable(self.spark, f"{self.folder}/{name}", ddl)
 
+    def _upserts(self, name: str, ddl: str, key: str) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/{name}", ddl, key)
 
-@contextmanager
-def state_sized_for(archive: DataFrame) -> Iterator[None]:
-    """Within this, streams start with no more state stores than ``archive`` can keep busy.
 
-    A stream keeps one store per shuffle partition and never merges small ones, so a session that is
-    sized for large batch jobs would make a short replay spend its time on empty stores.
-    """
-    spark = archive.sparkSession
-    configured = spark.conf.get(SHUFFLE_PARTITIONS)
-    useful = max(
-        spark.sparkContext.defaultParallelism, STORES_PER_SPLIT * archive.rdd.getNumPartitions()
-    )
-    if useful >= int(configured):
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, useful)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+@contextmanager
+def _shuffle_partitions_at_most(spark: SparkSession, count: float) -> Iterator[None]:
+    """Streams copy the session's settings as they start, so this lasts only for that moment."""
+    with _STARTING:
+        configured = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, min(count, int(configured)))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, configured)
 
 
 def thin_copies(stream: DataFrame) -> DataFrame:

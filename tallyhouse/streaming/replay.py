@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import Lookup, join_lookup
 from tallyhouse.operators.ordering import ordered_slices
 from tallyhouse.runtime import scratch_folder
-from tallyhouse.streaming.job import StreamJob, state_sized_for
+from tallyhouse.streaming.intake import ExportIntake
+from tallyhouse.streaming.job import StreamJob
 
 LINES_PER_VOLUME = 1_000_000
 
@@ -14,18 +15,18 @@ LINES_PER_VOLUME = 1_000_000
 def replay_feed(job: StreamJob, feed: DataFrame, order: Column) -> StreamJob:
     """Land an archived feed slice by slice, each as one micro-batch, for jobs that need order."""
     landing = scratch_folder(job.spark, "landing")
-    with state_sized_for(feed):
-        for part in ordered_slices(feed, order):
-            part.write.mode("append").parquet(landing)
-            job.catch_up(job.arrivals(landing))
+    job.sized_for(feed)
+    for part in ordered_slices(feed, order):
+        part.write.mode("append").parquet(landing)
+        job.catch_up(job.arrivals(landing))
     return job
 
 
-def replay_exports(job: StreamJob, export_lines: DataFrame) -> StreamJob:
-    """Land archived exports as CSV files again, byte for byte, and let the job take them in.
+def replay_exports(export_lines: DataFrame, folder: str) -> ExportIntake:
+    """Land archived exports as CSV files again, byte for byte, and take them in under ``folder``.
 
     A long export lands as several volumes that each begin with its first line, so that no single
-    task has to write all of it.
+    task has to write all of it. Refused records are quarantined under their export's own name.
     """
     exports = Lookup.of(
         export_lines.groupBy("file_name").agg(
@@ -36,7 +37,7 @@ def replay_exports(job: StreamJob, export_lines: DataFrame) -> StreamJob:
     volumes = F.when(
         F.col("record_id") == F.col("export"), F.sequence(F.lit(0), F.col("volumes") - 1)
     ).otherwise(F.array(F.pmod(F.xxhash64("record_id"), "volumes")))
-    landing = scratch_folder(job.spark, "landing")
+    landing = scratch_folder(export_lines.sparkSession, "landing")
     (
         join_lookup(export_lines, exports, ["file_name"])
         .withColumn("volume", F.explode(volumes))
@@ -47,4 +48,11 @@ def replay_exports(job: StreamJob, export_lines: DataFrame) -> StreamJob:
         .option("maxRecordsPerFile", 0)
         .text(landing)
     )
+
+    def by_own_name(refused: DataFrame) -> DataFrame:
+        export = F.regexp_extract("file_name", r".*/export=(-?\d+)/", 1).cast("bigint")
+        landed = refused.withColumn("export", export).drop("file_name")
+        return join_lookup(landed, exports, ["export"]).select(*refused.columns)
+
+    job = ExportIntake(export_lines.sparkSession, folder, trace=by_own_name)
     return job.catch_up(job.arrivals(landing))

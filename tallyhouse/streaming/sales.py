@@ -14,6 +14,8 @@ from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.job import StreamJob, thin_copies
 
 ON_TIME_HOURS = 72
+# A watermark starts at the epoch, so event times move on by more than the hours from year 1 to it.
+EVENT_TIME_SHIFT_HOURS = 18_000_000
 
 
 def _thinned_sales(feed: DataFrame) -> DataFrame:
@@ -36,18 +38,18 @@ class HourlyRevenue(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.hours = self._output(
-            "hourly_revenue", "hour_start timestamp_ntz, line_count bigint, revenue double"
-        )
+        columns = "hour_start timestamp_ntz, line_count bigint, revenue double"
+        self.hours = self._upserts("hourly_revenue", columns, "hour_start")
         self.set_aside = self._output("set_aside", SCHEMAS["invoice_feed"])
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         received = F.col("received_at")
         deadline = received - F.make_dt_interval(F.lit(0), F.lit(ON_TIME_HOURS))
         is_on_time = F.coalesce(F.col("invoice_date").between(deadline, received), F.lit(False))
+        shift = F.make_dt_interval(F.lit(0), F.lit(EVENT_TIME_SHIFT_HOURS))
         hours = (
             _thinned_sales(stream.where(is_on_time))
-            .withColumn("sold_at", as_instant(F.col("invoice_date")))
+            .withColumn("sold_at", as_instant(F.col("invoice_date") + shift))
             # A row exactly on the watermark counts as late, hence the extra hour.
             .withWatermark("sold_at", f"{ON_TIME_HOURS + 1} hours")
             .dropDuplicates()
@@ -64,7 +66,7 @@ class HourlyRevenue(StreamJob):
         }
 
     def result(self) -> DataFrame:
-        return self.hours.current("hour_start")
+        return self.hours.current()
 
 
 class TopProducts(StreamJob):
@@ -92,7 +94,7 @@ class CustomerRfm(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.activity = self._output("customer_activity", ACTIVITY_DDL)
+        self.activity = self._upserts("customer_activity", ACTIVITY_DDL, "customer_id")
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         # Streams cannot count distinct values, so each invoice is added once, as a row of its own.
@@ -113,5 +115,5 @@ class CustomerRfm(StreamJob):
 
     def result(self) -> DataFrame:
         """Recency moves for everyone with each new sale, so it is derived on reading."""
-        rfm = with_rfm(self.activity.current("customer_id"))
+        rfm = with_rfm(self.activity.current())
         return rfm.select("customer_id", "last_purchase", *RFM)

@@ -17,6 +17,7 @@ from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.job import StreamJob, thin_copies
 
 PROFILE_COLUMNS = (*RFM, "segment_name", "recommendations")
+ITEM_SALTS = 64
 
 
 class BasketCrossSell(StreamJob):
@@ -29,18 +30,26 @@ class BasketCrossSell(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: DataFrame):
         super().__init__(spark, folder)
         self.recommender = Recommender(rules)
-        self.suggestions = self._output(
+        self.suggestions = self._upserts(
             "suggestions",
             "invoice_no string, offers array<struct<rank: int, item: string, lift: double>>",
+            "invoice_no",
         )
 
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
-        mentioned = items_in_rules(self.recommender.rules)
-        vocabulary = F.broadcast(mentioned.rows) if mentioned.is_small else mentioned.rows
         items = named_items(stream.where(is_sale() & F.col("invoice_no").isNotNull()))
-        baskets = owned_sets(items.join(vocabulary, "item", "left_semi"), "invoice_no")
+        baskets = owned_sets(self._mentioned(items), "invoice_no")
         return {"baskets": baskets.writeStream.outputMode("update").foreachBatch(self._suggest)}
 
+    def _mentioned(self, items: DataFrame) -> DataFrame:
+        """A stream cannot be measured for its common items, so a large join salts them all."""
+        vocabulary = items_in_rules(self.recommender.rules)
+        if vocabulary.is_small:
+            return items.join(F.broadcast(vocabulary.rows), "item", "left_semi")
+        repeated = vocabulary.rows.withColumn("salt", F.explode(F.lit(list(range(ITEM_SALTS)))))
+        dealt = items.withColumn("salt", F.pmod(F.hash("line_id"), F.lit(ITEM_SALTS)))
+        return dealt.join(repeated, ["item", "salt"], "left_semi")
+
     def _suggest(self, baskets: DataFrame, load_no: int) -> None:
         baskets = checkpoint(baskets)
         offers = (
@@ -52,7 +61,7 @@ class BasketCrossSell(StreamJob):
         self.suggestions.write(baskets.drop("items").join(offers, "invoice_no", "left"), load_no)
 
     def result(self) -> DataFrame:
-        return self.suggestions.current("invoice_no").select("invoice_no", F.inline("offers"))
+        return self.suggestions.current().select("invoice_no", F.inline("offers"))
 
 
 class CustomerLookups(StreamJob):

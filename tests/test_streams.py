@@ -15,11 +15,12 @@ from tallyhouse.operators.rules import market_rules
 from tallyhouse.queries import inputs, streams
 from tallyhouse.queries.definitions import CLEAN
 from tallyhouse.runtime import SHUFFLE_PARTITIONS, checkpoint, small_table
+from tallyhouse.sources import stores
 from tallyhouse.sources.export_files import stream_export_files
 from tallyhouse.sources.stores import GrowingTable
-from tallyhouse.sources.tables import stream_table
+from tallyhouse.sources.tables import read_table, stream_table
 from tallyhouse.streaming import intake, replay, sales, serving
-from tallyhouse.streaming.job import StreamJob, state_sized_for
+from tallyhouse.streaming.job import StreamJob
 from tests import brute_force
 from tests.support import arrow_table, assert_matches_sql, assert_rows, line, read_rows
 
@@ -157,11 +158,48 @@ def test_a_job_left_running_takes_files_as_they_land(spark, tmp_path):
     assert_rows(job.result(), [(1, 2, 1, 0, 0, 0, 1), (2, 2, 1, 0, 0, 1, 0)])
 
 
-def test_a_short_replay_gets_few_state_stores_and_leaves_the_session_as_it_was(spark, configure):
+def test_a_short_replay_gets_few_state_stores_and_never_holds_the_session_to_them(
+    spark, configure, tmp_path
+):
     configure(SHUFFLE_PARTITIONS, "5000")
-    with state_sized_for(spark.range(10, numPartitions=1)):
-        assert int(spark.conf.get(SHUFFLE_PARTITIONS)) < 500
-    assert spark.conf.get(SHUFFLE_PARTITIONS) == "5000"
+    job = sales.TopProducts(spark, str(tmp_path / "job")).sized_for(spark.range(1, numPartitions=1))
+    (query,) = job.start(land(spark, tmp_path, [line()]), processingTime="100 milliseconds")
+    try:
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "5000"
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert 0 < len(list(tmp_path.glob("job/checkpoints/best/state/0/[0-9]*"))) < 500
+
+
+def test_sales_at_and_before_the_epoch_are_counted(spark, tmp_path):
+    times = ["1901-01-01 10:00", "1969-12-31 23:00", "1970-01-01 00:00", "1970-01-01 01:00"]
+    rows = [line(invoice_date=time, received_at=time) for time in times]
+    job = sales.HourlyRevenue(spark, str(tmp_path / "job")).catch_up(land(spark, tmp_path, rows))
+    assert_rows(job.result(), [(row["invoice_date"], 1, 2.5) for row in rows])
+
+
+def test_replayed_records_are_quarantined_under_their_own_file_names(spark, odd_dir, tmp_path):
+    job = replay.replay_exports(read_table(spark, odd_dir, "export_records"), str(tmp_path))
+    _, refused, _ = brute_force.parse_exports(read_rows(odd_dir, "export_records"))
+    assert_rows(job.quarantine.read().select("file_name", "raw_line"), [r[1:] for r in refused])
+
+
+def test_current_rows_come_from_the_last_snapshot_and_later_loads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "LOADS_PER_SNAPSHOT", 2)
+    ddl = "key int, value int"
+    table = stores.UpsertTable(spark, str(tmp_path / "table"), ddl, "key")
+    for load_no, rows in [(0, [(1, 0), (2, 0)]), (1, [(9, 9)]), (1, [(2, 1)]), (2, [(3, 2)])]:
+        table.write(small_table(spark, rows, ddl), load_no)
+    expected = [(1, 0), (2, 1), (3, 2)]
+    assert_rows(table.current(), expected)
+    table.write(small_table(spark, [], ddl), 0)
+    assert_rows(table.current(), expected)
+
+
+def test_large_rules_give_the_same_suggestions(spark, odd_dir, as_if_large):
+    suggestions = streams.stream_basket_cross_sell(spark, odd_dir)
+    assert_matches_sql(suggestions, streams.STREAM_BASKET_CROSS_SELL_SQL, odd_dir)
 
 
 def test_a_row_exactly_72_hours_late_counts_and_a_later_one_is_set_aside(spark, tmp_path):
