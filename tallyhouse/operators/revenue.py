@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_label
+from tallyhouse.operators.cleaning import clean_lines, sale_lines
 from tallyhouse.operators.ordering import top_rows
-from tallyhouse.operators.star import FACT_COLUMNS
+from tallyhouse.operators.star import FACT_COLUMNS, fact_sales
 
 # English names of the weekdays, Monday first.
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -111,6 +112,25 @@ def recent_sales(fact: DataFrame, count: int = 100) -> DataFrame:
     return top_rows(fact, [F.desc("sale_date"), *others], count)
 
 
+def recent_sales_from_raw(raw: DataFrame, count: int = 100) -> DataFrame:
+    """``recent_sales`` of raw lines, cleaning only as many of the latest days as it needs.
+
+    Copies share their time of sale, so cleaning some days by themselves is exact.
+    """
+    day = F.to_date("invoice_date").alias("day")
+    calendar = sale_lines(raw).groupBy(day).count().orderBy(F.desc("day"))
+    lines, wanted = 0, count
+    for start, size in calendar.select(F.col("day").cast("string"), "count").collect():
+        lines += size
+        if lines >= wanted:
+            midnight = F.lit(start).cast("timestamp_ntz")
+            latest = clean_lines(raw.where(F.col("invoice_date") >= midnight))
+            if latest.count() >= count:
+                return recent_sales(fact_sales(latest), count)
+            wanted = 2 * lines
+    return recent_sales(fact_sales(clean_lines(raw)), count)
+
+
 def revenue_drilldown(fact: DataFrame) -> DataFrame:
     """Revenue and exact numbers of invoices and customers, from the grand total down to days."""
     # A rollup repeats its input for every level, so it gets invoices instead of lines.

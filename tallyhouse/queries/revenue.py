@@ -133,7 +133,7 @@ FROM rfm"""
 
 def recent_sales_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most recent rows of the sales fact."""
-    return revenue.recent_sales(_fact(spark, data_dir))
+    return revenue.recent_sales_from_raw(inputs.raw(spark, data_dir))
 
 
 RECENT_SALES_PREVIEW_SQL = f"""
