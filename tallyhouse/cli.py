@@ -16,11 +16,14 @@ from tallyhouse.plans import load, scoring
 from tallyhouse.plans.batch import RunSettings, run_batch
 from tallyhouse.plans.dashboard import refresh_dashboard
 from tallyhouse.plans.ingest import ingest_exports
+from tallyhouse.plans.reload import reload_warehouse
 from tallyhouse.plans.summary import HEADLINES
 from tallyhouse.runtime import checkpoint
 from tallyhouse.session import build_session
 from tallyhouse.sources.export_files import read_export_files
+from tallyhouse.sources.files import is_on_local_disk
 from tallyhouse.sources.tables import conform
+from tallyhouse.sources.warehouse import read_catalog, read_jdbc
 from tallyhouse.sources.workspace import Workspace
 from tallyhouse.streaming import intake, sales, serving
 from tallyhouse.streaming.job import StreamJob
@@ -44,7 +47,7 @@ STREAM_JOBS = {
 }
 
 Options = argparse.Namespace
-Command = Callable[[Workspace, Options], DataFrame | None]
+Command = Callable[[Workspace, Options], DataFrame]
 
 
 def _export_format(options: Options) -> ExportFormat:
@@ -82,6 +85,14 @@ def ingest(workspace: Workspace, options: Options) -> DataFrame:
     return ingested.records.groupBy("status", "reason").count()
 
 
+def reload(workspace: Workspace, options: Options) -> DataFrame:
+    """Replace the star schema from CSV exports without training, unless they have no clean line."""
+    export_lines = read_export_files(workspace.spark, options.input)
+    ingested = ingest_exports(export_lines, workspace.warehouse.staging, _export_format(options))
+    reload_warehouse(ingested, workspace.warehouse)
+    return load.reconcile(workspace.warehouse)
+
+
 def merge(workspace: Workspace, options: Options) -> DataFrame:
     """Merge Parquet deliveries of invoice lines into the warehouse and update its RFM table."""
     load.merge_deliveries(workspace.spark.read.parquet(options.input), workspace.warehouse)
@@ -89,6 +100,13 @@ def merge(workspace: Workspace, options: Options) -> DataFrame:
     return load.reconcile(workspace.warehouse)
 
 
+def rescore(workspace: Workspace, options: Options) -> DataFrame:
+    """Merge deliveries, then refresh segments, forecasts and suggestions with the saved models."""
+    feed = workspace.spark.read.parquet(options.input)
+    profiles = scoring.rescore_after_deliveries(feed, workspace.warehouse, workspace.models.load())
+    return workspace.reports.write("rescored_customers", profiles)
+
+
 def dashboard(workspace: Workspace, _: Options) -> DataFrame:
     """Refresh the dashboard's tables from the warehouse."""
     panels = refresh_dashboard(workspace.warehouse, workspace.reports)["dashboard_panels"]
@@ -96,15 +114,15 @@ def dashboard(workspace: Workspace, _: Options) -> DataFrame:
 
 
 def score(workspace: Workspace, options: Options) -> DataFrame:
-    """Profile all customers, one customer or what-if prospects with the saved models."""
+    """Profile all customers or what-if prospects with the saved models, or show one's page."""
     models = workspace.models.load()
     if options.prospects:
         prospects = conform(workspace.spark.read.parquet(options.prospects), "prospect_profiles")
         scores = scoring.score_prospects(prospects, models)
         return workspace.reports.write("prospect_scores", scores)
-    profiles = scoring.score_customers(workspace.warehouse, models, options.customer)
     if options.customer is not None:
-        return profiles
+        return scoring.customer_pages(workspace.warehouse, models, options.customer, others=False)
+    profiles = scoring.score_customers(workspace.warehouse, models)
     return workspace.reports.write("customer_profiles", profiles)
 
 
@@ -114,12 +132,13 @@ def sql(workspace: Workspace, options: Options) -> DataFrame:
     return workspace.spark.sql(options.statement)
 
 
-def publish(workspace: Workspace, options: Options) -> None:
-    """Copy the warehouse's tables to a catalog database or a JDBC URL."""
+def publish(workspace: Workspace, options: Options) -> DataFrame:
+    """Copy the warehouse to a catalog database or a JDBC URL, and reconcile what arrived there."""
     if options.target.startswith("jdbc:"):
         workspace.warehouse.publish_to_jdbc(options.target)
-    else:
-        workspace.warehouse.publish_to_catalog(options.target)
+        return load.reconcile_customers(read_jdbc(workspace.spark, options.target))
+    workspace.warehouse.publish_to_catalog(options.target)
+    return load.reconcile_customers(read_catalog(workspace.spark, options.target))
 
 
 def stream(workspace: Workspace, options: Options) -> DataFrame:
@@ -142,6 +161,9 @@ def build_parser() -> argparse.ArgumentParser:
         default = os.environ.get(variable, fallback)
         common.add_argument(f"--{name}", default=default, help=f"${variable}, or else {fallback}")
     common.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
+    common.add_argument(
+        "--shared-disk", action="store_true", help="local paths are mounted on every machine"
+    )
     csv = argparse.ArgumentParser(add_help=False)
     csv.add_argument("--encoding", default=ExportFormat.encoding, help="of the CSV exports")
     csv.add_argument("--time-pattern", default=ExportFormat.time_pattern, help="of InvoiceDate")
@@ -159,7 +181,9 @@ def build_parser() -> argparse.ArgumentParser:
     batch.add_argument("--market", default=HOME_MARKET, help="the country to mine rules for")
     batch.add_argument("--trees", type=int, default=Boosting.trees, help="in the spend model")
     add(ingest, csv)
+    add(reload, csv)
     add(merge)
+    add(rescore)
     add(dashboard)
     whom = add(score).add_mutually_exclusive_group()
     whom.add_argument("--customer", type=int, metavar="ID")
@@ -174,17 +198,25 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def require_shared_locations(spark: SparkSession, options: Options) -> None:
+    """On a cluster, refuse the locations that each machine would look for on its own disk."""
+    if options.shared_disk or spark.sparkContext.master.startswith("local"):
+        return
+    paths = (getattr(options, name, None) for name in (*LOCATIONS, "folder", "save"))
+    local = [path for path in paths if path and is_on_local_disk(spark, path)]
+    if local:
+        raise SystemExit(f"Executors do not share {', '.join(local)}; see also --shared-disk.")
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one subcommand, and show the first rows of its result or save all of them."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    workspace = Workspace.at(
-        spark or build_session(), options.warehouse, options.models, options.reports
-    )
+    spark = spark or build_session()
+    require_shared_locations(spark, options)
+    workspace = Workspace.at(spark, options.warehouse, options.models, options.reports)
     result = options.command(workspace, options)
-    if result is None:
-        return
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -39,6 +39,14 @@ def segment_profiles(labelled: DataFrame) -> DataFrame:
     )
 
 
+def with_segment_means(customers: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Add each measure's mean over the segment in ``labelled``, or else the customer's own."""
+    profiles = Lookup.of(segment_profiles(labelled).drop("segment_name", "customers"))
+    means = (F.coalesce(f"avg_{each}", each).alias(f"segment_avg_{each}") for each in RFM)
+    joined = join_lookup(customers, profiles, ["cluster_id"], "left")
+    return joined.select(*customers.columns, *means)
+
+
 def customer_vs_segment(labelled: DataFrame) -> DataFrame:
     """Six rows per customer: each measure, and its segment mean or, without one, itself again."""
 
@@ -50,21 +58,24 @@ def customer_vs_segment(labelled: DataFrame) -> DataFrame:
         )
 
     own = [entry(measure, "Customer", F.col(measure)) for measure in RFM]
-    usual = [entry(each, "Segment Avg", F.coalesce(f"avg_{each}", each)) for each in RFM]
-    profiles = Lookup.of(segment_profiles(labelled))
-    return join_lookup(labelled, profiles, ["cluster_id"], "left").select(
-        "customer_id", F.inline(F.array(*own, *usual))
-    )
+    usual = [entry(each, "Segment Avg", F.col(f"segment_avg_{each}")) for each in RFM]
+    compared = with_segment_means(labelled, labelled)
+    return compared.select("customer_id", F.inline(F.array(*own, *usual)))
 
 
-def customer_position(labelled: DataFrame, customer_id: int | None = None) -> DataFrame:
-    """All customers, with the given one (by default the lowest id) tagged as 'Current'."""
+def selection_tag(customers: DataFrame, customer_id: int | None = None) -> Column:
+    """'Current' for the given customer, by default the lowest id, and 'Others' for the rest."""
     if customer_id is None:
-        selected = labelled.agg(F.min("customer_id")).scalar()
+        selected = customers.agg(F.min("customer_id")).scalar()
     else:
         selected = F.lit(customer_id)
-    tag = F.when(F.col("customer_id") == selected, "Current").otherwise("Others")
-    return labelled.select("customer_id", "frequency", "monetary", "cluster_id", tag.alias("tag"))
+    return F.when(F.col("customer_id") == selected, "Current").otherwise("Others").alias("tag")
+
+
+def customer_position(labelled: DataFrame, customer_id: int | None = None) -> DataFrame:
+    """All customers, with the given one (by default the lowest id) tagged as 'Current'."""
+    tag = selection_tag(labelled, customer_id)
+    return labelled.select("customer_id", "frequency", "monetary", "cluster_id", tag)
 
 
 def segment_migration(model: SegmentModel, earlier_rfm: DataFrame, rfm: DataFrame) -> DataFrame:

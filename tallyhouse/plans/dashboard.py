@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import revenue
 from tallyhouse.operators.distributions import rfm_histograms
+from tallyhouse.operators.ordering import with_positions
 from tallyhouse.sources.stores import TableFolder
 from tallyhouse.sources.warehouse import STAR_TABLES, Warehouse
 
@@ -39,13 +40,39 @@ def dashboard_panels(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, panels)
 
 
+def share_and_segment_panels(warehouse: Warehouse) -> DataFrame:
+    """The panels 'country_share' and 'segment_scatter', which has every customer, in one table."""
+    fact, dim_customer = warehouse.read("fact_sales"), warehouse.read("dim_customer")
+    shares = revenue.top_countries_by_customer(fact, dim_customer).select(
+        F.lit("country_share").alias("panel"),
+        F.col("rank").cast("bigint").alias("entry_no"),
+        "country",
+        "share_percent",
+        F.col("revenue").alias("amount"),
+    )
+    scatter = with_positions(warehouse.read("customer_cluster"), ["customer_id"]).select(
+        F.lit("segment_scatter").alias("panel"),
+        (F.col("position") + 1).alias("entry_no"),
+        "customer_id",
+        "frequency",
+        F.col("monetary").alias("amount"),
+        "cluster_id",
+    )
+    both = shares.unionByName(scatter, allowMissingColumns=True)
+    return both.select(*shares.drop("amount").columns, *scatter.columns[2:])
+
+
 def refresh_dashboard(warehouse: Warehouse, reports: TableFolder) -> dict[str, DataFrame]:
-    """Replace the dashboard's panels, transaction preview and RFM histograms."""
+    """Replace the dashboard's panels, transaction preview and RFM histograms.
+
+    The countries' shares and the segment scatter are added once segments have been learned.
+    """
     warehouse.require(*STAR_TABLES)
-    return reports.write_all(
-        {
-            "dashboard_panels": lambda: dashboard_panels(warehouse),
-            "dashboard_recent_sales": lambda: revenue.recent_sales(warehouse.read("fact_sales")),
-            "dashboard_rfm_histograms": lambda: rfm_histograms(warehouse.read("customer_rfm")),
-        }
-    )
+    tables = {
+        "dashboard_panels": lambda: dashboard_panels(warehouse),
+        "dashboard_recent_sales": lambda: revenue.recent_sales(warehouse.read("fact_sales")),
+        "dashboard_rfm_histograms": lambda: rfm_histograms(warehouse.read("customer_rfm")),
+    }
+    if not warehouse.tables.missing(["customer_cluster"]):
+        tables["dashboard_shares_and_segments"] = lambda: share_and_segment_panels(warehouse)
+    return reports.write_all(tables)

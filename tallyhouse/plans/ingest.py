@@ -5,13 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.lines import INVOICE_FIELDS
+from tallyhouse.functions.lines import INVOICE_FIELDS, defect, is_sale
 from tallyhouse.operators.exports import DEFAULT_FORMAT, ExportFormat, parse_exports
 from tallyhouse.sources.stores import TableFolder
 
 QUARANTINE_DDL = "record_id bigint, file_name string, raw_line string, reason string"
 
 
+class UnusableInputError(ValueError):
+    """The exports hold no clean line, so loading them would empty the warehouse."""
+
+
 @dataclass(frozen=True)
 class Ingested:
     """Parsed records with a ``status`` of 'accepted' or 'quarantined'."""
@@ -35,6 +39,15 @@ class Ingested:
         """The accepted records in the shape that cleaning expects."""
         return self.accepted.select(F.col("record_id").alias("line_id"), *INVOICE_FIELDS)
 
+    def require_clean_lines(self) -> None:
+        """Fail, naming the reasons and how often each applies, unless some record is a sale."""
+        if self.accepted.where(is_sale()).isEmpty():
+            causes = self.records.groupBy(F.coalesce("reason", defect())).count().collect()
+            reasons = ", ".join(f"{count} {reason}" for reason, count in sorted(causes))
+            raise UnusableInputError(
+                f"The exports hold no clean line ({reasons or 'no records'}); nothing was loaded."
+            )
+
 
 def sort_out(export_lines: DataFrame, export_format: ExportFormat = DEFAULT_FORMAT) -> DataFrame:
     """Parsed records with their ``status``. Only refused ones keep their raw text."""

@@ -1,12 +1,14 @@
 """Loading the warehouse: in full, or by merging deliveries into what is stored."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import star
+from tallyhouse.operators.baskets import purchased_items
 from tallyhouse.operators.cleaning import clean_lines
 from tallyhouse.operators.features import (
     ACTIVITY_DDL,
@@ -15,6 +17,7 @@ from tallyhouse.operators.features import (
     customer_activity,
     with_rfm,
 )
+from tallyhouse.operators.joins import Lookup, join_lookup
 from tallyhouse.runtime import checkpoint, in_parallel, small_table
 from tallyhouse.sources.tables import conform
 from tallyhouse.sources.warehouse import Warehouse
@@ -73,6 +76,31 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, measures)
 
 
+def reconcile_customers(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each customer's RFM row beside what the fact and the dimensions hold about them.
+
+    Every table is reduced to one row per customer before they meet, so a customer's countries
+    never multiply their revenue. ``fact_revenue`` must equal ``monetary``.
+    """
+    fact = tables["fact_sales"]
+
+    def counted(rows: DataFrame, name: str, *more: Column) -> DataFrame:
+        return rows.groupBy("customer_id").agg(F.count("*").alias(name), *more)
+
+    days = fact.select("customer_id", "sale_date").distinct()
+    dated = join_lookup(days, Lookup.of(tables["dim_time"]), ["sale_date"])
+    measures = (
+        counted(tables["dim_customer"], "country_rows"),
+        counted(fact, "fact_rows", F.sum("total_price").cast("double").alias("fact_revenue")),
+        counted(purchased_items(fact, tables["dim_product"]), "item_count"),
+        counted(dated.select("customer_id", "year", "month").distinct(), "active_months"),
+    )
+    customers = tables["customer_rfm"]
+    for measure in measures:
+        customers = customers.join(measure, "customer_id", "left").fillna(0, measure.columns[1:])
+    return customers
+
+
 def merge_deliveries(feed: DataFrame, warehouse: Warehouse) -> None:
     """Add the feed's unseen clean lines to the fact, and their new keys to the dimensions.
 
@@ -105,6 +133,16 @@ def daily_sales(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _last_covered_load(customers: DataFrame) -> int:
+    return customers.agg(F.coalesce(F.max("last_load_no"), F.lit(-1))).first()[0]
+
+
+def is_rfm_current(warehouse: Warehouse) -> bool:
+    """Whether the stored RFM table already covers every load of the fact."""
+    covered = _last_covered_load(warehouse.tables.read("customer_rfm"))
+    return covered == warehouse.sales.last_load_no()
+
+
 def refresh_customer_rfm(warehouse: Warehouse) -> DataFrame:
     """Fold the loads merged since the last refresh into the stored RFM table.
 
@@ -117,7 +155,7 @@ def refresh_customer_rfm(warehouse: Warehouse) -> DataFrame:
         stored = small_table(warehouse.spark, [], f"{ACTIVITY_DDL}, last_load_no bigint")
     else:
         stored = warehouse.tables.read("customer_rfm")
-    covered = stored.agg(F.coalesce(F.max("last_load_no"), F.lit(-1))).first()[0]
+    covered = _last_covered_load(stored)
     newest = warehouse.sales.last_load_no()
 
     lines, load_no = warehouse.sales.read(), F.col("load_no")

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import segment_name
-from tallyhouse.operators.baskets import owned_sets, purchased_items
+from tallyhouse.operators.baskets import owned_sets, purchase_history, purchased_items
+from tallyhouse.operators.customers import customer_directory, selection_tag, with_segment_means
 from tallyhouse.operators.features import RFM
 from tallyhouse.operators.recommendations import Recommender, with_suggestion_list
 from tallyhouse.operators.scaling import POINT
+from tallyhouse.operators.segments import SegmentModel
+from tallyhouse.plans.load import is_rfm_current, merge_deliveries, refresh_customer_rfm
 from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.models import Models
 from tallyhouse.sources.warehouse import Warehouse
@@ -20,6 +23,11 @@ def _with_scores(profiles: DataFrame, models: Models) -> DataFrame:
     return models.spend.predict(placed.withColumn("segment_name", segment_name(if_missing=None)))
 
 
+def _rows_of(warehouse: Warehouse, table: str, customer_id: int | None) -> DataFrame:
+    rows = warehouse.read(table)
+    return rows if customer_id is None else rows.where(F.col("customer_id") == customer_id)
+
+
 def score_prospects(prospects: DataFrame, models: Models) -> DataFrame:
     """Z-scores, segment and spend forecast of what-if profiles; null for an unusable profile."""
     return _with_scores(prospects, models).select("profile_id", *POINT, *SCORES)
@@ -33,10 +41,7 @@ def score_customers(
     A profile is RFM, segment, spend forecast, the number of items bought and what to offer next.
     """
     warehouse.require("customer_rfm", "fact_sales", "dim_product")
-    rfm, fact = warehouse.read("customer_rfm"), warehouse.read("fact_sales")
-    if customer_id is not None:
-        rfm, fact = (rows.where(F.col("customer_id") == customer_id) for rows in (rfm, fact))
-
+    rfm, fact = (_rows_of(warehouse, name, customer_id) for name in ("customer_rfm", "fact_sales"))
     owned = checkpoint(purchased_items(fact, warehouse.read("dim_product")))
     recommender = Recommender(models.rules)
     owners = owned_sets(recommender.relevant(owned), "customer_id")
@@ -47,3 +52,71 @@ def score_customers(
     )
     suggestions = recommender.for_owners(owners, "customer_id")
     return with_suggestion_list(profiles, suggestions, "recommendations")
+
+
+def customer_pages(
+    warehouse: Warehouse, models: Models, selected: int | None = None, others: bool = True
+) -> DataFrame:
+    """Every customer's page: their profile, their learned segment's means and their purchases.
+
+    The ``selected`` customer, by default the lowest id, is tagged. Without ``others``, only the
+    page of a given customer is built, from only their sales.
+    """
+    warehouse.require("customer_rfm", "customer_cluster", "fact_sales", "dim_product")
+    only = None if others else selected
+    profiles = score_customers(warehouse, models, only)
+    sales = _rows_of(warehouse, "fact_sales", only)
+    bought = purchase_history(sales, warehouse.read("dim_product"))
+    return (
+        with_segment_means(profiles, warehouse.read("customer_cluster"))
+        .join(bought, "customer_id", "left")
+        .select(
+            "customer_id",
+            selection_tag(warehouse.read("customer_rfm"), selected),
+            *RFM,
+            "cluster_id",
+            "segment_name",
+            *(f"segment_avg_{measure}" for measure in RFM),
+            "predicted_spend",
+            "recommendations",
+            "shown_items",
+            "more_items",
+        )
+    )
+
+
+def reassign_segments(warehouse: Warehouse, model: SegmentModel) -> None:
+    """Bring the stored segments up to date with the stored RFM table, keeping the centres."""
+    directory = customer_directory(model.assign(warehouse.read("customer_rfm")))
+    warehouse.tables.write("customer_cluster", directory)
+
+
+def rescore_after_deliveries(feed: DataFrame, warehouse: Warehouse, models: Models) -> DataFrame:
+    """Merge deliveries and return every customer's fresh profile beside their earlier scores.
+
+    The models stay as they are, so this is the cheap step between two trainings. Applying the same
+    deliveries again changes no stored table.
+    """
+    earlier = _with_scores(warehouse.read("customer_rfm"), models).select(
+        "customer_id",
+        F.col("cluster_id").alias("old_cluster_id"),
+        F.col("predicted_spend").alias("old_predicted_spend"),
+    )
+    earlier = checkpoint(earlier)
+    merge_deliveries(feed, warehouse)
+    if not is_rfm_current(warehouse):
+        refresh_customer_rfm(warehouse)
+    reassign_segments(warehouse, models.segments)
+    return (
+        score_customers(warehouse, models)
+        .join(earlier, "customer_id", "left")
+        .select(
+            "customer_id",
+            *RFM,
+            "old_cluster_id",
+            "cluster_id",
+            "old_predicted_spend",
+            "predicted_spend",
+            "recommendations",
+        )
+    )

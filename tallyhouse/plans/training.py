@@ -73,6 +73,13 @@ class SpendTraining:
         )
         return checkpoint(pairs)
 
+    def holdout_details(self) -> DataFrame:
+        """Each held-out prediction with the holdout's six measures; five have an ``example_no``."""
+        measures = error_metrics(self.holdout_pairs()).drop("forecaster", "pairs")
+        examples = holdout_examples(self.scored).selectExpr("customer_id", "rank AS example_no")
+        held_out = self.scored.where("is_holdout").drop("is_holdout")
+        return side_by_side(examples.join(held_out, "customer_id", "right"), measures)
+
     def report(self, reports: TableFolder) -> None:
         """Store the holdout's error measures and examples, and the features' importances."""
         reports.write_all(

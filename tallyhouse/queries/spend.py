@@ -73,6 +73,12 @@ def train_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.scored
 
 
+def spend_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spend model's held-out predictions, with their six error measures and five examples."""
+    training_set, workspace = inputs.training_set(spark, data_dir), Workspace.scratch(spark)
+    return training.train_spend_model(training_set, workspace).holdout_details()
+
+
 def forecast_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's predicted spend over the coming three months."""
     invoices = features.invoice_totals(inputs.clean(spark, data_dir))

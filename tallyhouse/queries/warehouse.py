@@ -1,5 +1,7 @@
 """The star schema: its tables, loading it, and keeping it up to date."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,13 @@ from tallyhouse.operators import star
 from tallyhouse.operators.ordering import ordered_slices
 from tallyhouse.plans import load
 from tallyhouse.plans.dashboard import refresh_dashboard
+from tallyhouse.plans.reload import reload_from_uploads
+from tallyhouse.plans.training import train_segments
 from tallyhouse.queries import inputs, revenue
 from tallyhouse.queries.definitions import CATALOG, CLEAN, FIELDS, RFM, clean_from
+from tallyhouse.runtime import scratch_folder
 from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.warehouse import read_catalog
 from tallyhouse.sources.workspace import Workspace
 
 _WITH_FEED = f"""
@@ -133,3 +139,39 @@ SELECT rfm.*,
     CASE WHEN old_lines IS NULL THEN 'inserted' WHEN all_lines > old_lines THEN 'updated'
         ELSE 'aged' END AS change_kind
 FROM rfm JOIN has USING (customer_id) LEFT JOIN had USING (customer_id)"""
+
+
+def guarded_warehouse_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the warehouse from each upload in turn; an unusable one leaves it as it was."""
+    uploads = read_table(spark, data_dir, "export_uploads")
+    return reload_from_uploads(uploads, Workspace.scratch(spark).warehouse)
+
+
+def dashboard_share_and_segment_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse and learn the segments, then store the shares and the segment scatter."""
+    workspace = _loaded(spark, data_dir)
+    train_segments(workspace.warehouse.read("customer_rfm"), workspace)
+    tables = refresh_dashboard(workspace.warehouse, workspace.reports)
+    return tables["dashboard_shares_and_segments"]
+
+
+def catalog_warehouse_readback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the warehouse to a new catalog database, and reconcile each customer from there."""
+    database, location = f"warehouse_{uuid.uuid4().hex}", scratch_folder(spark, "catalog")
+    spark.sql("CREATE DATABASE IDENTIFIER({name}) LOCATION {path}", name=database, path=location)
+    _loaded(spark, data_dir).warehouse.publish_to_catalog(database)
+    return load.reconcile_customers(read_catalog(spark, database))
+
+
+CATALOG_WAREHOUSE_READBACK_SQL = f"""
+WITH {CLEAN}, {RFM},
+names AS (
+    SELECT stock_code, nullif(first(description ORDER BY line_id), '') AS item
+    FROM clean GROUP BY stock_code),
+facts AS (
+    SELECT customer_id, count(DISTINCT [country]) AS country_rows, count(*) AS fact_rows,
+        sum(total_price)::DOUBLE AS fact_revenue, count(DISTINCT item) AS item_count,
+        count(DISTINCT date_trunc('month', invoice_date)) AS active_months
+    FROM clean LEFT JOIN names USING (stock_code) GROUP BY customer_id)
+SELECT customer_id, recency, frequency, monetary, facts.* EXCLUDE customer_id
+FROM rfm JOIN facts USING (customer_id)"""

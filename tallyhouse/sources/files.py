@@ -26,3 +26,9 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` resolves to each machine's own file system."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"

@@ -1,5 +1,6 @@
 """The folder that holds what training learns, for later scoring."""
 
+import uuid
 from dataclasses import astuple, dataclass
 
 from pyspark.ml import PipelineModel
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.features import RFM
 from tallyhouse.operators.rules import RULE_COLUMNS
 from tallyhouse.operators.scaling import Scaler
-from tallyhouse.operators.segments import MAX_SEGMENTS, Segment, SegmentModel
+from tallyhouse.operators.segments import Segment, SegmentModel
 from tallyhouse.operators.spend_model import SpendModel
 from tallyhouse.runtime import collect_bounded, in_parallel, small_table
 from tallyhouse.sources.stores import TableFolder
@@ -26,6 +27,10 @@ class MissingArtifactsError(FileNotFoundError):
     """Scoring was asked for before training had saved everything."""
 
 
+class MixedArtifactsError(ValueError):
+    """The saved scaler and centres come from different fits, because saving was interrupted."""
+
+
 @dataclass(frozen=True)
 class Models:
     """Everything that scoring needs."""
@@ -42,18 +47,20 @@ class ModelFolder:
         self.spark = spark
         self.tables = TableFolder(spark, path)
 
-    def save_scaler(self, scaler: Scaler) -> None:
-        """Save the customers' means and deviations."""
-        rows = zip(RFM, scaler.means, scaler.deviations, strict=True)
-        schema = "measure string, mean double, deviation double"
+    def save_scaler(self, scaler: Scaler) -> str:
+        """Save the customers' means and deviations under a new fit id, and return that."""
+        fit_id = uuid.uuid4().hex
+        rows = zip([fit_id] * len(RFM), RFM, scaler.means, scaler.deviations, strict=True)
+        schema = "fit_id string, measure string, mean double, deviation double"
         self.tables.write("scaler", small_table(self.spark, rows, schema).coalesce(1))
+        return fit_id
 
     def save_segment_model(self, model: SegmentModel) -> None:
-        """Save the centres together with the scaler that they depend on."""
-        self.save_scaler(model.scaler)
-        schema = "cluster_id int, size bigint, centre array<double>, variance double"
-        centres = small_table(self.spark, map(astuple, model.segments), schema)
-        self.tables.write("segment_model", centres.coalesce(1))
+        """Save the scaler, and the centres with the fit id of the scaler that they depend on."""
+        row = self.save_scaler(model.scaler), list(map(astuple, model.segments))
+        segment = "struct<cluster_id: int, size: bigint, centre: array<double>, variance: double>"
+        stored = small_table(self.spark, [row], f"fit_id string, segments array<{segment}>")
+        self.tables.write("segment_model", stored.coalesce(1))
 
     def save_spend_model(self, model: SpendModel) -> None:
         """Save the pipeline, and after it the importances that mark it as complete."""
@@ -72,19 +79,21 @@ class ModelFolder:
         return Models(*in_parallel(self.spark, *loaders))
 
     def load_scaler(self) -> Scaler:
-        self._require("scaler")
-        stored = collect_bounded(self.tables.read("scaler"), len(RFM), "measures")
-        _, means, deviations = zip(*sorted(stored, key=lambda row: RFM.index(row[0])), strict=True)
-        return Scaler(means, deviations)
+        return self._stamped_scaler()[1]
 
     def load_segment_model(self) -> SegmentModel:
         self._require("scaler", "segment_model")
-        stored = collect_bounded(self.tables.read("segment_model"), MAX_SEGMENTS, "segments")
+        scaler_fit, scaler = self._stamped_scaler()
+        centres_fit, stored = self.tables.read("segment_model").first()
+        if scaler_fit != centres_fit:
+            raise MixedArtifactsError(
+                f"The scaler and the centres in {self.tables.path} differ. Train the models again."
+            )
         segments = (
             Segment(cluster_id, size, tuple(centre), variance)
-            for cluster_id, size, centre, variance in sorted(stored)
+            for cluster_id, size, centre, variance in stored
         )
-        return SegmentModel(self.load_scaler(), tuple(segments))
+        return SegmentModel(scaler, tuple(segments))
 
     def load_spend_model(self) -> SpendModel:
         self._require("spend_model")
@@ -94,6 +103,13 @@ class ModelFolder:
         self._require("rules")
         return self.tables.read("rules")
 
+    def _stamped_scaler(self) -> tuple[str, Scaler]:
+        self._require("scaler")
+        stored = collect_bounded(self.tables.read("scaler"), len(RFM), "measures")
+        stored.sort(key=lambda row: RFM.index(row["measure"]))
+        fit_ids, _, means, deviations = zip(*stored, strict=True)
+        return fit_ids[0], Scaler(means, deviations)
+
     def _require(self, *artifacts: str) -> None:
         missing = [name for name in artifacts if self.tables.missing([ARTIFACTS[name]])]
         if missing:

@@ -13,6 +13,7 @@ SCHEMAS = {
         f"line_id bigint, {INVOICE_FIELDS_DDL}, batch_no int, received_at timestamp_ntz"
     ),
     "export_records": "record_id bigint, file_name string, raw_bytes binary",
+    "export_uploads": "record_id bigint, upload_no int, file_name string, raw_bytes binary",
     "segment_labels": "customer_id bigint, cluster_id int",
     "spend_forecasts": (
         "forecast_id bigint, customer_id bigint, forecaster string, predicted_spend double"

@@ -1,11 +1,14 @@
 """The stored star schema and customer tables."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.features import RFM
 from tallyhouse.operators.star import FACT_COLUMNS
+from tallyhouse.runtime import in_parallel
 from tallyhouse.sources.stores import SalesLedger, TableFolder
 
 STAR_TABLES = ("dim_customer", "dim_product", "dim_time", "fact_sales", "customer_rfm")
@@ -56,11 +59,42 @@ class Warehouse:
 
     def publish_to_catalog(self, database: str) -> None:
         """Replace the tables of the same names in a database of the session's catalog."""
-        for name, rows in self.read_all().items():
-            rows.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+        writes = (
+            partial(rows.write.mode("overwrite").saveAsTable, f"{database}.{name}")
+            for name, rows in self.read_all().items()
+        )
+        in_parallel(self.spark, *writes)
 
     def publish_to_jdbc(self, url: str, properties: Mapping[str, str] | None = None) -> None:
         """Replace the tables of the same names in a relational database."""
         options = {"numPartitions": str(JDBC_CONNECTIONS), **(properties or {})}
         for name, rows in self.read_all().items():
             rows.write.jdbc(url, name, mode="overwrite", properties=options)
+
+
+def read_catalog(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The ``STAR_TABLES`` that were published to a database of the catalog, by name alone."""
+    missing = [name for name in STAR_TABLES if not spark.catalog.tableExists(f"{database}.{name}")]
+    if missing:
+        raise MissingTablesError(f"{database} lacks {', '.join(missing)}.")
+    return {name: spark.table(f"{database}.{name}") for name in STAR_TABLES}
+
+
+def read_jdbc(
+    spark: SparkSession, url: str, properties: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """The ``STAR_TABLES`` that were published to a relational database.
+
+    Tables that grow with the customers are read over several connections, in ranges of their ids.
+    """
+
+    def read(name: str, *ranges: str | int) -> DataFrame:
+        return spark.read.jdbc(url, name, *ranges, properties=dict(properties or {}))
+
+    lowest, highest = read("customer_rfm").agg(F.min("customer_id"), F.max("customer_id")).first()
+    by_customer = "customer_id", lowest or 0, highest or 0, JDBC_CONNECTIONS
+    return {
+        name: read(name) if name in ("dim_product", "dim_time") else read(name, *by_customer)
+        for name in STAR_TABLES
+    }

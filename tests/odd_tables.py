@@ -39,6 +39,12 @@ ODD_RECORDS = [
     "9,A,B,1,2024-01-05 10:00:00,1,17",
     "9,A,B,1,2024-01-05 10:00:00,1,17,France,",
     "9,A,B,1.0,2024-01-05 10:00:00,1,17,France",
+    '8,A,"7" FRAME "B", 12 ,2024-01-05 10:00:00,  1.25E+00,1.70E+01 ,"France" ',
+    "8,A,B,1.2e1,2024-01-05 10:00:00,5e-5,17,France",
+    "9,A,B,1.25e1,2024-01-05 10:00:00,1,17,France",
+    "9,A,B,1,2024-01-05 10:00:00,1e999,17,France",
+    "9,A,B,1,2024-01-05 10:00:00,inf,17,France",
+    "9,A,B,1 2,2024-01-05 10:00:00,1,17,France",
     "9,A,B,8 pcs,2024-01-05 10:00:00,1,17,France",
     "9,A,B,1\x85,2024-01-05 10:00:00,1,17,France",
     "9,A,B,9223372036854775808,2024-01-05 10:00:00,1,17,France",
@@ -142,6 +148,22 @@ def _export_records(rng: random.Random) -> list[dict]:
     ]
 
 
+def _export_uploads() -> list[dict]:
+    """Unusable uploads come first, in between and last; the same file name recurs."""
+    uploads = {
+        -1: [HEADER.replace(",", ";"), as_record(line())],
+        2: [HEADER, *ODD_RECORDS, *(as_record(line(customer_id=n % 3)) for n in range(6))],
+        5: [HEADER, as_record(line(customer_id=None)), "1,A,B,1,12/1/2010 8:26,1,17,France"],
+        6: [HEADER, as_record(line(stock_code=None))],
+        7: [HEADER],
+    }
+    lines = [(upload_no, text) for upload_no, texts in uploads.items() for text in texts]
+    return [
+        {"record_id": n, "upload_no": no, "file_name": "a.csv", "raw_bytes": text.encode("latin-1")}
+        for n, (no, text) in enumerate(lines)
+    ]
+
+
 def odd_tables() -> dict[str, list[dict]]:
     """All input tables, each in random row order; the same rows on every call."""
     rng = random.Random(7)
@@ -165,6 +187,7 @@ def odd_tables() -> dict[str, list[dict]]:
         "invoice_lines": lines,
         "invoice_feed": _invoice_feed(rng, lines),
         "export_records": _export_records(rng),
+        "export_uploads": _export_uploads(),
         "segment_labels": named("customer_id cluster_id", (labels | {5: -7, 91: 9, 92: 9}).items()),
         "spend_forecasts": named(
             "forecast_id customer_id forecaster predicted_spend",

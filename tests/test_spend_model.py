@@ -5,15 +5,16 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import features, forecasts, spend_model
+from tallyhouse.operators.cleaning import clean_lines
 from tallyhouse.operators.features import RFM
 from tallyhouse.operators.spend_model import Boosting, SpendModel
 from tallyhouse.queries import customers, inputs, spend
 from tallyhouse.runtime import small_table
-from tests.support import assert_rows, line, run_sql, write_tables
+from tests import brute_force
+from tests.support import assert_rows, frame, line, run_sql, write_tables
 
 # Enough for the tests of how data flows; the tests of accuracy use the full ensemble.
 FEW_TREES = Boosting(trees=3)
@@ -22,6 +23,7 @@ MODEL_QUERIES = (
     spend.forecast_customer_spend,
     spend.spend_feature_importance,
     spend.spend_model_out_of_time_test,
+    spend.spend_holdout_metrics,
 )
 
 
@@ -66,6 +68,17 @@ def test_the_model_beats_the_mean_on_held_out_customers(results, medium_dir):
     np.testing.assert_allclose(scored.error, scored.predicted_spend - scored.future_spend)
 
 
+def test_the_holdout_measures_are_those_of_the_returned_predictions(results):
+    report, scored = results[spend.spend_holdout_metrics], results[spend.train_spend_model]
+    held_out = scored[scored.is_holdout].drop(columns="is_holdout")
+    assert_rows(report[held_out.columns].itertuples(False), held_out.itertuples(False))
+    exact = brute_force.error_measures(report.future_spend.values, report.predicted_spend.values)
+    assert list(report.columns) == ["customer_id", "example_no", *held_out.columns[1:], *exact]
+    for name, value in exact.items():
+        np.testing.assert_allclose(report[name], value, err_msg=name)
+    assert sorted(report.example_no.dropna()) == [1, 2, 3, 4, 5]
+
+
 def test_the_model_beats_the_mean_on_a_later_quarter(results, medium_dir):
     tested = results[spend.spend_model_out_of_time_test]
     assert_extends(tested, spend.SPEND_TRAINING_SET_SQL, medium_dir)
@@ -87,13 +100,28 @@ def test_importances_are_shares_of_one(results):
     assert shares.importance.sum() == pytest.approx(1) and (shares.importance > 0).all()
 
 
-def test_grouping_customers_gives_the_trees_of_ungrouped_ones(planted):
+def test_a_planted_rule_is_learned_and_its_measures_get_the_importance(spark, planted):
     model = SpendModel.fit(planted, FEW_TREES)
-    rows = model.pipeline.transform(planted)
-    plain = GBTRegressor(featuresCol="levels", labelCol="future_spend", maxIter=3).fit(rows)
-    both = plain.transform(rows).toPandas()
-    np.testing.assert_allclose(both.predicted_spend, both.prediction)
-    assert mean_miss(both, both.predicted_spend) < 6
+    scored = model.predict(planted).toPandas()
+    assert mean_miss(scored, scored.predicted_spend) < 6
+    shares = dict(model.feature_importance(spark).collect())
+    assert shares["monetary"] > shares["recency"] > 0.2 and shares["frequency"] < 0.01
+
+
+def test_customers_a_fortnight_apart_are_told_apart(spark):
+    rows = [(n, 270 + 14 * (n % 2), 1, 50.0, 1_000.0 * (n % 2)) for n in range(40)]
+    ddl = "customer_id long, recency long, frequency long, monetary double, future_spend double"
+    customers = small_table(spark, rows, ddl)
+    scored = SpendModel.fit(customers, FEW_TREES).predict(customers)
+    assert_rows(scored.select("recency", "predicted_spend").distinct(), [(270, 0), (284, 1_000)])
+
+
+def test_the_baseline_is_the_mean_spend_of_the_training_quarter(spark):
+    sales = [(1, "2023-06", "1"), (2, "2023-06", "1"), (1, "2024-01", "30"), (2, "2024-05", "500")]
+    rows = (line(customer_id=c, invoice_date=f"{m}-15 10:00", unit_price=p) for c, m, p in sales)
+    lines = clean_lines(frame(spark, "invoice_lines", rows))
+    tested = spend_model.out_of_time_test(lines, FEW_TREES)
+    assert_rows(tested.select("future_spend", "baseline_spend"), [(0, 15), (500, 15)])
 
 
 def test_neither_held_out_spend_nor_partitioning_changes_predictions(planted):
@@ -124,6 +152,14 @@ def test_without_training_customers_predictions_are_null(spark, tmp_path):
         assert query(spark, data_dir).collect() == []
 
 
+def test_a_holdout_without_training_customers_has_null_measures(spark, tmp_path):
+    ids = spend_model.with_holdout(spark.range(50).toDF("customer_id"))
+    only = ids.where("is_holdout").first().customer_id
+    sales = [line(customer_id=only), line(customer_id=only, invoice_date="2024-01-01 10:00")]
+    report = spend.spend_holdout_metrics(spark, write_tables(tmp_path, invoice_lines=sales))
+    assert_rows(report, [(only, 1, 31, 1, 2.5, 2.5, *[None] * 8)])
+
+
 def test_one_training_customer_is_enough(planted):
     only = planted.where("customer_id = 0")
     predictions = SpendModel.fit(only, FEW_TREES).predict(planted).select("predicted_spend")

@@ -1,15 +1,35 @@
 """Loads and merges leave the same stored rows however often they are stopped or repeated."""
 
+from pathlib import Path
+
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from tallyhouse.functions.lines import INVOICE_FIELDS
+from tallyhouse.operators.revenue import recent_sales_from_raw
 from tallyhouse.plans import load
 from tallyhouse.plans.dashboard import refresh_dashboard
 from tallyhouse.queries import catalog, customers, inputs, revenue, sql_for
+from tallyhouse.queries import warehouse as queries
 from tallyhouse.sources.stores import SalesLedger, TableFolder
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.warehouse import STAR_TABLES, MissingTablesError, Warehouse
-from tests.support import assert_matches_sql, read_rows, write_tables
+from tallyhouse.sources.warehouse import (
+    STAR_TABLES,
+    MissingTablesError,
+    Warehouse,
+    read_catalog,
+    read_jdbc,
+)
+from tests import brute_force
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    line,
+    read_rows,
+    run_sql,
+    write_tables,
+)
 
 
 def stop(*_):
@@ -105,3 +125,84 @@ def test_publishing_asks_the_jdbc_writer_to_replace_every_table(loaded, monkeypa
     # The address is made up for the test; nothing connects to it.
     loaded.publish_to_jdbc("jdbc:example:sales")
     assert calls == [(name, "overwrite") for name in STAR_TABLES]
+
+
+def test_reading_from_jdbc_splits_the_customers_tables_by_id(spark, loaded, monkeypatch):
+    splits = {}
+
+    def read(_, url, table, column=None, *bounds, properties):
+        splits[table] = column
+        return loaded.read(table)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", read)
+    # The address is made up for the test; nothing connects to it.
+    assert tuple(read_jdbc(spark, "jdbc:example:sales")) == STAR_TABLES
+    assert (splits["fact_sales"], splits["dim_time"]) == ("customer_id", None)
+
+
+def test_publishing_twice_reads_back_like_publishing_once(spark, loaded, odd_dir):
+    with pytest.raises(MissingTablesError, match=", ".join(STAR_TABLES)):
+        read_catalog(spark, "published")
+    for _ in range(2):
+        loaded.publish_to_catalog("published")
+    reconciled = load.reconcile_customers(read_catalog(spark, "published"))
+    assert_matches_sql(reconciled, queries.CATALOG_WAREHOUSE_READBACK_SQL, odd_dir)
+
+
+def test_the_fact_has_fewer_files_than_tasks_plus_months(spark, workspace, small_dir, as_if_large):
+    ledger = workspace.warehouse.sales
+    ledger.replace(inputs.clean(spark, small_dir))
+    files = list(Path(ledger.path).rglob("*.parquet"))
+    months, tasks = {file.parent for file in files}, 8
+    assert tasks < len(months) <= len(files) < tasks + len(months)
+
+
+def test_the_preview_reads_only_the_latest_days_that_it_needs(spark, tmp_path, capsys):
+    # The last day's many lines are all copies, so the preview has to reach further back.
+    days = [line(invoice_date=f"2024-05-{day:02} 10:00") for day in [*range(1, 31), *[31] * 5]]
+    raw = read_table(spark, write_tables(tmp_path, invoice_lines=days), "invoice_lines")
+    preview = recent_sales_from_raw(raw, count=3)
+    assert [row.sale_date.day for row in preview.collect()] == [31, 30, 29]
+    preview.explain("formatted")
+    assert "GreaterThanOrEqual(invoice_date,2024-05-26" in capsys.readouterr().out
+    assert recent_sales_from_raw(frame(spark, "invoice_lines", days), count=50).count() == 31
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+def test_only_usable_uploads_replace_the_warehouse(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    lines, expected, stored = read_rows(data_dir, "export_uploads"), [], (0, 0, 0, 0)
+    totals = f"""
+        SELECT count(*), sum(total_price)::DOUBLE,
+            (SELECT count(*) FROM ({queries.DIM_PRODUCT_SQL})), count(DISTINCT customer_id)
+        FROM ({queries.FACT_SALES_SQL})"""
+    for upload_no in sorted({row["upload_no"] for row in lines}):
+        own = [row for row in lines if row["upload_no"] == upload_no]
+        accepted, refused, _ = brute_force.parse_exports(own)
+        columns = ("line_id", "file_name", *INVOICE_FIELDS)
+        as_lines = (dict(zip(columns, row, strict=True)) for row in accepted)
+        _, (loaded,) = run_sql(totals, write_tables(tmp_path, invoice_lines=as_lines))
+        status, stored = ("loaded", loaded) if loaded[0] else ("refused", stored)
+        expected.append((upload_no, status, len(accepted + refused), len(accepted), *stored))
+
+    outcomes = queries.guarded_warehouse_reload(spark, data_dir)
+    assert_rows(outcomes.drop("reasons"), expected)
+    if tables == "odd_dir":
+        reasons = [(-1, ["wrong_header"]), (5, ["unreadable_invoice_date"]), (7, [])]
+        assert_rows(outcomes.where("status = 'refused'").select("upload_no", "reasons"), reasons)
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_the_share_and_scatter_panels_hold_the_leaders_and_every_customer(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    panels = queries.dashboard_share_and_segment_panels(spark, data_dir)
+    exact = f"""
+        SELECT 'country_share' AS panel, rank AS entry_no, country, share_percent,
+            NULL AS customer_id, NULL AS frequency, revenue AS amount
+        FROM ({revenue.TOP_COUNTRIES_BY_CUSTOMER_SQL})
+        UNION ALL
+        SELECT 'segment_scatter', row_number() OVER (ORDER BY customer_id), NULL, NULL,
+            customer_id, frequency, monetary
+        FROM ({customers.CUSTOMER_RFM_SQL})"""
+    assert_matches_sql(panels.drop("cluster_id"), exact, data_dir)
+    assert panels.where("(panel = 'country_share') <> (cluster_id IS NULL)").isEmpty()
