@@ -91,10 +91,17 @@ def join_contained(
 ) -> DataFrame:
     """Pair each holder with the patterns whose ``pattern`` array lies within its ``items``.
 
-    It is an equi-join on the pattern's first item, so a holder meets only the patterns that begin
-    with something it has, and each of them once. Both sides must agree on the ``scope`` columns.
+    It is an equi-join on the item of each pattern that the fewest patterns have, so a popular item
+    does not make its many holders meet many patterns. Both sides must agree on the ``scope``.
     """
-    anchored = patterns.view(lambda rows: rows.withColumn("_anchor", F.col(pattern)[0]))
+
+    def with_anchors(rows: DataFrame) -> DataFrame:
+        options = rows.withColumn("_anchor", F.explode(pattern))
+        uses = options.groupBy(*scope, "_anchor").agg(F.count("*").alias("_uses"))
+        rarest = F.min(F.struct("_uses", "_anchor"))["_anchor"].alias("_anchor")
+        return options.join(uses, [*scope, "_anchor"]).groupBy(*rows.columns).agg(rarest)
+
+    anchored = patterns.view(with_anchors)
     spread = holders.withColumn("_anchor", F.explode("items"))
     has_all = F.forall(pattern, lambda item: F.array_contains("items", item))
     return (

@@ -20,6 +20,7 @@ from tallyhouse.runtime import checkpoint, in_parallel, small_table
 MIN_SUPPORT = 0.015
 # The relative standard error of an estimated number of baskets.
 ESTIMATE_ERROR = 0.01
+_TAG_DDL = "item string, country string, market_baskets bigint"
 
 
 def basket_lines(lines: DataFrame) -> DataFrame:
@@ -70,13 +71,16 @@ def approx_frequent_itemsets(lines: DataFrame, min_support: float = MIN_SUPPORT)
 def _mine(items: DataFrame, sizes: DataFrame, min_support: float, min_baskets: int) -> DataFrame:
     # As a decimal, a count that lies exactly on the threshold passes.
     needed = F.ceil(F.col("market_baskets") * F.lit(Decimal(str(min_support)))).cast("bigint")
-    markets = Lookup.of(sizes.withColumn("min_count", F.greatest(needed, F.lit(min_baskets))))
     # An item is in no more baskets than lines, and lines can be counted without a distinct.
-    line_counts = join_lookup(items.groupBy("country", "item").count(), markets, ["country"])
-    popular = Lookup.of(line_counts.where("count >= min_count").drop("count", "market_baskets"))
-    tagged = join_lookup(items, popular, ["country", "item"]).withColumn(
-        "item", F.to_json(F.array("country", "item"))
+    markets, line_counts = in_parallel(
+        items.sparkSession,
+        lambda: Lookup.of(sizes.withColumn("min_count", F.greatest(needed, F.lit(min_baskets)))),
+        lambda: checkpoint(items.groupBy("country", "item").count()),
     )
+    tag = F.to_json(F.struct("item", "country", "market_baskets")).alias("tag")
+    popular = join_lookup(line_counts, markets, ["country"]).where("count >= min_count")
+    popular = Lookup.of(popular.select("country", "item", "min_count", tag))
+    tagged = join_lookup(items, popular, ["country", "item"]).withColumn("item", F.col("tag"))
     baskets = checkpoint(owned_sets(tagged, "country", "invoice_no", "min_count"))
 
     # Markets of n baskets in all have at most about the square root of n different thresholds.
@@ -85,15 +89,14 @@ def _mine(items: DataFrame, sizes: DataFrame, min_support: float, min_baskets: i
     nothing = small_table(items.sparkSession, [], "items array<string>, freq bigint")
     found = reduce(DataFrame.union, in_parallel(items.sparkSession, *fits), nothing)
 
-    untagged = F.transform("items", lambda item: F.from_json(item, "array<string>"))
+    untagged = F.transform("items", lambda tag: F.from_json(tag, _TAG_DDL))
     named = found.withColumn("items", untagged).select(
-        F.col("items")[0][0].alias("country"),
-        F.sort_array(F.transform("items", lambda item: item[1])).alias("itemset"),
+        F.col("items")[0]["country"].alias("country"),
+        F.sort_array("items.item").alias("itemset"),
         F.col("freq").alias("baskets"),
+        F.col("items")[0]["market_baskets"].alias("market_baskets"),
     )
-    support = F.col("baskets") / F.col("market_baskets")
-    counted = join_lookup(named, markets, ["country"]).drop("min_count")
-    return checkpoint(counted.withColumn("support", support))
+    return checkpoint(named.withColumn("support", F.col("baskets") / F.col("market_baskets")))
 
 
 def _grow(baskets: DataFrame, min_count: int, basket_count: int) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyhouse.functions.calendar import month_label
 from tallyhouse.operators.cleaning import clean_lines, sale_lines
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.operators.star import FACT_COLUMNS, fact_sales
+from tallyhouse.runtime import checkpoint
 
 # English names of the weekdays, Monday first.
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -133,31 +134,39 @@ def recent_sales_from_raw(raw: DataFrame, count: int = 100) -> DataFrame:
 
 def revenue_drilldown(fact: DataFrame) -> DataFrame:
     """Revenue and exact numbers of invoices and customers, from the grand total down to days."""
-    # A rollup repeats its input for every level, so it gets invoices instead of lines.
-    invoices = sales_by(fact, "sale_date", "customer_id", "invoice_no").withColumns(
-        {
-            "year": F.year("sale_date"),
-            "quarter": F.quarter("sale_date"),
-            "month": F.month("sale_date"),
-        }
+    invoices = checkpoint(sales_by(fact, "sale_date", "customer_id", "invoice_no"))
+
+    def by_period(rows: DataFrame, measure: str) -> DataFrame:
+        periods = F.array_distinct(F.flatten(F.transform("days", _periods_of)))
+        return rows.select(F.inline(periods), measure)
+
+    def distinct(key: str, name: str) -> DataFrame:
+        """A key counts once in each period of its days, and keys of equal days count together."""
+        days = F.sort_array(F.collect_set("sale_date")).alias("days")
+        keys = invoices.dropna(subset=key).groupBy(key).agg(days)
+        return by_period(keys.groupBy("days").agg(F.count("*").alias(name)), name)
+
+    parts = (
+        by_period(sales_by(invoices, F.array("sale_date").alias("days")), "total_price")
+        .unionByName(distinct("invoice_no", "invoices"), allowMissingColumns=True)
+        .unionByName(distinct("customer_id", "customers"), allowMissingColumns=True)
     )
-    periods = invoices.rollup("year", "quarter", "month", "sale_date").agg(
-        F.sum("total_price").alias("total_price"),
-        F.count_distinct("invoice_no").alias("invoices"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
-
-    def heading(level: str, period: Column) -> Column:
-        return F.struct(F.lit(level).alias("level"), period.alias("period"))
-
-    year, quarter, month, day = map(F.col, ("year", "quarter", "month", "sale_date"))
-    finest = (
-        F.when(day.isNotNull(), heading("day", day.cast("string")))
-        .when(month.isNotNull(), heading("month", month_label(year, month)))
-        .when(quarter.isNotNull(), heading("quarter", F.format_string("%04d-Q%d", year, quarter)))
-        .when(year.isNotNull(), heading("year", F.format_string("%04d", year)))
-        .otherwise(heading("all", F.lit("all")))
-    )
-    return periods.withColumn("heading", finest).select(
-        "heading.*", _revenue(), "invoices", "customers"
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("invoices", "customers"))
+    revenue = F.sum("total_price").cast("double").alias("revenue")
+    return parts.groupBy("level", "period").agg(revenue, *counts)
+
+
+def _periods_of(day: Column) -> Column:
+    year = F.year(day)
+    labels = {
+        "all": F.lit("all"),
+        "year": F.format_string("%04d", year),
+        "quarter": F.format_string("%04d-Q%d", year, F.quarter(day)),
+        "month": month_label(year, F.month(day)),
+        "day": day.cast("string"),
+    }
+    periods = (
+        F.struct(F.lit(level).alias("level"), label.alias("period"))
+        for level, label in labels.items()
     )
+    return F.array(*periods)

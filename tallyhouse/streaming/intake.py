@@ -36,8 +36,10 @@ class NewCleanLines(StreamJob):
 
     def _append(self, batch: DataFrame, load_no: int) -> None:
         arrivals = checkpoint(self.lines.unseen(checkpoint(clean_lines(batch)), load_no))
-        # Copies share their time of sale, so older history need not be read.
+        # Copies share their time of sale, so only the history of the same days can hold them.
+        days = arrivals.agg(F.collect_set(F.to_date("invoice_date"))).scalar()
         recent = self.history.where(F.col("invoice_date") >= earliest(arrivals))
+        recent = recent.where(F.array_contains(days, F.to_date("invoice_date")))
         self.lines.write(not_yet_in(arrivals, recent, INVOICE_FIELDS), load_no)
 
     def result(self) -> DataFrame:
