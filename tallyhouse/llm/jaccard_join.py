@@ -10,7 +10,9 @@
    of bounded size. No bucket is capped.
 
 Candidates never become rows. For classes, a unit reports only each text's number of links and
-its smallest relative, so a crowd of near copies costs comparisons but not a row per pair.
+its smallest relative. Counting the links of a crowd of different near copies still takes a
+comparison per pair. Deduplicating does not: it first connects each block by itself, and then skips
+the pairs that are already in the crowd's main class.
 """
 
 from dataclasses import dataclass
@@ -24,7 +26,8 @@ from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.lineage import settle
 from tallyhouse.llm.minhash import Banding, jaccard, shingles
 from tallyhouse.llm.texts import as_lists, bounds_of, text_function
-from tallyhouse.operators.joins import Lookup, join_salted
+from tallyhouse.operators.joins import Lookup, join_lookup, join_salted
+from tallyhouse.runtime import checkpoint
 
 TEXTS_PER_BLOCK = 400
 SHINGLES_PER_BLOCK = 300_000
@@ -96,20 +99,47 @@ def _seats(texts: DataFrame, bands: int) -> DataFrame:
     )
 
 
-def _units(documents: DataFrame, seats: DataFrame) -> GroupedData:
-    """The texts of each anchor, grouped by every two of its blocks, ``low`` and ``high``."""
-    load = F.greatest(F.count("*") / TEXTS_PER_BLOCK, F.sum("size") / SHINGLES_PER_BLOCK)
-    splits = seats.groupBy("anchor").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
-    contents = documents.select(F.col("doc_id").alias("text_id"), "text").groupBy("text_id")
-    contents = contents.agg(F.min_by("text", _digest()).alias("text"))
-    placed = join_salted(seats, splits, ["anchor"]).join(contents, "text_id")
-    dealt = placed.select(
-        "*",
-        F.pmod(F.xxhash64("text_id"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+def _candidate_texts(documents: DataFrame, seats: DataFrame) -> DataFrame:
+    """``text_id`` and ``text`` of the representatives that have a seat."""
+    wanted = Lookup.of(seats.select("text_id").distinct())
+    rows = documents.select(F.col("doc_id").alias("text_id"), "text")
+    found = join_lookup(rows, wanted, ["text_id"], "left_semi")
+    return found.groupBy("text_id").agg(F.min_by("text", _digest()).alias("text"))
+
+
+def _in_blocks(seats: DataFrame, is_open: Column) -> DataFrame:
+    """Deal each anchor's seats into ``blocks`` of bounded size, the ``open_blocks`` first."""
+
+    def blocks_for(chosen: Column) -> Column:
+        texts, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
+        load = F.greatest(texts / TEXTS_PER_BLOCK, size / SHINGLES_PER_BLOCK)
+        return F.least(F.ceil(load), texts)
+
+    splits = seats.groupBy("anchor").agg(
+        blocks_for(is_open).alias("open_blocks"),
+        (blocks_for(is_open) + blocks_for(~is_open)).alias("blocks"),
+    )
+    lot, first_closed = F.xxhash64("text_id", "anchor"), F.col("open_blocks")
+    block = F.when(is_open, F.pmod(lot, first_closed)).otherwise(
+        first_closed + F.pmod(lot, F.col("blocks") - first_closed)
     )
+    return join_lookup(seats, Lookup.of(splits), ["anchor"]).withColumn("block", block)
+
+
+def _across_blocks(blocked: DataFrame) -> DataFrame:
+    """Seat texts in a unit for every two blocks, ``low`` and ``high``, of which one is open."""
+    is_open = F.col("block") < F.col("open_blocks")
+    partners = F.when(is_open, F.col("blocks")).otherwise(F.col("open_blocks"))
+    other = F.explode(F.sequence(F.lit(0), partners - 1))
     sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return dealt.withColumns(sides).drop("size", "blocks", "other").groupBy("anchor", *sides)
+    return blocked.where(partners > 0).withColumn("other", other).withColumns(sides)
+
+
+def _within_blocks(blocked: DataFrame) -> DataFrame:
+    """Seat texts in a unit for their own block only, and the anchor in all of its blocks."""
+    everywhere = F.when(F.col("text_id") == F.col("anchor"), F.expr("sequence(0, blocks - 1)"))
+    seated = blocked.withColumn("block", F.explode(everywhere.otherwise(F.array("block"))))
+    return seated.withColumns({"low": F.col("block"), "high": F.col("block")})
 
 
 def _verified(unit: pa.Table, width: int, threshold: float) -> tuple[np.ndarray, ...]:
@@ -139,6 +169,10 @@ def _smallest_relatives(count: int, left: np.ndarray, right: np.ndarray) -> np.n
     return root
 
 
+def _roots(linked: DataFrame) -> DataFrame:
+    return component_roots(linked.select("text_id", "relative")).toDF("text_id", "root")
+
+
 class JaccardJoin:
     """The self-join of ``documents`` on n-gram similarity, as classes or as pairs.
 
@@ -160,7 +194,31 @@ class JaccardJoin:
                 F.first("bands").alias("bands"),
             )
         )
-        self._units = _units(documents, settle(_seats(self._texts, similarity.banding.bands)))
+        seats = settle(_seats(self._texts, similarity.banding.bands))
+        self._contents = settle(_candidate_texts(documents, seats))
+        self._blocked = _in_blocks(seats, is_open=F.lit(True))
+
+    def _units(self, seated: DataFrame) -> GroupedData:
+        unit = ["anchor", "low", "high"]
+        members = seated.select(*unit, "block", "text_id", "copies", "anchors")
+        return members.join(self._contents, "text_id").groupBy(unit)
+
+    def _linked(self, seated: DataFrame) -> DataFrame:
+        """Per unit and linked text: ``text_id``, its smallest ``relative`` and its ``links``."""
+        width, threshold = self._similarity.width, self._similarity.threshold
+
+        def sum_up(unit: pa.Table) -> pa.Table:
+            unit = unit.sort_by("text_id")
+            left, right, _ = _verified(unit, width, threshold)
+            ids, copies = unit["text_id"].to_numpy(), unit["copies"].to_numpy()
+            links = np.zeros(len(ids), np.int64)
+            np.add.at(links, np.append(left, right), copies[np.append(right, left)])
+            relative = ids[_smallest_relatives(len(ids), left, right)]
+            summary = pa.table({"text_id": ids, "relative": relative, "links": links})
+            return summary.filter(links > 0)
+
+        columns = "text_id bigint, relative bigint, links bigint"
+        return settle(self._units(seated).applyInArrow(sum_up, columns))
 
     def _with_texts(self, texts: DataFrame) -> DataFrame:
         """Each ``doc_id`` with its text's row of ``texts``, or nulls if it cannot be compared."""
@@ -184,7 +242,7 @@ class JaccardJoin:
             return pa.table({"left_id": ids[0], "right_id": ids[1], "jaccard": values})
 
         columns = "left_id bigint, right_id bigint, jaccard double"
-        return self._units.applyInArrow(list_links, columns)
+        return self._units(_across_blocks(self._blocked)).applyInArrow(list_links, columns)
 
     def classes(self) -> DataFrame:
         """Each ``doc_id`` with its ``class_id`` and ``n_links``.
@@ -192,33 +250,34 @@ class JaccardJoin:
         A class holds the documents that chains of links connect and is named after its smallest
         id. ``n_links`` counts the other documents that are similar, identical ones included.
         """
-        width, threshold = self._similarity.width, self._similarity.threshold
-
-        def sum_up(unit: pa.Table) -> pa.Table:
-            unit = unit.sort_by("text_id")
-            left, right, _ = _verified(unit, width, threshold)
-            ids, copies = unit["text_id"].to_numpy(), unit["copies"].to_numpy()
-            links = np.zeros(len(ids), np.int64)
-            np.add.at(links, np.append(left, right), copies[np.append(right, left)])
-            relative = ids[_smallest_relatives(len(ids), left, right)]
-            summary = pa.table({"text_id": ids, "relative": relative, "links": links})
-            return summary.filter(links > 0)
-
-        columns = "text_id bigint, relative bigint, links bigint"
-        linked = settle(self._units.applyInArrow(sum_up, columns))
-        roots = component_roots(linked.select("text_id", "relative")).toDF("text_id", "root")
+        linked = self._linked(_across_blocks(self._blocked))
         totals = linked.groupBy("text_id").agg(F.sum("links").alias("links"))
-        outcome = totals.join(roots, "text_id", "left")
+        outcome = totals.join(_roots(linked), "text_id", "left")
         return self._with_texts(self._texts.join(outcome, "text_id", "left")).select(
             "doc_id",
             F.coalesce("root", "text_id", "doc_id").alias("class_id"),
             (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.zeroifnull("links")).alias("n_links"),
         )
 
+    def surplus(self) -> DataFrame:
+        """Every ``doc_id`` but the smallest of its class, found without counting links."""
+        linked = self._linked(_within_blocks(self._blocked))
+        roots, crowded = _roots(linked), self._blocked.where("blocks > 1")
+        if not crowded.isEmpty():
+            known = crowded.drop("block", "blocks", "open_blocks").join(roots, "text_id", "left")
+            known = checkpoint(known.withColumn("root", F.coalesce("root", "text_id")))
+            sizes = known.groupBy("anchor", "root").count().groupBy("anchor")
+            main = Lookup.of(sizes.agg(F.max(F.struct("count", "root"))["root"].alias("main")))
+            seats = join_lookup(known, main, ["anchor"])
+            rest = _across_blocks(_in_blocks(seats, is_open=F.col("root") != F.col("main")))
+            so_far = roots.toDF("text_id", "relative")
+            roots = _roots(so_far.union(self._linked(rest).drop("links")))
+        classed = self._with_texts(self._texts.join(roots, "text_id", "left"))
+        return classed.where(F.col("doc_id") > F.coalesce("root", "text_id")).select("doc_id")
+
 
 def drop_near_copies(documents: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
     """The rows of each class's smallest id, unchanged; rows that are linked to nothing all stay."""
-    classes = JaccardJoin(documents, similarity).classes()
-    surplus = Lookup.of(classes.where("doc_id > class_id").select(F.col("doc_id").alias("gone")))
+    surplus = Lookup.of(JaccardJoin(documents, similarity).surplus().toDF("gone"))
     gone = F.broadcast(surplus.rows) if surplus.is_small else surplus.rows
     return documents.join(gone, documents["doc_id"] == gone["gone"], "left_anti")

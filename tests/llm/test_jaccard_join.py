@@ -54,12 +54,28 @@ def test_classes_links_and_pairs_are_those_of_all_pairs(spark, monkeypatch, crow
     roots = smallest_relatives(dict(crowd), links)
     expected = [(n, root, sum(n in link[:2] for link in links)) for n, root in roots.items()]
     assert_rows(join.classes(), expected)
+    assert_rows(join.surplus(), [(doc_id,) for doc_id, root in roots.items() if doc_id != root])
 
     first_with = {text: doc_id for doc_id, text in sorted(crowd, reverse=True)}
     assert_rows(join.membership(), [(doc_id, first_with[text]) for doc_id, text in crowd])
     assert_rows(join.pairs(), all_links([(doc_id, text) for text, doc_id in first_with.items()]))
 
 
+def test_deduplicating_a_crowd_of_near_copies_compares_no_two_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 20)
+    across_blocks, seated = jaccard_join._across_blocks, []
+
+    def counting(blocked):
+        seated.append(across_blocks(blocked).count())
+        return across_blocks(blocked)
+
+    monkeypatch.setattr(jaccard_join, "_across_blocks", counting)
+    text = prose(random.Random(19), 200)
+    source = documents(spark, [(doc_id, f"{text} {doc_id}") for doc_id in range(300)])
+    assert_kept(drop_near_copies(source), source, [(0, f"{text} 0")])
+    assert seated == [0]
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(odd_texts()), (10, ""), (None, "x"), (None, "x"), (11, "y"), (11, "y")]
     copies = [(12, "X"), (12, "X"), (13, "First " + odd_texts()[-1])]
