@@ -90,5 +90,6 @@ def test_the_sample_is_bounded_balanced_and_repeatable(spark):
     source = documents(spark, [(n, str(n)) for n in range(1_000)])
     marks = labels(spark, [(n, int(n < 7)) for n in range(1_000)])
     sample = labelled_sample(source, marks, limit=100)
-    assert_rows(sample.groupBy("label").agg(F.count("*"), F.sum("weight")), [(0, 50, 993), (1, 7, 7)])
+    classes = sample.groupBy("label").agg(F.count("*"), F.sum("weight"))
+    assert_rows(classes, [(0, 50, 993), (1, 7, 7)])
     assert_rows(labelled_sample(source.coalesce(1), marks.repartition(5), 100), sample.collect())

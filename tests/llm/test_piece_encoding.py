@@ -74,4 +74,5 @@ def test_odd_ids_are_decoded(spark, model, package):
     lone_byte, word = package.piece_to_id("<0xE2>"), package.encode("word")
     lists = [None, [], [package.bos_id(), *word, package.eos_id()], [*word, None, -1], [lone_byte]]
     encoded = small_table(spark, enumerate(lists), "doc_id bigint, token_ids array<int>")
-    assert_rows(decode_documents(encoded, model), enumerate(["", "", "word", "word ⁇  ⁇ ", "\ufffd"]))
+    texts = ["", "", "word", "word ⁇  ⁇ ", "\ufffd"]
+    assert_rows(decode_documents(encoded, model), enumerate(texts))

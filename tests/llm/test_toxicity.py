@@ -30,7 +30,8 @@ def model(spark) -> ToxicityModel:
     rng = random.Random(14)
     planted = [rng.choices(INSULTS, k=rng.randint(1, 2) * (n % 3 == 0)) for n in range(300)]
     rows = [(n, with_words(rng, rng.randint(10, 90), own)) for n, own in enumerate(planted)]
-    marks = [(n, int(bool(own))) for n, own in enumerate(planted)] + [(300, 1), (None, 0), (1, None)]
+    marks = [(n, int(bool(own))) for n, own in enumerate(planted)]
+    marks += [(300, 1), (None, 0), (1, None)]
     return fit_toxicity(documents(spark, [*rows, rows[0], (300, None)]), labels(spark, marks))
 
 
