@@ -1,10 +1,16 @@
-"""Keeping the scratch space of a job with many steps down to that of its largest step."""
+"""Checkpoints that also give rows an identity, or free the scratch space behind them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.runtime import checkpoint
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Add a unique ``row``. Rows keep their place in a checkpoint, so it never changes."""
+    return checkpoint(rows).withColumn("row", F.monotonically_increasing_id())
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and let Spark release the shuffles behind them.
 

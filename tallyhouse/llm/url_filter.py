@@ -11,6 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.lineage import numbered
 from tallyhouse.operators.joins import Lookup, join_lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -90,13 +91,13 @@ def judge_urls(
     parts = pages.select(
         "page_id", _lower_ascii(_url_part(1)).alias("host"), _url_part(2).alias("path")
     )
-    urls = parts.groupBy(*parts.columns).agg(F.count("*").alias("repeats"))
+    urls = numbered(parts)
 
     probes = _expanded(urls, usable.rows).withColumn("digest", _digest("expression"))
     probes = probes.withColumn("prefix", F.substring("digest", 1, prefix_bytes))
     matched = join_lookup(probes.drop("expression"), entries, ["prefix"], "left")
     confirmed = F.when(F.col("digest") == F.col("rule_digest"), F.col("precedence"))
     best = matched.groupBy(*urls.columns).agg(F.max(confirmed).alias("best"))
-    return best.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(
+    return best.select(
         *parts.columns, "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     )
