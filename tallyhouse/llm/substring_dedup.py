@@ -26,7 +26,7 @@ from tallyhouse.llm.texts import MIXERS, RollingHash, Words, as_lists, chunks, m
 from tallyhouse.runtime import SHUFFLE_PARTITIONS
 
 WINDOW_WORDS = 50
-COMBINED_BYTES = 4 * 1024 * 1024
+COMBINED_BYTES = 2 * 1024 * 1024
 BUCKETS_PER_PARTITION = 8
 # Open windows leave ``end`` empty, and settled spans leave ``hash`` empty.
 PACKET = "bucket int, hash array<bigint>, doc_id array<bigint>, start array<int>, end array<int>"

@@ -51,6 +51,8 @@ def text_function(
         for rows in chunks(texts, max_bytes, max_rows):
             found = compute(texts[rows].fill_null(""), *(other[rows] for other in others))
             parts.append(pa.record_batch(found).to_struct_array())
+        # Workers outlive their tasks, and Arrow would hold on to their largest working set.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(apply, fields)
