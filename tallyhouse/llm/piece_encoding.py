@@ -90,12 +90,19 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of one or more texts without nulls."""
-        parts = [self._marked_words(texts[rows]) for rows in chunks(texts)]
-        words = pa.concat_arrays([part[0] for part in parts]).dictionary_encode()
-        spelled = self._spellings(words.dictionary).take(words.indices)
-        firsts = bounds_of(np.concatenate([np.diff(part[1]) for part in parts]))
+        marked = (self._marked_words(texts[rows]) for rows in chunks(texts))
+        words, firsts = zip(*marked, strict=True)
+        sizes = bounds_of([len(part) for part in words])
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        spellings, numbers = self._spellings(words.dictionary), words.indices
+        parts = zip(pairwise(sizes), firsts, strict=True)
+        return pa.concat_arrays(
+            [self._joined(spellings.take(numbers[start:end]), own) for (start, end), own in parts]
+        )
+
+    def _joined(self, spelled: pa.ListArray, firsts: np.ndarray) -> pa.ListArray:
+        """The ids of consecutive words as one list per text."""
         ids, bounds = spelled.values.to_numpy(), spelled.offsets.to_numpy()[firsts]
-
         # Without byte pieces, a run of unknown characters is a single unknown piece.
         unknown = np.flatnonzero(ids == self._processor.unk_id())
         surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)

@@ -11,15 +11,26 @@ one that merging the whole word gives, so the same search yields that model's ow
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 
-CACHE_ENTRIES = 250_000
 # How far an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
 
 
+class _Memo(dict):
+    """A dictionary that computes the value of a key when it is first asked for."""
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key: str):
+        self[key] = value = self._compute(key)
+        return value
+
+
 class PieceLattice:
     """The ways to spell words with a vocabulary that maps each piece to its id and its score.
 
@@ -39,8 +50,11 @@ class PieceLattice:
         self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
         self._merges, self._unknown_id, self._byte_ids = merges, unknown_id, byte_ids
 
-    def _edge(self, piece: str) -> tuple[str, int, float, list[int]]:
-        """A piece, how far back on the stack it starts, its score, and its ids from last to first."""
+    def _edge(self, piece: str) -> tuple[int, float, _Memo, str, list[int]]:
+        """Where on the stack a piece starts, its score, what it may follow, itself and its ids.
+
+        The ids run from last to first, as paths are traced.
+        """
         if piece in self._ids:
             ids = [self._ids[piece]]
         elif self._byte_ids:
@@ -48,16 +62,26 @@ class PieceLattice:
         else:
             ids = [self._unknown_id]
         score = 0.0 if self._merges else self._scores.get(piece, self._unknown_score)
-        return piece, -len(piece), score, ids
+        return -len(piece), score, _Memo(partial(self._may_follow, piece)), piece, ids
+
+    def _automaton(self) -> _Memo:
+        """The start state. A state maps a character to the next state and the edges ending there.
+
+        A state stands for the longest end of the text so far that some piece may continue.
+        """
+
+        def step(tail: str, character: str) -> tuple[_Memo, list[tuple]]:
+            endings = [(tail + character)[start:] for start in range(len(tail) + 2)]
+            arriving = [edges[end] for end in endings if end in self._ids or len(end) == 1]
+            return states[next(end for end in endings if end in self._prefixes)], arriving
 
-    def _arrive(self, tail: str) -> tuple[str, list[tuple]]:
-        """The part of ``tail`` that a piece may continue, and the edges that end with it."""
-        endings = [tail[start:] for start in range(len(tail) + 1)]
-        edges = [self._edge(end) for end in endings if end in self._ids or len(end) == 1]
-        return next(end for end in endings if end in self._prefixes), edges
+        edges, states = _Memo(self._edge), _Memo(lambda tail: _Memo(partial(step, tail)))
+        return states[""]
 
-    def _may_follow(self, left: str, right: str) -> bool:
+    def _may_follow(self, right: str, left: str) -> bool:
         """Whether merging the characters of both pieces, best rank first, gives these pieces."""
+        if not self._merges:
+            return True
         parts, rank, barred = list(left + right), self._scores.get, -math.inf
         ranks = [rank(one + other, barred) for one, other in pairwise(parts)]
         while ranks and (best := max(ranks)) > barred:
@@ -72,10 +96,8 @@ class PieceLattice:
 
     def segment(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each word. Any order is right, but sorted words share the most work."""
-        arrive = lru_cache(CACHE_ENTRIES)(self._arrive)
-        may_follow, free = lru_cache(CACHE_ENTRIES)(self._may_follow), not self._merges
-        # A node holds its forward score, last piece, that piece's ids, predecessor and open tail.
-        root = (0.0, "", [], None, "")
+        # A node holds its forward score, last piece, that piece's ids, predecessor and state.
+        root = (0.0, "", [], None, self._automaton())
         stack, previous = [root], ""
         for word in words:
             shared = 0
@@ -86,13 +108,15 @@ class PieceLattice:
             del stack[shared + 1 :]
             node, previous = stack[-1], word
             for character in word[shared:]:
-                tail, edges = arrive(node[4] + character)
+                state, edges = node[4][character]
                 best = -math.inf
-                for piece, back, score, ids in edges:
+                for back, score, follows, piece, ids in edges:
                     before = stack[back]
-                    if before[0] + score > best and (free or may_follow(before[1], piece)):
+                    if follows[before[1]] and before[0] + score > best:
                         best = before[0] + score
-                        node = (best, piece, ids, before, tail)
+                        node = (best, piece, ids, before, state)
+                        if self._merges:
+                            break
                 stack.append(node)
             path = []
             while node is not root:
