@@ -6,6 +6,7 @@ The ``sentencepiece`` package supplies the vocabulary and the normaliser, but se
 """
 
 from array import array
+from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -30,7 +31,7 @@ from tallyhouse.llm.texts import (
 WORD_MARK = "▁"
 UNKNOWN_SURFACE = " ⁇ "
 # Large chunks have fewer distinct words for their size, and those share longer prefixes.
-TRIE_BYTES = 16 * 1024 * 1024
+TRIE_BYTES = 8 * 1024 * 1024
 
 
 class PieceModel:
@@ -118,6 +119,20 @@ class PieceModel:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
+def _encoded(documents: pa.RecordBatch, model: PieceModel) -> pa.RecordBatch:
+    texts = documents["text"].fill_null("")
+    ids = model.encode(texts)
+    same = [pc.equal(model.decode(ids[rows]), texts[rows]) for rows in chunks(texts)]
+    return pa.record_batch(
+        {
+            "doc_id": documents["doc_id"],
+            "token_ids": ids,
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "lossless": pa.concat_arrays(same),
+        }
+    )
+
+
 def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     """For every row: ``doc_id``, ``token_ids``, ``n_tokens`` and ``lossless``.
 
@@ -127,18 +142,16 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     counts, so null and repeated ids do not matter.
     """
 
-    def encode(texts: pa.Array) -> dict:
-        ids = model.encode(texts)
-        same = [pc.equal(model.decode(ids[rows]), texts[rows]) for rows in chunks(texts)]
-        return {"token_ids": ids, "lossless": pa.concat_arrays(same)}
-
-    encoded = text_function(encode, "token_ids array<int>, lossless boolean", TRIE_BYTES)("text")
-    return documents.select("doc_id", encoded.alias("encoded")).select(
-        "doc_id",
-        "encoded.token_ids",
-        F.size("encoded.token_ids").cast("bigint").alias("n_tokens"),
-        "encoded.lossless",
-    )
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Ids take more room than their texts, so they leave a chunk at a time.
+        for batch in batches:
+            for rows in chunks(batch["text"], TRIE_BYTES):
+                yield _encoded(batch[rows], model)
+                pa.default_memory_pool().release_unused()
+
+    rows = documents.select(F.col("doc_id").cast("bigint"), "text")
+    columns = "doc_id bigint, token_ids array<int>, n_tokens bigint, lossless boolean"
+    return rows.mapInArrow(encode, columns)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -12,6 +12,7 @@ one that merging the whole word gives, so the same search yields that model's ow
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
 
@@ -64,7 +65,8 @@ class PieceLattice:
         score = 0.0 if self._merges else self._scores.get(piece, self._unknown_score)
         return -len(piece), score, _Memo(partial(self._may_follow, piece)), piece, ids
 
-    def _automaton(self) -> _Memo:
+    @contextmanager
+    def _automaton(self) -> Iterator[_Memo]:
         """The start state. A state maps a character to the next state and the edges ending there.
 
         A state stands for the longest end of the text so far that some piece may continue.
@@ -76,7 +78,10 @@ class PieceLattice:
             return states[next(end for end in endings if end in self._prefixes)], arriving
 
         edges, states = _Memo(self._edge), _Memo(lambda tail: _Memo(partial(step, tail)))
-        return states[""]
+        yield states[""]
+        # States refer to each other, so their memory would wait for a full garbage collection.
+        for memo in (*states.values(), states, edges):
+            memo.clear()
 
     def _may_follow(self, right: str, left: str) -> bool:
         """Whether merging the characters of both pieces, best rank first, gives these pieces."""
@@ -96,30 +101,36 @@ class PieceLattice:
 
     def segment(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each word. Any order is right, but sorted words share the most work."""
-        # A node holds its forward score, last piece, that piece's ids, predecessor and state.
-        root = (0.0, "", [], None, self._automaton())
-        stack, previous = [root], ""
-        for word in words:
-            shared = 0
-            for own, other in zip(word, previous, strict=False):
-                if own != other:
-                    break
-                shared += 1
-            del stack[shared + 1 :]
-            node, previous = stack[-1], word
-            for character in word[shared:]:
-                state, edges = node[4][character]
-                best = -math.inf
-                for back, score, follows, piece, ids in edges:
-                    before = stack[back]
-                    if follows[before[1]] and before[0] + score > best:
-                        best = before[0] + score
-                        node = (best, piece, ids, before, state)
-                        if self._merges:
-                            break
-                stack.append(node)
-            path = []
-            while node is not root:
-                path += node[2]
-                node = node[3]
-            yield path[::-1]
+        with self._automaton() as start:
+            yield from _best_paths(words, start)
+
+
+def _best_paths(words: Iterable[str], start: _Memo) -> Iterator[list[int]]:
+    # A node holds its forward score, last piece, that piece's ids, predecessor and state.
+    root = (0.0, "", [], None, start)
+    stack, previous = [root], ""
+    for word in words:
+        shared = 0
+        for own, other in zip(word, previous, strict=False):
+            if own != other:
+                break
+            shared += 1
+        del stack[shared + 1 :]
+        node, previous = stack[-1], word
+        for character in word[shared:]:
+            state, edges = node[4][character]
+            best = -math.inf
+            for back, score, follows, piece, ids in edges:
+                before = stack[back]
+                if follows[before[1]] and before[0] + score > best:
+                    best = before[0] + score
+                    node = (best, piece, ids, before, state)
+                    # No score is positive, so nothing can beat a path that has lost nothing.
+                    if not best:
+                        break
+            stack.append(node)
+        path = []
+        while node is not root:
+            path += node[2]
+            node = node[3]
+        yield path[::-1]
