@@ -2,6 +2,7 @@
 
 import os
 import random
+import struct
 from itertools import product
 
 import pyarrow as pa
@@ -46,6 +47,22 @@ def test_a_unigram_model_gets_the_most_probable_segmentation():
     assert list(lattice.segment(["", "a?b"])) == [[], [0, 99, 1]]
 
 
+def test_a_unigram_model_file_gets_the_ids_of_the_package(tmp_path):
+    def entry(piece: str, score: float, kind: int = 1) -> bytes:
+        """One piece of a model file, as a protocol buffer field; kind 2 is the unknown piece."""
+        text = piece.encode()
+        fields = struct.pack(f"<BB{len(text)}sBfBB", 0x0A, len(text), text, 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    # A vocabulary made up for the test.
+    rng, path = random.Random(20), tmp_path / "unigram.model"
+    pieces = "▁ a b c ▁a ▁ab ab bc abc ca ▁c".split()
+    path.write_bytes(entry("<unk>", 0, 2) + b"".join(entry(p, -rng.uniform(1, 6)) for p in pieces))
+    texts = ["".join(rng.choices("abcabc ?é", k=length)) for length in range(100)]
+    expected = SentencePieceProcessor(model_file=str(path)).encode(texts, num_threads=1)
+    assert PieceModel(str(path)).encode(pa.array(texts)).to_pylist() == expected
+
+
 @given(st.lists(st.text() | st.text(" ▁\n.aeinst<s>1é😀", max_size=60), min_size=1, max_size=20))
 @settings(deadline=None, database=None)
 def test_any_text_gets_the_ids_of_the_package(model, package, texts):
