@@ -35,7 +35,7 @@ from tallyhouse.llm.texts import Words, as_lists, as_strings, bounds_of, expand,
 from tallyhouse.runtime import checkpoint
 
 # Large chunks have fewer distinct words for their size.
-CHUNK_BYTES = 12 * 1024 * 1024
+CHUNK_BYTES = 7 * 1024 * 1024
 FEATURE_CHUNK_BYTES = 64 * 1024
 # A text without punctuation starts a new sentence after this many words.
 WORDS_PER_SENTENCE = 40
