@@ -5,15 +5,17 @@ occurrence outside the earliest document is a repeat, and a document's repeats m
 spans, which are cut from its text.
 
 There is a window per word, so the shuffle is kept lean in two ways. Repeats within a task's chunk
-of documents are settled on the spot, so a passage found everywhere is shuffled for only one
-document per chunk. And the other windows travel in arrays, one row per chunk and bucket.
+of documents are settled on the spot, and the next chunk is told which windows those were. So a
+passage found everywhere is shuffled for only one document per task, as in a partial aggregation.
+And the other windows travel in arrays, one row per chunk and bucket.
 
 The bucket comes from a second, independent hash. Two different windows are confused only if they
 share their bucket and all 64 bits, so the chance per window is its bucket's size over 2**64. It
 does not grow with the corpus as long as the number of shuffle partitions does.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -47,21 +49,45 @@ def _packets(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": bucket[order[firsts]], **packed})
 
 
-def _chunk_packets(
-    ids: np.ndarray, texts: pa.Array, width: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """The open windows and the settled spans of documents that come in the order of their ids."""
+class _RecentRepeats:
+    """The windows that repeated in a task's last chunk, each with the first document to have it.
+
+    A window is remembered for as long as it keeps repeating, so they never outnumber a chunk's.
+    """
+
+    def __init__(self):
+        self._known = np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def among(self, hashes: np.ndarray, bucket: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+        """Which of the next chunk's windows are known to occur in a document with a smaller id."""
+        remembered = len(self._known[0])
+        pairs = zip(self._known, (hashes, bucket, doc_id), strict=True)
+        hashes, bucket, doc_id = map(np.concatenate, pairs)
+        _, earliest, same = np.unique(hashes, return_index=True, return_inverse=True)
+        leader = earliest[same]
+        repeat = (doc_id[leader] < doc_id) & (bucket[leader] == bucket)
+        followed = np.unique(leader[repeat])
+        self._known = hashes[followed], bucket[followed], doc_id[followed]
+        return repeat[remembered:]
+
+
+def _windows(texts: pa.Array, width: int, buckets: int) -> tuple[np.ndarray, ...]:
+    """The text, start, hash and bucket of every window."""
     words = Words.of(texts)
     text, first, end = words.windows(width)
     word_hashes = words.hashes()
     hashes = RollingHash(word_hashes).between(first, end)
     second = RollingHash(mix(word_hashes), base=MIXERS[1]).between(first, end)
     bucket = ((second >> 32) % buckets).astype(np.int32)
-    doc_id, start = ids[text], first - words.bounds[text]
+    return text, first - words.bounds[text], hashes, bucket
 
-    _, earliest, same = np.unique(hashes, return_index=True, return_inverse=True)
-    leader = earliest[same]
-    repeat = (doc_id[leader] < doc_id) & (bucket[leader] == bucket)
+
+def _chunk_packets(
+    chunk: pa.RecordBatch, width: int, buckets: int, repeats: _RecentRepeats
+) -> Iterator[pa.RecordBatch]:
+    text, start, hashes, bucket = _windows(chunk["text"], width, buckets)
+    doc_id = chunk["doc_id"].to_numpy()[text]
+    repeat = repeats.among(hashes, bucket, doc_id)
     fresh = np.flatnonzero(~repeat)
     yield _packets(bucket[fresh], hash=hashes[fresh], doc_id=doc_id[fresh], start=start[fresh])
 
@@ -73,15 +99,20 @@ def _chunk_packets(
     )
 
 
+def task_packets(
+    batches: Iterable[pa.RecordBatch], width: int, buckets: int, chunk_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The open windows and the settled spans of documents that come in the order of their ids."""
+    repeats = _RecentRepeats()
+    for batch in batches:
+        for rows in chunks(batch["text"], chunk_bytes):
+            yield from _chunk_packets(batch[rows], width, buckets, repeats)
+
+
 def repeated_spans(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id`` and the maximal ``spans`` of repeats, for the documents that have any."""
     buckets = BUCKETS_PER_PARTITION * int(documents.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = batch["doc_id"].to_numpy(), batch["text"]
-            for rows in chunks(texts, COMBINED_BYTES):
-                yield from _chunk_packets(ids[rows], texts[rows], width, buckets)
+    pack = partial(task_packets, width=width, buckets=buckets, chunk_bytes=COMBINED_BYTES)
 
     # The order also makes a task that is run again cut the same chunks.
     ordered = documents.select("doc_id", "text").dropna().sortWithinPartitions("doc_id", "text")

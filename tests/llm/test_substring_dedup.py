@@ -2,10 +2,12 @@
 
 import random
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tallyhouse.llm import substring_dedup
-from tallyhouse.llm.substring_dedup import cut_repeats
+from tallyhouse.llm.substring_dedup import cut_repeats, task_packets
 from tests.llm.corpus import documents, odd_texts
 from tests.support import assert_rows
 
@@ -33,6 +35,15 @@ def test_the_result_does_not_depend_on_what_a_task_settles(spark, monkeypatch, c
     assert all(row.n_words - row.n_removed == len(row.text.split()) for row in result)
 
 
+def test_a_passage_found_everywhere_leaves_a_task_for_one_document_only():
+    rows = pa.table({"doc_id": range(300), "text": ["a passage that all have"] * 300})
+    batches = rows.to_batches(max_chunksize=70)
+    packets = pa.Table.from_batches(task_packets(batches, width=4, buckets=8, chunk_bytes=100))
+    open_windows = packets.filter(pc.greater(pc.list_value_length(packets["hash"]), 0))
+    assert pc.list_flatten(open_windows["doc_id"]).to_pylist() == [0, 0]
+    assert pc.list_flatten(packets["end"]).to_pylist() == [5] * 299
+
+
 def test_repeats_merge_into_maximal_spans_and_the_layout_stays(spark):
     rows = [(1, "a b c a b c"), (2, "d e f"), (3, " x\ny a b\tc d e f z\n\nb c a")]
     assert sorted(cut_repeats(documents(spark, rows), width=3).collect()) == [
