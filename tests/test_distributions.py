@@ -107,3 +107,16 @@ def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, request,
         positions = np.flatnonzero(values == estimate) + 1
         assert count == len(values)
         assert np.abs(positions - count * percentile / 100).min() <= count / 1000 + 1
+
+
+def test_quantile_estimates_hold_when_unlike_tasks_merge_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "SKETCH_GROUPS", 5)
+    # Each task has its own range of values, and the later tasks have few of them.
+    rows = spark.range(0, 400_000, numPartitions=23).where("id < 100000 OR id % 17 = 0")
+    values = np.array([n for n in range(400_000) if n < 100_000 or n % 17 == 0])
+    estimates = profiling.approx_quantiles(rows, ["id"], range(101)).collect()
+    assert len(estimates) == 101
+    for _, percentile, count, estimate in estimates:
+        (position,) = np.flatnonzero(values == estimate) + 1
+        assert count == len(values)
+        assert abs(position - count * percentile / 100) <= count / 1000
