@@ -27,6 +27,16 @@ def _clean_lines(feed: DataFrame) -> DataFrame:
     return _thinned_sales(feed).dropDuplicates().withColumn("total_price", total_price())
 
 
+def _sales_and_invoices(feed: DataFrame) -> DataFrame:
+    """Each sale, followed by a row that has nothing but its customer and invoice number."""
+    invoice = (
+        (F.col(name) if name in ("customer_id", "invoice_no") else F.lit(None)).alias(name)
+        for name in INVOICE_FIELDS
+    )
+    both = F.array(F.struct(*INVOICE_FIELDS), F.struct(*invoice))
+    return feed.where(is_sale()).select(F.inline(both))
+
+
 class HourlyRevenue(StreamJob):
     """Lines and revenue per hour of sale, from a feed that arrives in ``received_at`` order.
 
@@ -99,16 +109,15 @@ class CustomerRfm(StreamJob):
     def writers(self, stream: DataFrame) -> Mapping[str, DataStreamWriter]:
         # Streams cannot count distinct values, so each invoice is added once, as a row of its own.
         # That also keeps a customer's state small, however many invoices they have.
-        invoices = thin_copies(stream.where(is_sale()).select("customer_id", "invoice_no"))
+        is_invoice = F.col("invoice_date").isNull()
         activity = (
-            _clean_lines(stream)
-            .select("customer_id", "invoice_date", "total_price")
-            .unionByName(invoices.dropDuplicates(), allowMissingColumns=True)
+            thin_copies(_sales_and_invoices(stream))
+            .dropDuplicates()
             .groupBy("customer_id")
             .agg(
                 F.max("invoice_date").alias("last_purchase"),
-                F.count("invoice_no").alias("frequency"),
-                F.sum("total_price").alias("spend"),
+                F.count(F.when(is_invoice, F.col("invoice_no"))).alias("frequency"),
+                F.sum(total_price()).alias("spend"),
             )
         )
         return {"rfm": activity.writeStream.outputMode("update").foreachBatch(self.activity.write)}
