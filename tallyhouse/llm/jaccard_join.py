@@ -72,7 +72,8 @@ def _signed(documents: DataFrame, similarity: Similarity) -> DataFrame:
         return {"size": sizes, "bands": lists}
 
     signature = text_function(sign, "size bigint, bands array<bigint>")("text")
-    rows = documents.select("doc_id", _digest().alias("digest"), signature.alias("signature"))
+    doc_id = F.col("doc_id").cast("bigint")
+    rows = documents.select(doc_id, _digest().alias("digest"), signature.alias("signature"))
     first = F.min(F.struct("digest", "signature.size", "signature.bands")).alias("first")
     return rows.groupBy("doc_id").agg(first).select("doc_id", "first.*")
 

@@ -86,6 +86,11 @@ def test_odd_rows(spark):
     assert_kept(drop_near_copies(source), source, rows)
 
 
+def test_ids_of_32_bits(spark):
+    source = small_table(spark, [(1, "a b"), (2, "A B")], "doc_id int, text string")
+    assert_rows(JaccardJoin(source).classes(), [(1, 1, 1), (2, 1, 1)])
+
+
 def test_an_empty_table(spark):
     source = documents(spark, [])
     assert_kept(drop_near_copies(source), source, [])
