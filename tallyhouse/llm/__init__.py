@@ -5,6 +5,9 @@ name and build their results afresh, so further columns never clash with theirs,
 filter a corpus hand such columns on unchanged. A null text counts as empty, texts are read whole
 whatever their length, and an empty table gives an empty result with the usual columns.
 
+Spark lets strings hold bytes that are no UTF-8, as crawled text does. The operators that compare
+words or texts byte for byte keep them; those that need characters read them as U+FFFD.
+
 ``queries`` applies each operator to a folder of tables. Nothing outside this package imports it.
 """
 

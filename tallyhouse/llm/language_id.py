@@ -24,7 +24,7 @@ from tallyhouse.llm.learning import (
     labelled_sample,
     logistic_loss,
 )
-from tallyhouse.llm.texts import GOLDEN, as_bytes, text_function
+from tallyhouse.llm.texts import GOLDEN, as_bytes, lower_cased, text_function
 
 UNDETERMINED = "und"
 BUCKET_BITS = 12
@@ -52,7 +52,7 @@ def ngram_profiles(texts: pa.Array) -> np.ndarray:
 
     An n-gram lies within one word and the blanks around it, so punctuation changes nothing.
     """
-    data, offsets = as_bytes(pc.binary_join_element_wise(" ", pc.utf8_lower(texts), " ", ""))
+    data, offsets = as_bytes(pc.binary_join_element_wise(" ", lower_cased(texts), " ", ""))
     letters = data.translate(LETTERS_ONLY) + b"   "
     quads = np.ndarray(len(data), "<u4", letters, strides=(1,)).copy()
     first, second, third = (np.frombuffer(letters, "S1", len(data), n) != b" " for n in range(3))

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tallyhouse.llm.texts import GOLDEN, RollingHash, Words, mix
+from tallyhouse.llm.texts import GOLDEN, RollingHash, Words, lower_cased, mix
 
 # Overlaps are counted on bit sets, for this many 64-bit cells at a time.
 CELLS_PER_STEP = 1 << 20
@@ -15,7 +14,7 @@ CELLS_PER_STEP = 1 << 20
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The text and the 64-bit hash of every run of ``width`` lower-cased words, in text order."""
-    words = Words.of(pc.utf8_lower(texts))
+    words = Words.of(lower_cased(texts))
     text, first, end = words.windows(width, or_whole=True)
     return text, mix(RollingHash(words.hashes()).between(first, end))
 

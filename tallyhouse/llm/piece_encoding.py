@@ -25,7 +25,7 @@ from tallyhouse.llm.texts import (
     bounds_of,
     chunks,
     code_points,
-    text_function,
+    well_formed,
 )
 
 WORD_MARK = "▁"
@@ -121,7 +121,7 @@ class PieceModel:
 
 def _encoded(documents: pa.RecordBatch, model: PieceModel) -> pa.RecordBatch:
     texts = documents["text"].fill_null("")
-    ids = model.encode(texts)
+    ids = model.encode(well_formed(texts))
     same = [pc.equal(model.decode(ids[rows]), texts[rows]) for rows in chunks(texts)]
     return pa.record_batch(
         {

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.learning import as_matrix, as_vectors, labelled_sample, minimize, sigmoid
-from tallyhouse.llm.texts import Words, as_lists, bounds_of, expand, mix, text_function
+from tallyhouse.llm.texts import Words, as_lists, bounds_of, expand, mix, text_function, well_formed
 
 PENALTY = 0.1
 DOCUMENTS_PER_CHAIN = 2
@@ -83,7 +83,7 @@ def line_features(lines: pa.Array, text: np.ndarray) -> np.ndarray:
 
 def _split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All lines, and how many each text has."""
-    lists = pc.split_pattern(texts, "\n")
+    lists = pc.split_pattern(well_formed(texts), "\n")
     return lists.flatten(), lists.value_lengths().to_numpy()
 
 

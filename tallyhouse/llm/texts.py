@@ -87,6 +87,21 @@ def as_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 
+def well_formed(texts: pa.Array) -> pa.Array:
+    """Texts without nulls, with U+FFFD in place of any bytes that are no UTF-8."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = texts.cast(pa.binary()).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in raw], texts.type)
+    return texts
+
+
+def lower_cased(texts: pa.Array) -> pa.Array:
+    """Texts without nulls, well formed and in lower case."""
+    return pc.utf8_lower(well_formed(texts))
+
+
 def code_points(text: str) -> np.ndarray:
     """A text's characters as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

@@ -31,7 +31,15 @@ from tallyhouse.llm.learning import (
     squared_hinge_loss,
 )
 from tallyhouse.llm.string_kernel import LandmarkKernel
-from tallyhouse.llm.texts import Words, as_lists, as_strings, bounds_of, expand, text_function
+from tallyhouse.llm.texts import (
+    Words,
+    as_lists,
+    as_strings,
+    bounds_of,
+    expand,
+    lower_cased,
+    text_function,
+)
 from tallyhouse.runtime import checkpoint
 
 # Large chunks have fewer distinct words for their size.
@@ -62,7 +70,7 @@ class Sentences:
     @classmethod
     def of(cls, texts: pa.Array) -> "Sentences":
         """Words keep their letters and digits, lower-cased; s p a c e d letters are one word."""
-        words = Words.of(pc.utf8_lower(texts))
+        words = Words.of(lower_cased(texts))
         single, opens_text = words.ends - words.starts == 1, np.zeros(len(words.starts) + 1, bool)
         opens_text[words.bounds] = True
         starts = words.starts[opens_text[:-1] | ~(single & np.roll(single, 1))]
