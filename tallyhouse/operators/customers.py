@@ -17,7 +17,7 @@ from tallyhouse.operators.joins import Lookup, join_lookup, join_salted
 from tallyhouse.operators.ordering import with_positions
 from tallyhouse.operators.recommendations import with_suggestion_list
 from tallyhouse.operators.revenue import TOP_COUNT, sales_by
-from tallyhouse.operators.segments import SegmentModel, members, with_labels
+from tallyhouse.operators.segments import Segmentation, members, with_labels
 from tallyhouse.runtime import checkpoint
 
 
@@ -78,7 +78,7 @@ def customer_position(labelled: DataFrame, customer_id: int | None = None) -> Da
     return labelled.select("customer_id", "frequency", "monetary", "cluster_id", tag)
 
 
-def segment_migration(model: SegmentModel, earlier_rfm: DataFrame, rfm: DataFrame) -> DataFrame:
+def segment_migration(model: Segmentation, earlier_rfm: DataFrame, rfm: DataFrame) -> DataFrame:
     """Customers and their spend per move between segments; newcomers come from null."""
     before = model.assign(earlier_rfm).selectExpr("customer_id", "cluster_id AS from_cluster")
     return (
@@ -89,7 +89,7 @@ def segment_migration(model: SegmentModel, earlier_rfm: DataFrame, rfm: DataFram
             F.count("*").alias("customers"),
             F.sum(F.col("monetary").cast(MONEY)).cast("double").alias("monetary"),
         )
-        .where(F.lit(bool(model.segments)))
+        .where(F.col("to_cluster").isNotNull())
     )
 
 

@@ -1,7 +1,7 @@
 """Segments as centres in z-score space, and placing customers in the nearest one."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import mean, variance
 from tallyhouse.operators.distributions import quantiles, stack
 from tallyhouse.operators.features import RFM
+from tallyhouse.operators.joins import Lookup, join_lookup
 from tallyhouse.operators.scaling import POINT, Scaler
-from tallyhouse.runtime import collect_bounded
+from tallyhouse.runtime import checkpoint
 
-MAX_SEGMENTS = 50_000
+# A point is compared with about this many segments at a time.
+SEGMENTS_PER_PAGE = 2_000
 
 # Typical customers, each given as the quantiles of recency, frequency and monetary value.
 PROBE_QUANTILES = {
@@ -40,20 +42,77 @@ class SegmentModel:
     scaler: Scaler
     segments: tuple[Segment, ...]
 
+    def assign(self, profiles: DataFrame) -> DataFrame:
+        """Add z-scores, the nearest ``cluster_id`` (the lowest on a tie) and its ``distance``."""
+        points = self.scaler.transform(profiles)
+        return _placed(points.withColumn("_nearest", nearest_segment(self.segments)))
+
+
+@dataclass(frozen=True)
+class SegmentTable:
+    """Any number of segments, as ``count`` rows with the fields of ``Segment``."""
+
+    rows: DataFrame
+    count: int
+
     @classmethod
-    def from_labels(cls, labelled: DataFrame) -> "SegmentModel":
+    def of(cls, points: DataFrame) -> "SegmentTable":
+        """The segments of the points that have a ``cluster_id``."""
+        rows = checkpoint(summarise_segments(points))
+        return cls(rows, rows.count())
+
+    @property
+    def pages(self) -> int:
+        """In how many parts a point meets the segments."""
+        return max(-(-self.count // SEGMENTS_PER_PAGE), 1)
+
+    def with_own(self, points: DataFrame) -> DataFrame:
+        """The points that have a ``cluster_id``, each with that segment as the struct ``own``."""
+        own = self.rows.select("cluster_id", F.struct("*").alias("own"))
+        lookup = Lookup(own, is_small=True) if self.pages == 1 else Lookup.of(own)
+        return join_lookup(members(points), lookup, ["cluster_id"])
+
+    def with_least(
+        self, points: DataFrame, name: str, measure: Callable[[Column], Column]
+    ) -> DataFrame:
+        """Add as ``name`` the least value other than null that ``measure`` gives for a segment."""
+        listed = F.collect_list(F.struct(*self.rows.columns)).alias("_segments")
+        least = F.array_min(F.transform("_segments", measure)).alias(name)
+        if self.pages == 1:
+            met = points.withColumn("_segments", self.rows.agg(listed).scalar())
+            return met.select(*points.columns, least)
+
+        page = F.pmod(F.hash("cluster_id"), F.lit(self.pages)).alias("_page")
+        pages = Lookup.of(self.rows.groupBy(page).agg(listed))
+        rows = checkpoint(points).withColumn("_row", F.monotonically_increasing_id())
+        visits = rows.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(self.pages - 1))))
+        by_page = join_lookup(visits, pages, ["_page"]).select(*rows.columns, least)
+        return by_page.groupBy(*rows.columns).agg(F.min(name).alias(name)).drop("_row")
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add the nearest ``cluster_id`` (the lowest on a tie) and its ``distance``."""
+        return _placed(self.with_least(points, "_nearest", _nearness))
+
+
+@dataclass(frozen=True)
+class StoredSegments:
+    """Places profiles like a ``SegmentModel``, among however many labels customers were given."""
+
+    scaler: Scaler
+    segments: SegmentTable
+
+    @classmethod
+    def of(cls, labelled: DataFrame) -> "StoredSegments":
         """Scale by all customers, and centre each segment on those that have its ``cluster_id``."""
         scaler = Scaler.fit(labelled)
-        return cls(scaler, summarise_segments(members(scaler.transform(labelled))))
+        return cls(scaler, SegmentTable.of(scaler.transform(labelled)))
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Add z-scores, the nearest ``cluster_id`` (the lowest on a tie) and its ``distance``."""
-        return (
-            self.scaler.transform(profiles)
-            .withColumn("_nearest", nearest_segment(self.segments))
-            .withColumns({name: F.col("_nearest")[name] for name in ("cluster_id", "distance")})
-            .drop("_nearest")
-        )
+        return self.segments.assign(self.scaler.transform(profiles))
+
+
+Segmentation = SegmentModel | StoredSegments
 
 
 def with_labels(customers: DataFrame, labels: DataFrame) -> DataFrame:
@@ -75,40 +134,40 @@ def point_summary() -> list[Column]:
     ]
 
 
-def summarise_segments(points: DataFrame) -> tuple[Segment, ...]:
-    """The segments of labelled points, by ascending number."""
-    summaries = points.groupBy("cluster_id").agg(*point_summary())
-    return tuple(
-        Segment(cluster_id, size, tuple(centre), spread)
-        for cluster_id, size, spread, *centre in sorted(
-            collect_bounded(summaries, MAX_SEGMENTS, "segments")
-        )
-    )
+def summarise_segments(points: DataFrame) -> DataFrame:
+    """A row with the fields of ``Segment`` for each ``cluster_id`` that the points have."""
+    summaries = members(points).groupBy("cluster_id").agg(*point_summary())
+    return summaries.select("cluster_id", "size", F.array(*POINT).alias("centre"), "variance")
 
 
-def distances_to(segments: Sequence[Segment]) -> Column:
-    """For the row's point, an array of (distance, cluster_id, size, variance) per segment."""
-    constants = F.from_json(
-        F.lit(json.dumps([asdict(segment) for segment in segments])),
-        "array<struct<cluster_id: int, size: bigint, centre: array<double>, variance: double>>",
-    )
+def distance_to(segment: Column) -> Column:
+    """How far the row's point is from a segment's centre."""
+    x, y, z = (F.col(axis) - segment["centre"][place] for place, axis in enumerate(POINT))
+    # Unlike a sum of squares, hypot does not overflow on absurdly large profiles.
+    return F.hypot(F.hypot(x, y), z)
+
+
+def _nearness(segment: Column) -> Column:
+    number = segment["cluster_id"].alias("cluster_id")
+    entry = F.struct(distance_to(segment).alias("distance"), number)
+    return F.when(F.col(POINT[0]).isNotNull(), entry)
 
-    def measure(segment: Column) -> Column:
-        x, y, z = (F.col(axis) - segment["centre"][place] for place, axis in enumerate(POINT))
-        # Unlike a sum of squares, hypot does not overflow on absurdly large profiles.
-        distance = F.hypot(F.hypot(x, y), z).alias("distance")
-        about = (segment[name].alias(name) for name in ("cluster_id", "size", "variance"))
-        return F.struct(distance, *about)
 
-    return F.transform(constants, measure)
+def _placed(points: DataFrame) -> DataFrame:
+    fields = {name: F.col("_nearest")[name] for name in ("cluster_id", "distance")}
+    return points.withColumns(fields).drop("_nearest")
 
 
 def nearest_segment(segments: Sequence[Segment]) -> Column:
-    """The closest entry of ``distances_to``; null without a point or without segments."""
-    return F.when(F.col(POINT[0]).isNotNull(), F.array_min(distances_to(segments)))
+    """The ``distance`` and ``cluster_id`` of the closest; null without a point or a segment."""
+    constants = F.from_json(
+        F.lit(json.dumps([asdict(segment) for segment in segments])),
+        "array<struct<cluster_id: int, centre: array<double>>>",
+    )
+    return F.array_min(F.transform(constants, _nearness))
 
 
-def probe_profiles(rfm: DataFrame, model: SegmentModel) -> DataFrame:
+def probe_profiles(rfm: DataFrame, model: Segmentation) -> DataFrame:
     """Three typical customers made from RFM quantiles, and the segment each one falls in.
 
     They are a sanity check: a probe need not land in the segment that it is named after.

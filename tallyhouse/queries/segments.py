@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import customers, features, kmeans, segment_scores, segments, star
 from tallyhouse.operators.scaling import Scaler
-from tallyhouse.operators.segments import SegmentModel
+from tallyhouse.operators.segments import StoredSegments
 from tallyhouse.plans.training import train_segments
 from tallyhouse.queries import inputs
 from tallyhouse.queries.definitions import (
@@ -117,7 +117,7 @@ FROM totals"""
 
 def assign_prospect_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest of the stored segments for each what-if profile."""
-    model = SegmentModel.from_labels(inputs.labelled_rfm(spark, data_dir))
+    model = StoredSegments.of(inputs.labelled_rfm(spark, data_dir))
     placed = model.assign(read_table(spark, data_dir, "prospect_profiles"))
     return placed.select("profile_id", "cluster_id", "distance")
 
@@ -131,7 +131,7 @@ FROM prospect_profiles LEFT JOIN {_nearest("prospect_profiles", "profile_id")} U
 def probe_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three typical customers made from RFM quantiles, and the stored segment nearest to each."""
     labelled = inputs.labelled_rfm(spark, data_dir)
-    return segments.probe_profiles(labelled, SegmentModel.from_labels(labelled))
+    return segments.probe_profiles(labelled, StoredSegments.of(labelled))
 
 
 PROBE_PROFILES_SQL = f"""
@@ -149,7 +149,7 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers moved from which segment to which over the last three months."""
     invoices = features.invoice_totals(inputs.clean(spark, data_dir))
     rfm = features.customer_rfm(invoices)
-    model = SegmentModel.from_labels(segments.with_labels(rfm, inputs.labels(spark, data_dir)))
+    model = StoredSegments.of(segments.with_labels(rfm, inputs.labels(spark, data_dir)))
     return customers.segment_migration(model, features.spend_training_set(invoices), rfm)
 
 

@@ -51,6 +51,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` as a new table in the shared folder and read them back.
+
+    Spark then knows their true size. A checkpoint inherits the estimate of its plan, whose error
+    compounds in a loop of joins.
+    """
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of rows that are costly to process but sit in few partitions."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

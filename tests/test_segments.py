@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import kmeans, segment_scores
 from tallyhouse.operators.features import RFM
 from tallyhouse.operators.scaling import POINT, Scaler
-from tallyhouse.operators.segments import Segment, SegmentModel
+from tallyhouse.operators.segments import Segment, SegmentModel, SegmentTable
 from tallyhouse.queries import inputs, segments
 from tallyhouse.runtime import small_table
 from tests import brute_force
@@ -150,6 +150,50 @@ def test_the_scores_of_four_points_worked_out_by_hand(spark):
     assert squared == pytest.approx(0.9592, abs=1e-4)
 
 
+@pytest.fixture
+def paged(monkeypatch) -> tuple[np.ndarray, np.ndarray]:
+    """Loosely labelled points in more segments than fit on a page, one of them a stray."""
+    monkeypatch.setattr("tallyhouse.operators.segments.SEGMENTS_PER_PAGE", 3)
+    generator = np.random.default_rng(8)
+    labels = np.arange(90) % 9
+    points = 6 * generator.normal(size=(9, 3))[labels] + generator.normal(size=(90, 3))
+    labels[:8] = [9, 9, 9, 0, 0, 1, 2, 3]
+    return points, labels
+
+
+def test_scores_are_the_same_over_several_pages_of_segments(spark, paged, as_if_large):
+    points, labels = paged
+    rows = as_points(spark, points, labels)
+    scores = brute_force.inertia(points, labels), *brute_force.separation(points, labels)
+    assert_rows(segment_scores.separation_scores(rows), [(90, 10, *scores)])
+
+    squares, expected = brute_force.distances(points, points) ** 2, []
+    for number, (own, row) in enumerate(zip(labels, squares, strict=True)):
+        inside = row[labels == own].sum() / ((labels == own).sum() - 1)
+        outside, other = min((row[labels == n].mean(), n) for n in range(10) if n != own)
+        expected.append((number, int(own), other, (outside - inside) / max(inside, outside)))
+    assert_rows(segment_scores.squared_silhouettes(rows), expected)
+
+
+def test_refining_several_pages_of_segments_equals_plain_lloyd_iterations(spark, paged):
+    values, labels = paged
+    stored = as_points(spark, values, labels).select("customer_id", "cluster_id")
+    points = brute_force.z_scores(values)
+    centres = np.array([points[labels == number].mean(axis=0) for number in range(10)])
+    expected = np.column_stack([range(90), labels, brute_force.lloyd(points, centres)])
+    refined = kmeans.refine_labels(as_rfm(spark, values).join(stored, "customer_id"))
+    assert_rows(refined, map(tuple, expected.tolist()))
+
+
+def test_points_are_placed_among_very_many_segments(spark):
+    numbers = np.arange(60_000)
+    table = SegmentTable.of(as_points(spark, np.outer(numbers, (1, 0, 0)), numbers))
+    rows = [(1, 59_998.75, 0.0, 0.0), (2, 7.5, 0.0, 0.0), (2, 7.5, 0.0, 0.0), (3, None, None, None)]
+    points = small_table(spark, rows, f"profile_id bigint, {' double, '.join(POINT)} double")
+    expected = [(1, 59_999, 0.25), (2, 7, 0.5), (2, 7, 0.5), (3, None, None)]
+    assert_rows(table.assign(points).drop(*POINT), expected)
+
+
 def test_scores_of_degenerate_segments(spark):
     equal = as_points(spark, [(0.1, 0.7, -0.3)] * 10, [0] * 3 + [1] * 7)
     assert_rows(segment_scores.silhouette(equal), [(10, 2, 0)])
