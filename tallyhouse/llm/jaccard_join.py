@@ -10,9 +10,12 @@
    of bounded size. No bucket is capped.
 
 Candidates never become rows. For classes, a unit reports only each text's number of links and
-its smallest relative. Counting the links of a crowd of different near copies still takes a
-comparison per pair. Deduplicating does not: it first connects each block by itself, and then skips
-the pairs that are already in the crowd's main class.
+its smallest relative. A crowd, which is an anchor of several blocks, is not compared pair by pair
+either. A first pass over each block by itself finds a main group, whose inner pairs are skipped:
+
+- To count links, it is a clique: texts whose full shingle sets are so close to the crowd's
+  consensus that any two of them provably reach the threshold.
+- To deduplicate, it is enough that chains of links already connect the texts.
 """
 
 from dataclasses import dataclass
@@ -24,10 +27,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.lineage import settle
-from tallyhouse.llm.minhash import Banding, jaccard, shingles
+from tallyhouse.llm.minhash import Banding, assured_similarity, consensus, jaccard, shingles
 from tallyhouse.llm.texts import as_lists, bounds_of, text_function
 from tallyhouse.operators.joins import Lookup, join_lookup, join_salted
-from tallyhouse.runtime import checkpoint
 
 TEXTS_PER_BLOCK = 400
 SHINGLES_PER_BLOCK = 300_000
@@ -79,7 +81,10 @@ def _signed(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _seats(texts: DataFrame, bands: int) -> DataFrame:
-    """A row per text and distinct ``anchor`` of its shared buckets, with all its ``anchors``."""
+    """A row per text and distinct ``anchor`` of its shared buckets, with all its ``anchors``.
+
+    Texts of one ``group`` need no comparison with each other. At first each is alone in its group.
+    """
     entries = texts.select("text_id", F.posexplode("bands").alias("band", "hash"))
     buckets = entries.groupBy("hash", "band").agg(
         F.min("text_id").alias("anchor"), F.count("*").alias("members")
@@ -95,6 +100,7 @@ def _seats(texts: DataFrame, bands: int) -> DataFrame:
         "text_id",
         "copies",
         "size",
+        F.col("text_id").alias("group"),
         anchors.alias("anchors"),
         F.explode(F.array_distinct(F.map_values("by_band"))).alias("anchor"),
     )
@@ -127,6 +133,19 @@ def _in_blocks(seats: DataFrame, is_open: Column) -> DataFrame:
     return join_lookup(seats, Lookup.of(splits), ["anchor"]).withColumn("block", block)
 
 
+def _around_main_groups(seats: DataFrame, groups: DataFrame) -> DataFrame:
+    """Blocks in which only the texts outside their anchor's largest ``group`` are open.
+
+    ``groups`` has ``text_id`` and ``group``, the id of a member. Any other text is its own group.
+    """
+    known = seats.drop("group").join(groups.select("text_id", "group"), "text_id", "left")
+    known = settle(known.withColumn("group", F.coalesce("group", "text_id")))
+    sizes = known.groupBy("anchor", "group").count().groupBy("anchor")
+    main = Lookup.of(sizes.agg(F.max(F.struct("count", "group")).alias("main")))
+    is_open = (F.col("group") != F.col("main.group")) | (F.col("main.count") == 1)
+    return _in_blocks(join_lookup(known, main, ["anchor"]), is_open)
+
+
 def _across_blocks(blocked: DataFrame) -> DataFrame:
     """Seat texts in a unit for every two blocks, ``low`` and ``high``, of which one is open."""
     is_open = F.col("block") < F.col("open_blocks")
@@ -144,14 +163,15 @@ def _within_blocks(blocked: DataFrame) -> DataFrame:
 
 
 def _verified(unit: pa.Table, width: int, threshold: float) -> tuple[np.ndarray, ...]:
-    """Both rows and the similarity of every link that belongs to this unit."""
+    """Both rows and the similarity of every link between groups that belongs to this unit."""
     anchor, low, high = (unit[name][0].as_py() for name in ("anchor", "low", "high"))
     anchors = unit["anchors"].combine_chunks().flatten().to_numpy().reshape(len(unit), -1)
-    block = unit["block"].to_numpy()
+    block, group = unit["block"].to_numpy(), unit["group"].to_numpy()
     lows, highs = np.flatnonzero(block == low), np.flatnonzero(block == high)
 
     agree = anchors[lows, None] == anchors[None, highs]
     owned = agree.any(axis=2) & (anchors[lows[:, None], agree.argmax(axis=2)] == anchor)
+    owned &= group[lows, None] != group[highs]
     left, right = np.nonzero(np.triu(owned, 1) if low == high else owned)
     left, right = lows[left], highs[right]
     values = jaccard(unit["text"].combine_chunks(), left, right, width) if len(left) else np.ones(0)
@@ -195,13 +215,14 @@ class JaccardJoin:
                 F.first("bands").alias("bands"),
             )
         )
-        seats = settle(_seats(self._texts, similarity.banding.bands))
-        self._contents = settle(_candidate_texts(documents, seats))
-        self._blocked = _in_blocks(seats, is_open=F.lit(True))
+        self._seats = settle(_seats(self._texts, similarity.banding.bands))
+        self._contents = settle(_candidate_texts(documents, self._seats))
+        self._blocked = _in_blocks(self._seats, is_open=F.lit(True))
+        self._crowded = self._blocked.where("blocks > 1")
 
     def _units(self, seated: DataFrame) -> GroupedData:
         unit = ["anchor", "low", "high"]
-        members = seated.select(*unit, "block", "text_id", "copies", "anchors")
+        members = seated.select(*unit, "block", "text_id", "group", "copies", "anchors")
         return members.join(self._contents, "text_id").groupBy(unit)
 
     def _linked(self, seated: DataFrame) -> DataFrame:
@@ -221,6 +242,45 @@ class JaccardJoin:
         columns = "text_id bigint, relative bigint, links bigint"
         return settle(self._units(seated).applyInArrow(sum_up, columns))
 
+    def _cliques(self) -> DataFrame:
+        """Each ``text_id`` in a clique, its smallest id as ``group``, and the ``links`` in it."""
+        width, threshold = self._similarity.width, self._similarity.threshold
+
+        def agree(block: pa.Table) -> pa.Table:
+            common = pa.array([consensus(block["text"].combine_chunks(), width)])
+            return block.select(["anchor", "blocks"])[:1].append_column("common", common)
+
+        def admit(block: pa.Table, agreed: pa.Table) -> pa.Table:
+            members = block.select(["text_id", "copies", "anchor"])
+            if not (len(block) and len(agreed)):
+                return members[:0]
+            texts, common = block["text"].combine_chunks(), agreed["common"][0].values.to_numpy()
+            return members.filter(assured_similarity(texts, common, width) >= threshold)
+
+        crowds = self._crowded.select("anchor", "block", "blocks", "text_id", "copies")
+        crowds = settle(crowds.join(self._contents, "text_id"))
+        # Blocks are dealt by a hash, so the first one speaks for its crowd.
+        agreed = crowds.where("block = 0").groupBy("anchor")
+        agreed = agreed.applyInArrow(agree, "anchor bigint, blocks bigint, common array<bigint>")
+        agreed = agreed.withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+        paired = crowds.groupBy("anchor", "block").cogroup(agreed.groupBy("anchor", "block"))
+        admitted = paired.applyInArrow(admit, "text_id bigint, copies bigint, anchor bigint")
+        members = settle(admitted.groupBy("text_id", "copies").agg(F.min("anchor").alias("anchor")))
+        totals = members.groupBy("anchor").agg(
+            F.min("text_id").alias("group"), F.sum("copies").alias("documents")
+        )
+        return join_lookup(members, Lookup.of(totals), ["anchor"]).select(
+            "text_id", "group", (F.col("documents") - F.col("copies")).alias("links")
+        )
+
+    def _all_linked(self) -> DataFrame:
+        """Rows like those of ``_linked`` that count every link once from each of its ends."""
+        if self._crowded.isEmpty():
+            return self._linked(_across_blocks(self._blocked))
+        cliques = self._cliques()
+        between = self._linked(_across_blocks(_around_main_groups(self._seats, cliques)))
+        return between.unionByName(cliques.withColumnRenamed("group", "relative"))
+
     def _with_texts(self, texts: DataFrame) -> DataFrame:
         """Each ``doc_id`` with its text's row of ``texts``, or nulls if it cannot be compared."""
         comparable = self._signed.where(self._comparable).select("doc_id", "digest")
@@ -251,7 +311,7 @@ class JaccardJoin:
         A class holds the documents that chains of links connect and is named after its smallest
         id. ``n_links`` counts the other documents that are similar, identical ones included.
         """
-        linked = self._linked(_across_blocks(self._blocked))
+        linked = self._all_linked()
         totals = linked.groupBy("text_id").agg(F.sum("links").alias("links"))
         outcome = totals.join(_roots(linked), "text_id", "left")
         return self._with_texts(self._texts.join(outcome, "text_id", "left")).select(
@@ -262,15 +322,10 @@ class JaccardJoin:
 
     def surplus(self) -> DataFrame:
         """Every ``doc_id`` but the smallest of its class, found without counting links."""
-        linked = self._linked(_within_blocks(self._blocked))
-        roots, crowded = _roots(linked), self._blocked.where("blocks > 1")
-        if not crowded.isEmpty():
-            known = crowded.drop("block", "blocks", "open_blocks").join(roots, "text_id", "left")
-            known = checkpoint(known.withColumn("root", F.coalesce("root", "text_id")))
-            sizes = known.groupBy("anchor", "root").count().groupBy("anchor")
-            main = Lookup.of(sizes.agg(F.max(F.struct("count", "root"))["root"].alias("main")))
-            seats = join_lookup(known, main, ["anchor"])
-            rest = _across_blocks(_in_blocks(seats, is_open=F.col("root") != F.col("main")))
+        roots = _roots(self._linked(_within_blocks(self._blocked)))
+        if not self._crowded.isEmpty():
+            seats = self._crowded.select(self._seats.columns)
+            rest = _across_blocks(_around_main_groups(seats, roots.toDF("text_id", "group")))
             so_far = roots.toDF("text_id", "relative")
             roots = _roots(so_far.union(self._linked(rest).drop("links")))
         classed = self._with_texts(self._texts.join(roots, "text_id", "left"))

@@ -51,12 +51,35 @@ class Banding:
         return terms.reshape(len(firsts), self.bands, self.rows).sum(axis=2).view(np.int64)
 
 
-def jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
-    """The similarity of the full shingle sets of each pair ``texts[left]``, ``texts[right]``."""
+def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes, and every distinct pair of a place among them and a text."""
     text, hashes = shingles(texts, width)
-    _, shingle = np.unique(hashes, return_inverse=True)
+    distinct, shingle = np.unique(hashes.view(np.int64), return_inverse=True)
     held = np.sort(shingle * len(texts) + text)
-    shingle, text = np.divmod(held[np.diff(held, prepend=-1) > 0], len(texts))
+    return distinct, *np.divmod(held[np.diff(held, prepend=-1) > 0], len(texts))
+
+
+def consensus(texts: pa.Array, width: int) -> np.ndarray:
+    """The hashes of the shingles that more than half of the texts have."""
+    distinct, shingle, _ = _shingle_sets(texts, width)
+    return distinct[2 * np.bincount(shingle) > len(texts)]
+
+
+def assured_similarity(texts: pa.Array, common: np.ndarray, width: int) -> np.ndarray:
+    """A value per text, such that any two texts are at least as similar as the lower of theirs.
+
+    At worst two texts lack different shingles of the set ``common`` and add different ones to it.
+    This holds for any set, and the values are high for texts that are close to it.
+    """
+    distinct, shingle, text = _shingle_sets(texts, width)
+    held = np.bincount(text[np.isin(distinct, common)[shingle]], minlength=len(texts))
+    lacking, added = len(common) - held, np.bincount(text, minlength=len(texts)) - held
+    return (len(common) - 2 * lacking) / np.maximum(len(common) + 2 * added, 1)
+
+
+def jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
+    """The similarity of the full shingle sets of each pair ``texts[left]``, ``texts[right]``."""
+    _, shingle, text = _shingle_sets(texts, width)
     sizes = np.bincount(text, minlength=len(texts))
 
     # Only a shingle that several texts have can be in an intersection, so only those get a bit.

@@ -1,27 +1,31 @@
 """The similarity join and its classes, against comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyhouse.llm import jaccard_join
 from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.jaccard_join import NEAR_COPIES, JaccardJoin, drop_near_copies
-from tallyhouse.llm.minhash import Banding
+from tallyhouse.llm.minhash import Banding, assured_similarity, consensus
 from tallyhouse.runtime import small_table
 from tests.llm.corpus import assert_kept, documents, odd_texts, prose
 from tests.support import assert_rows
 
 
-def all_links(rows: list[tuple[int, str]]) -> list[tuple[int, int, float]]:
+def all_links(rows: list[tuple[int, str]], threshold: float = 0.8) -> list[tuple[int, int, float]]:
     def shingles(text: str) -> set:
         words = text.lower().split()
         return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
 
     pairs = combinations([(doc_id, shingles(text)) for doc_id, text in sorted(rows)], 2)
     scored = ((a, b, len(own & other) / len(own | other)) for (a, own), (b, other) in pairs)
-    return [link for link in scored if link[2] >= 0.8]
+    return [link for link in scored if link[2] >= threshold]
 
 
 def smallest_relatives(ids, links) -> dict[int, int]:
@@ -32,6 +36,26 @@ def smallest_relatives(ids, links) -> dict[int, int]:
     return root
 
 
+def all_classes(rows: list[tuple[int, str]]) -> list[tuple[int, int, int]]:
+    links = all_links(rows)
+    ends = Counter(doc_id for link in links for doc_id in link[:2])
+    return [(n, root, ends[n]) for n, root in smallest_relatives(dict(rows), links).items()]
+
+
+@pytest.fixture
+def seated(monkeypatch) -> list[int]:
+    """How many texts were sent to be compared, each time that blocks of twenty were paired."""
+    monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 20)
+    across_blocks, counts = jaccard_join._across_blocks, []
+
+    def counting(blocked):
+        counts.append(across_blocks(blocked).count())
+        return across_blocks(blocked)
+
+    monkeypatch.setattr(jaccard_join, "_across_blocks", counting)
+    return counts
+
+
 @pytest.fixture(scope="module")
 def crowd() -> list[tuple[int, str]]:
     """Edited versions of a few texts, many of them near the threshold, and exact copies."""
@@ -50,32 +74,53 @@ def crowd() -> list[tuple[int, str]]:
 @pytest.mark.parametrize("texts_per_block", [400, 12])
 def test_classes_links_and_pairs_are_those_of_all_pairs(spark, monkeypatch, crowd, texts_per_block):
     monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", texts_per_block)
-    join, links = JaccardJoin(documents(spark, crowd)), all_links(crowd)
-    roots = smallest_relatives(dict(crowd), links)
-    expected = [(n, root, sum(n in link[:2] for link in links)) for n, root in roots.items()]
+    join, expected = JaccardJoin(documents(spark, crowd)), all_classes(crowd)
     assert_rows(join.classes(), expected)
-    assert_rows(join.surplus(), [(doc_id,) for doc_id, root in roots.items() if doc_id != root])
+    assert_rows(join.surplus(), [(doc_id,) for doc_id, root, _ in expected if doc_id != root])
 
     first_with = {text: doc_id for doc_id, text in sorted(crowd, reverse=True)}
     assert_rows(join.membership(), [(doc_id, first_with[text]) for doc_id, text in crowd])
     assert_rows(join.pairs(), all_links([(doc_id, text) for text, doc_id in first_with.items()]))
 
 
-def test_deduplicating_a_crowd_of_near_copies_compares_no_two_blocks(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 20)
-    across_blocks, seated = jaccard_join._across_blocks, []
-
-    def counting(blocked):
-        seated.append(across_blocks(blocked).count())
-        return across_blocks(blocked)
-
-    monkeypatch.setattr(jaccard_join, "_across_blocks", counting)
+def test_deduplicating_a_crowd_of_near_copies_compares_no_two_blocks(spark, seated):
     text = prose(random.Random(19), 200)
     source = documents(spark, [(doc_id, f"{text} {doc_id}") for doc_id in range(300)])
     assert_kept(drop_near_copies(source), source, [(0, f"{text} 0")])
     assert seated == [0]
 
 
+def test_the_links_of_a_tight_crowd_are_counted_without_comparing_pairs(spark, seated):
+    words = prose(random.Random(19), 200).split()
+    edited = ([*words[: n % 200], str(n), *words[n % 200 + 1 :]] for n in range(3_000))
+    classes = JaccardJoin(documents(spark, enumerate(map(" ".join, edited)))).classes()
+    assert_rows(classes, [(doc_id, 0, 2_999) for doc_id in range(3_000)])
+    assert seated == [0]
+
+
+def test_links_between_two_cliques_and_their_fringes_count_once(spark, seated, as_if_large):
+    rng = random.Random(23)
+    first = prose(rng, 200).split()
+    rows = []
+    for doc_id in range(240):
+        words = first[:-20] + (first[-20:] if doc_id % 2 else first[:20])
+        for _ in range(rng.choice([0, 1, 1, 1, 2, 3, 5])):
+            words[rng.randrange(len(words))] = prose(rng, 1)
+        rows.append((doc_id, " ".join(words)))
+    assert_rows(JaccardJoin(documents(spark, rows)).classes(), all_classes(rows))
+    assert seated[0] > 0
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.tuples(st.integers(0, 59), st.sampled_from(["", "x", "x y"])))))
+def test_no_pair_is_less_similar_than_assured(edits):
+    original = dict(enumerate(map(str, range(60))))
+    texts = [" ".join(["start", *(original | dict(own)).values()]) for own in [[], *edits]]
+    assured = assured_similarity(pa.array(texts), consensus(pa.array(texts[:3]), 5), 5)
+    for one, other, similarity in all_links(list(enumerate(texts)), threshold=0):
+        assert similarity >= min(assured[one], assured[other])
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(odd_texts()), (10, ""), (None, "x"), (None, "x"), (11, "y"), (11, "y")]
     copies = [(12, "X"), (12, "X"), (13, "First " + odd_texts()[-1])]
