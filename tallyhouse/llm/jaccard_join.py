@@ -114,17 +114,18 @@ def _candidate_texts(documents: DataFrame, seats: DataFrame) -> DataFrame:
     return found.groupBy("text_id").agg(F.min_by("text", _digest()).alias("text"))
 
 
-def _in_blocks(seats: DataFrame, is_open: Column) -> DataFrame:
-    """Deal each anchor's seats into ``blocks`` of bounded size, the ``open_blocks`` first."""
+def _blocks_for(chosen: Column) -> Column:
+    """An aggregate: how many blocks the chosen seats need."""
+    texts, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
+    load = F.greatest(texts / TEXTS_PER_BLOCK, size / SHINGLES_PER_BLOCK)
+    return F.least(F.ceil(load), texts)
 
-    def blocks_for(chosen: Column) -> Column:
-        texts, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
-        load = F.greatest(texts / TEXTS_PER_BLOCK, size / SHINGLES_PER_BLOCK)
-        return F.least(F.ceil(load), texts)
 
+def _in_blocks(seats: DataFrame, is_open: Column) -> DataFrame:
+    """Deal each anchor's seats into ``blocks`` of bounded size, the ``open_blocks`` first."""
     splits = seats.groupBy("anchor").agg(
-        blocks_for(is_open).alias("open_blocks"),
-        (blocks_for(is_open) + blocks_for(~is_open)).alias("blocks"),
+        _blocks_for(is_open).alias("open_blocks"),
+        (_blocks_for(is_open) + _blocks_for(~is_open)).alias("blocks"),
     )
     lot, first_closed = F.xxhash64("text_id", "anchor"), F.col("open_blocks")
     block = F.when(is_open, F.pmod(lot, first_closed)).otherwise(
@@ -137,13 +138,17 @@ def _around_main_groups(seats: DataFrame, groups: DataFrame) -> DataFrame:
     """Blocks in which only the texts outside their anchor's largest ``group`` are open.
 
     ``groups`` has ``text_id`` and ``group``, the id of a member. Any other text is its own group.
+    A group that fits in one block stays among the others, as a block of its own would add units.
     """
     known = seats.drop("group").join(groups.select("text_id", "group"), "text_id", "left")
     known = settle(known.withColumn("group", F.coalesce("group", "text_id")))
-    sizes = known.groupBy("anchor", "group").count().groupBy("anchor")
-    main = Lookup.of(sizes.agg(F.max(F.struct("count", "group")).alias("main")))
-    is_open = (F.col("group") != F.col("main.group")) | (F.col("main.count") == 1)
-    return _in_blocks(join_lookup(known, main, ["anchor"]), is_open)
+    sizes = known.groupBy("anchor", "group").agg(_blocks_for(F.lit(True)).alias("blocks"))
+    largest = sizes.groupBy("anchor").agg(
+        F.max(F.struct("blocks", "group")).alias("main"), F.count("*").alias("groups")
+    )
+    main = largest.where("main.blocks > 1 OR groups = 1").selectExpr("anchor", "main.group AS main")
+    marked = join_lookup(known, Lookup.of(main), ["anchor"], "left")
+    return _in_blocks(marked, is_open=~F.col("group").eqNullSafe(F.col("main")))
 
 
 def _across_blocks(blocked: DataFrame) -> DataFrame:
