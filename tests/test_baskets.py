@@ -78,6 +78,27 @@ def test_mining_finds_exactly_the_frequent_sets(spark, as_if_large):
     )
 
 
+def test_trees_grow_only_from_items_with_two_frequent_partners(spark, monkeypatch):
+    # Every basket also has two of twenty items that are frequent alone, but in no pair.
+    rng = random.Random(4)
+    bundles = ["ABC"] * 40 + ["AB", "DE", "", ""] * 40
+    baskets = [{*bundle, *rng.sample("abcdefghijklmnopqrst", 2)} for bundle in bundles]
+    sizes, fit = [], itemsets.FPGrowth.fit
+
+    def recorded_fit(growth, rows):
+        sizes.extend(len(row["items"]) for row in rows.collect())
+        return fit(growth, rows)
+
+    monkeypatch.setattr(itemsets.FPGrowth, "fit", recorded_fit)
+    mined = itemsets.frequent_itemsets(lines_of(spark, baskets), min_support=0.08)
+    expected = brute_force.itemset_counts(baskets)
+    assert_rows(
+        mined.select("itemset", "baskets"),
+        [(list(itemset), count) for itemset, count in expected.items() if count >= 16],
+    )
+    assert sizes == [3] * 40
+
+
 def test_a_large_bundle_just_below_the_threshold_leaves_its_single_items(spark):
     # Of a million baskets, 1.45% hold all 25 items and the others one each.
     items = F.when(F.col("id") % 2_000 < 29, F.lit(list(range(25))))
