@@ -63,6 +63,23 @@ def test_only_new_items_of_applying_rules_are_suggested(spark, found):
     )
 
 
+def test_matches_are_ranked_without_sorting_them_by_their_rules(spark, found, capsys):
+    owners = small_table(spark, [("ann", ["C"])], "owner string, items array<string>")
+    suggested = Recommender(rules.association_rules(found)).for_owners(owners, "owner")
+    suggested.explain()
+    assert "SortAggregate(key=[owner" not in capsys.readouterr().out
+    assert_rows(suggested, [("ann", 1, "A", 2.5, 1), ("ann", 2, "B", 2.5, 1)])
+
+
+def test_a_rule_needs_every_one_of_its_antecedents(spark):
+    sides = "antecedents array<string>, consequents array<string>"
+    ddl = f"{sides}, support double, confidence double, lift double"
+    rule = small_table(spark, [(list("ABC"), ["D"], 0.1, 0.5, 2.0)], ddl)
+    holdings = ((name, list(name)) for name in ("AB", "AC", "BC", "CBAE"))
+    owners = small_table(spark, holdings, "owner string, items array<string>")
+    assert_rows(Recommender(rule).for_owners(owners, "owner"), [("CBAE", 1, "D", 2, 0.5)])
+
+
 def test_the_example_falls_back_when_nobody_lacks_anything(spark):
     lines = lines_of(spark, ["C", "AB", "AB", "C"])
     example = recommendations.recommendation_example(lines, rules.market_rules(lines))
