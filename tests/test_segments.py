@@ -223,3 +223,18 @@ def test_the_silhouette_of_very_many_segments(spark):
     points = [((10 * (number // 2) + number % 2) / 1e4, 0, 0) for number in range(2_000)]
     (row,) = segment_scores.silhouette(as_points(spark, points, np.arange(2_000) // 2)).collect()
     assert tuple(row) == (2_000, 1_000, pytest.approx(1 - 1 / 9.5, abs=0.015))
+
+
+def test_seeds_are_drawn_away_from_all_centres_by_compiled_code(spark, monkeypatch, capsys):
+    corners = np.eye(3)
+    points = as_points(spark, corners, [0, 0, 0])
+    collect = type(points).collect
+
+    def explained(rows):
+        rows.explain(extended=True)
+        return collect(rows)
+
+    monkeypatch.setattr(type(points), "collect", explained)
+    drawn = kmeans._draw(points, [corners[:2], corners[1:]], draws=1, seed=kmeans.SEED)
+    assert_rows(drawn, [(0, 0, 0, 0, 1), (1, 0, 1, 0, 0)])
+    assert "lambdafunction" not in capsys.readouterr().out
