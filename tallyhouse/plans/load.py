@@ -33,14 +33,18 @@ DIMENSIONS = {
 
 
 def load_star_schema(
-    lines: DataFrame, warehouse: Warehouse, customers: DataFrame | None = None
+    lines: DataFrame,
+    warehouse: Warehouse,
+    customers: DataFrame | None = None,
+    by_time: bool = False,
 ) -> None:
     """Replace the fact, the three dimensions and the RFM table with those of these clean lines.
 
     The fact is written first and the rest is read from it, so ``lines`` is computed once.
-    ``customers`` is the lines' ``with_rfm``, if that is at hand. After a stop, run it again.
+    ``customers`` is the lines' ``with_rfm``, if that is at hand, and ``by_time`` says that they
+    were cleaned that way. After a stop, run it again.
     """
-    warehouse.sales.replace(lines)
+    warehouse.sales.replace(lines, by_time)
     stored = warehouse.sales.read()
 
     def rfm_table() -> DataFrame:
@@ -51,6 +55,11 @@ def load_star_schema(
     warehouse.tables.write_all({**dimensions, "customer_rfm": rfm_table})
 
 
+def clean_and_load(raw: DataFrame, warehouse: Warehouse) -> None:
+    """``load_star_schema`` for raw lines; one shuffle both removes copies and lays out the fact."""
+    load_star_schema(clean_lines(raw, by_time=True), warehouse, by_time=True)
+
+
 def _up_to_load(customers: DataFrame, load_no: int) -> DataFrame:
     """Record in the RFM rows themselves which loads they cover, so the two cannot disagree."""
     return customers.withColumn("last_load_no", F.lit(load_no).cast("bigint"))

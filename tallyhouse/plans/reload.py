@@ -9,11 +9,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cleaning import clean_lines
 from tallyhouse.operators.exports import DEFAULT_FORMAT, ExportFormat
 from tallyhouse.operators.joins import side_by_side
 from tallyhouse.plans.ingest import Ingested, UnusableInputError, ingest_exports
-from tallyhouse.plans.load import load_star_schema
+from tallyhouse.plans.load import clean_and_load
 from tallyhouse.runtime import small_table
 from tallyhouse.sources.stores import TableFolder
 from tallyhouse.sources.warehouse import STAR_TABLES, Warehouse
@@ -29,7 +28,7 @@ OUTCOME_DDL = (
 def reload_warehouse(ingested: Ingested, warehouse: Warehouse) -> None:
     """Replace the star schema with the records' clean lines, or fail first if they have none."""
     ingested.require_clean_lines()
-    load_star_schema(clean_lines(ingested.raw_lines), warehouse)
+    clean_and_load(ingested.raw_lines, warehouse)
 
 
 def reload_from_uploads(

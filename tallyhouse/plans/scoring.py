@@ -11,7 +11,7 @@ from tallyhouse.operators.recommendations import Recommender, with_suggestion_li
 from tallyhouse.operators.scaling import POINT
 from tallyhouse.operators.segments import SegmentModel
 from tallyhouse.plans.load import is_rfm_current, merge_deliveries, refresh_customer_rfm
-from tallyhouse.runtime import checkpoint
+from tallyhouse.runtime import checkpoint, written
 from tallyhouse.sources.models import Models
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ def score_customers(
     """
     warehouse.require("customer_rfm", "fact_sales", "dim_product")
     rfm, fact = (_rows_of(warehouse, name, customer_id) for name in ("customer_rfm", "fact_sales"))
-    owned = checkpoint(purchased_items(fact, warehouse.read("dim_product")))
+    owned = written(purchased_items(fact, warehouse.read("dim_product")), "purchases")
     recommender = Recommender(models.rules)
     owners = owned_sets(recommender.relevant(owned), "customer_id")
     profiles = (

@@ -25,7 +25,7 @@ _WITH_FEED = f"""
 
 def _loaded(spark: SparkSession, data_dir: str) -> Workspace:
     workspace = Workspace.scratch(spark)
-    load.load_star_schema(inputs.clean(spark, data_dir), workspace.warehouse)
+    load.clean_and_load(inputs.raw(spark, data_dir), workspace.warehouse)
     return workspace
 
 
