@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import segment_name
-from tallyhouse.operators.baskets import owned_sets, purchase_history, purchased_items
+from tallyhouse.operators.baskets import owned_sets, purchase_history, stored_purchases
 from tallyhouse.operators.customers import customer_directory, selection_tag, with_segment_means
 from tallyhouse.operators.features import RFM
 from tallyhouse.operators.recommendations import Recommender, with_suggestion_list
@@ -42,7 +42,10 @@ def score_customers(
     """
     warehouse.require("customer_rfm", "fact_sales", "dim_product")
     rfm, fact = (_rows_of(warehouse, name, customer_id) for name in ("customer_rfm", "fact_sales"))
-    owned = written(purchased_items(fact, warehouse.read("dim_product")), "purchases")
+    return _profiles(rfm, stored_purchases(fact, warehouse.read("dim_product")), models)
+
+
+def _profiles(rfm: DataFrame, owned: DataFrame, models: Models) -> DataFrame:
     recommender = Recommender(models.rules)
     owners = owned_sets(recommender.relevant(owned), "customer_id")
     profiles = (
@@ -64,9 +67,10 @@ def customer_pages(
     """
     warehouse.require("customer_rfm", "customer_cluster", "fact_sales", "dim_product")
     only = None if others else selected
-    profiles = score_customers(warehouse, models, only)
-    sales = _rows_of(warehouse, "fact_sales", only)
-    bought = purchase_history(sales, warehouse.read("dim_product"))
+    sales, products = _rows_of(warehouse, "fact_sales", only), warehouse.read("dim_product")
+    owned = stored_purchases(sales, products)
+    profiles = _profiles(_rows_of(warehouse, "customer_rfm", only), owned, models)
+    bought = purchase_history(sales, products, owned=owned)
     return (
         with_segment_means(profiles, warehouse.read("customer_cluster"))
         .join(bought, "customer_id", "left")
