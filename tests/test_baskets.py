@@ -71,6 +71,18 @@ def test_matches_are_ranked_without_sorting_them_by_their_rules(spark, found, ca
     assert_rows(suggested, [("ann", 1, "A", 2.5, 1), ("ann", 2, "B", 2.5, 1)])
 
 
+@pytest.mark.parametrize("count", [300, 1_200])
+def test_more_owners_get_more_tasks_and_not_larger_ones(spark, found, monkeypatch, count):
+    monkeypatch.setattr(recommendations, "OWNED_ITEMS_PER_TASK", 50)
+    holdings = ((owner, ["C"]) for owner in range(count))
+    owners = small_table(spark, holdings, "owner bigint, items array<string>")
+    suggested = Recommender(rules.association_rules(found)).for_owners(owners, "owner")
+    picks = [(1, "A", 2.5, 1), (2, "B", 2.5, 1)]
+    assert_rows(suggested, [(owner, *pick) for owner in range(count) for pick in picks])
+    tasks = suggested.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in tasks) <= 200
+
+
 def test_a_rule_needs_every_one_of_its_antecedents(spark):
     sides = "antecedents array<string>, consequents array<string>"
     ddl = f"{sides}, support double, confidence double, lift double"
