@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tallyhouse.functions.lines import INVOICE_FIELDS
+from tallyhouse.operators.cleaning import clean_lines
 from tallyhouse.operators.revenue import recent_sales_from_raw
 from tallyhouse.plans import load
 from tallyhouse.plans.dashboard import refresh_dashboard
@@ -157,6 +158,32 @@ def test_the_fact_has_fewer_files_than_tasks_plus_months(spark, workspace, small
     assert tasks < len(months) <= len(files) < tasks + len(months)
 
 
+def test_a_load_computes_its_lines_once(spark, workspace):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    lines = clean_lines(frame(spark, "invoice_lines", (line(quantity=n) for n in range(1, 51))))
+    workspace.warehouse.sales.replace(lines.mapInArrow(count_rows, lines.schema))
+    assert workspace.warehouse.sales.read().count() == computed.value == 50
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_large_month_is_written_by_several_tasks(spark, workspace, configure, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    raw = frame(spark, "invoice_lines", (line(invoice_no=str(n)) for n in range(2_000)))
+    ledger = workspace.warehouse.sales
+    ledger.replace(clean_lines(raw).repartition(8))
+    sizes = [size for _, size in ledger.read().groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 2_000
+    assert max(sizes) <= 500
+
+
 def test_the_preview_reads_only_the_latest_days_that_it_needs(spark, tmp_path, capsys):
     # The last day's many lines are all copies, so the preview has to reach further back.
     days = [line(invoice_date=f"2024-05-{day:02} 10:00") for day in [*range(1, 31), *[31] * 5]]
