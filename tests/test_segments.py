@@ -1,5 +1,7 @@
 """Learning and judging segments, against all-pairs and many-start versions in NumPy."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -238,3 +240,19 @@ def test_seeds_are_drawn_away_from_all_centres_by_compiled_code(spark, monkeypat
     drawn = kmeans._draw(points, [corners[:2], corners[1:]], draws=1, seed=kmeans.SEED)
     assert_rows(drawn, [(0, 0, 0, 0, 1), (1, 0, 1, 0, 0)])
     assert "lambdafunction" not in capsys.readouterr().out
+
+
+def test_many_customers_get_all_starts_but_only_two_at_a_time(spark, monkeypatch):
+    rfm = as_rfm(spark, np.vstack([TYPICAL + step for step in range(10)])).coalesce(1)
+    side_by_side = kmeans.fit_segments(rfm)
+    one_start, thread_of = kmeans._one_start, {}
+
+    def watched(vectors, k, seed):
+        thread_of[seed] = threading.get_ident()
+        return one_start(vectors, k, seed)
+
+    monkeypatch.setattr(kmeans, "_one_start", watched)
+    monkeypatch.setattr(kmeans, "CACHED_POINTS_PER_CORE", 0)
+    assert kmeans.fit_segments(rfm) == side_by_side
+    assert sorted(thread_of) == list(range(42, 52))
+    assert len(set(thread_of.values())) == 2
