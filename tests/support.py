@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.tables import SCHEMAS, table_path
@@ -59,6 +60,18 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame
     return spark.createDataFrame(arrow_table(table, rows), SCHEMAS[table])
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and how many of them have been read so far."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count_rows, rows.schema), read
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A folder of all input tables; those not given are empty."""
     folder.mkdir(exist_ok=True)

@@ -5,12 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import itemsets, recommendations, rules
+from tallyhouse.operators import itemsets, recommendations, rules, star
+from tallyhouse.operators.baskets import HOME_MARKET, in_market
 from tallyhouse.operators.recommendations import Recommender
 from tallyhouse.queries import baskets as queries
 from tallyhouse.runtime import checkpoint, small_table
 from tests import brute_force
-from tests.support import assert_rows, frame, line, run_sql
+from tests.support import assert_rows, counting_reads, frame, line, run_sql
 
 TEN_BASKETS = ["ABC", "ABC", "ABC", "AB", "A", "D", "D", "DE", "DE", "E"]
 
@@ -168,3 +169,31 @@ def test_the_estimate_is_close_to_the_exact_sets(spark, request, tables):
     for itemset in exact.keys() | estimated.keys():
         expected = pytest.approx(exact.get(itemset, itemsets.MIN_SUPPORT), rel=0.02)
         assert estimated.get(itemset, itemsets.MIN_SUPPORT) == expected
+
+
+def test_recommending_from_scratch_reads_the_lines_three_times(spark):
+    rows = [
+        line(invoice_no=str(number), customer_id=number, stock_code=item, description=item)
+        for number, basket in enumerate(TEN_BASKETS)
+        for item in basket
+    ]
+    lines, read = counting_reads(frame(spark, "invoice_lines", rows))
+    suggested = recommendations.recommend_from_scratch(lines).select("customer_id", "item")
+    assert_rows(suggested, [(3, "C"), (4, "B"), (4, "C"), (5, "E"), (6, "E"), (9, "D")])
+    assert read.value == 3 * len(rows)
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_a_summary_agrees_with_separate_passes_over_odd_lines(spark, copies):
+    texts = ("invoice_no", "stock_code", "description", "country")
+    odd = [line(country="France", invoice_no="7", description="CUP"), line(), line(unit_price="3")]
+    odd += [line(**{"stock_code": name, name: value}) for name in texts for value in (None, "")]
+    odd += [line(invoice_no="8", description=None), line(**dict.fromkeys([*texts, "unit_price"]))]
+    numbered = [row | {"line_id": place} for place, row in enumerate(odd)]
+    lines = frame(spark, "invoice_lines", numbered * copies)
+
+    summary = itemsets.LineSummary.of(lines, HOME_MARKET)
+    items = itemsets.basket_lines(in_market(lines))
+    assert_rows(star.dim_product(summary.variants), star.dim_product(lines).collect())
+    assert_rows(summary.invoices, items.select("country", "invoice_no").distinct().collect())
+    assert_rows(summary.line_counts, items.groupBy("country", "item").count().collect())
