@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import star
@@ -82,23 +82,47 @@ def reconcile_customers(tables: Mapping[str, DataFrame]) -> DataFrame:
     Every table is reduced to one row per customer before they meet, so a customer's countries
     never multiply their revenue. ``fact_revenue`` must equal ``monetary``.
     """
-    fact = tables["fact_sales"]
-
-    def counted(rows: DataFrame, name: str, *more: Column) -> DataFrame:
-        return rows.groupBy("customer_id").agg(F.count("*").alias(name), *more)
-
-    days = fact.select("customer_id", "sale_date").distinct()
-    dated = join_lookup(days, Lookup.of(tables["dim_time"]), ["sale_date"])
-    measures = (
-        counted(tables["dim_customer"], "country_rows"),
-        counted(fact, "fact_rows", F.sum("total_price").cast("double").alias("fact_revenue")),
-        counted(purchased_items(fact, tables["dim_product"]), "item_count"),
-        counted(dated.select("customer_id", "year", "month").distinct(), "active_months"),
+    fact, customers = tables["fact_sales"], tables["customer_rfm"]
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("customer_id").agg(F.count("*").alias(name))
+
+    totals = checkpoint(_customer_totals(fact, tables["dim_time"]))
+    sale_counts = totals.select("customer_id", F.col("fact_rows").alias("count"))
+    items = purchased_items(fact, tables["dim_product"], sale_counts)
+    measures = ["country_rows", "fact_rows", "fact_revenue", "item_count", "active_months"]
+    return (
+        customers.join(counted(tables["dim_customer"], "country_rows"), "customer_id", "left")
+        .join(totals, "customer_id", "left")
+        .join(counted(items, "item_count"), "customer_id", "left")
+        .select(*customers.columns, *measures)
+        .fillna(0, measures)
+    )
+
+
+def _customer_totals(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Each customer's ``fact_rows``, ``fact_revenue`` and ``active_months``, from one pass.
+
+    A sale counts once even if a faulty calendar lacks its day or lists it several times.
+    """
+    entry_no = F.row_number().over(Window.partitionBy("sale_date").orderBy("year", "month"))
+    calendar = Lookup.of(dim_time.select("sale_date", "year", "month", entry_no.alias("entry_no")))
+    sales = fact.select("customer_id", "sale_date", "total_price")
+    is_first = F.coalesce("entry_no", F.lit(1)) == 1
+    return (
+        join_lookup(sales, calendar, ["sale_date"], "left")
+        .groupBy("customer_id", "year", "month", F.col("entry_no").isNotNull().alias("is_listed"))
+        .agg(
+            F.count_if(is_first).alias("sales"),
+            F.sum(F.when(is_first, F.col("total_price"))).alias("revenue"),
+        )
+        .groupBy("customer_id")
+        .agg(
+            F.sum("sales").alias("fact_rows"),
+            F.sum("revenue").cast("double").alias("fact_revenue"),
+            F.count_if("is_listed").alias("active_months"),
+        )
     )
-    customers = tables["customer_rfm"]
-    for measure in measures:
-        customers = customers.join(measure, "customer_id", "left").fillna(0, measure.columns[1:])
-    return customers
 
 
 def merge_deliveries(feed: DataFrame, warehouse: Warehouse) -> None:

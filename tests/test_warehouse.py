@@ -1,17 +1,20 @@
 """Loads and merges leave the same stored rows however often they are stopped or repeated."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tallyhouse.functions.lines import INVOICE_FIELDS
+from tallyhouse.operators import features, joins, star
 from tallyhouse.operators.cleaning import clean_lines
 from tallyhouse.operators.revenue import recent_sales_from_raw
 from tallyhouse.plans import load
 from tallyhouse.plans.dashboard import refresh_dashboard
 from tallyhouse.queries import catalog, customers, inputs, revenue, sql_for
 from tallyhouse.queries import warehouse as queries
+from tallyhouse.runtime import small_table
 from tallyhouse.sources.stores import SalesLedger, TableFolder
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import (
@@ -25,6 +28,7 @@ from tests import brute_force
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    counting_reads,
     frame,
     line,
     read_rows,
@@ -150,6 +154,41 @@ def test_publishing_twice_reads_back_like_publishing_once(spark, loaded, odd_dir
     assert_matches_sql(reconciled, queries.CATALOG_WAREHOUSE_READBACK_SQL, odd_dir)
 
 
+def star_of(spark, rows) -> dict:
+    lines = clean_lines(frame(spark, "invoice_lines", rows))
+    dimensions = {name: build(lines) for name, (build, _) in load.DIMENSIONS.items()}
+    rfm = features.customer_rfm(lines)
+    return {**dimensions, "fact_sales": star.fact_sales(lines), "customer_rfm": rfm}
+
+
+def test_reconciling_reads_the_fact_twice(spark):
+    tables = star_of(spark, [line(), line(invoice_date="2024-06-01 10:00"), line(customer_id=2)])
+    tables["fact_sales"], read = counting_reads(tables["fact_sales"])
+    reconciled = load.reconcile_customers(tables).drop(*features.RFM)
+    assert_rows(reconciled, [(1, 1, 2, 5.0, 1, 2), (2, 1, 1, 2.5, 1, 1)])
+    assert read.value == 2 * 3
+
+
+@pytest.mark.parametrize("room", [joins.BROADCAST_BYTES, 0])
+def test_faulty_tables_neither_lose_nor_multiply_reconciled_sales(spark, monkeypatch, room):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", room)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+    bought = [(1, 1), (2, 2), (3, 3), (4, 4), (5, 1), (5, 3), (5, 4)]
+    rows = (line(customer_id=who, invoice_date=f"2024-05-0{day} 10:00") for who, day in bought)
+    tables = star_of(spark, [*rows, line(customer_id=6)])
+    # The first day is listed twice, the second in two months, the third in none, the fourth not.
+    entries = [(1, 2024, 5), (1, 2024, 5), (2, 2024, 5), (2, 2024, 6), (3, None, None)]
+    days = [(date(2024, 5, day), year, month) for day, year, month in entries] + [(None, 2024, 7)]
+    tables["dim_time"] = small_table(spark, days, "sale_date date, year int, month int")
+    fact = tables["fact_sales"].where("customer_id < 6")
+    blank = small_table(spark, [(4,), (None,)], "customer_id bigint")
+    tables["fact_sales"] = fact.union(fact).unionByName(blank, allowMissingColumns=True)
+
+    reconciled = load.reconcile_customers(tables).drop(*features.RFM, "country_rows")
+    expected = [(1, 2, 5.0, 1, 1), (2, 2, 5.0, 1, 2), (3, 2, 5.0, 1, 1), (4, 3, 5.0, 1, 0)]
+    assert_rows(reconciled, [*expected, (5, 6, 15.0, 1, 2), (6, 0, 0.0, 0, 0)])
+
+
 def test_the_fact_has_fewer_files_than_tasks_plus_months(spark, workspace, small_dir, as_if_large):
     ledger = workspace.warehouse.sales
     ledger.replace(inputs.clean(spark, small_dir))
