upsert_customer_rfm: derive totals and days after the shuffle

Symptom: Laying out the sales fact by month was the query's largest shuffle, 261 of 607 MB on 6.1 million lines.
Evidence: Nearly the same lines took 215 MB one stage earlier, before the line total, day and load number were added to them.
Fix: The ledger shuffles and sorts only a line's own fields and its month, and adds the rest as it writes. The stored columns are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1170 -> 1001 s, shuffle 7.54 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.49 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 5284 -> 4233 s, shuffle 47.12 -> 32.92 GB, spill 2.23 -> 0.00 GB, read 15.32 -> 15.46 GB, longest task 33 -> 9 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 1139 -> 1168 s, shuffle 8.31 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.69 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start
-from tallyhouse.functions.lines import INVOICE_FIELDS, INVOICE_FIELDS_DDL, MONEY
+from tallyhouse.functions.lines import INVOICE_FIELDS, INVOICE_FIELDS_DDL, MONEY, total_price
 from tallyhouse.operators.joins import not_yet_in
 from tallyhouse.runtime import in_parallel, small_table
 from tallyhouse.sources.files import exists, names_in
@@ -158,7 +158,7 @@ class SalesLedger(GrowingTable):
 
     def replace(self, lines: DataFrame) -> None:
         """Make these clean lines load 0, and the only load."""
-        rows = self._laid_out(lines.withColumn("load_no", F.lit(0)))
+        rows = self._laid_out(lines).withColumn("load_no", F.lit(0))
         _replace(rows, self.path, ["load_no", "sale_month"])
 
     def write(self, rows: DataFrame, load_no: int) -> None:
@@ -187,11 +187,19 @@ class SalesLedger(GrowingTable):
         Adaptive execution splits a large month by its measured size. Only a session without it
         cuts ranges of time, whose bounds come from a sample that computes ``lines`` a second time.
         Sorted by time, lines also compress well and a filter on days skips Parquet pages.
+
+        A line's total and day follow from its fields, so they are worked out after the shuffle.
         """
-        days = {"sale_date": F.to_date("invoice_date"), "sale_month": month_start("invoice_date")}
-        dated = lines.withColumns(days)
+        month = month_start("invoice_date").alias("sale_month")
+        dated = lines.select("line_id", *INVOICE_FIELDS, month)
         if all(lines.sparkSession.conf.get(key).lower() == "true" for key in _SPLITTING_SETTINGS):
             dealt = dated.hint("rebalance", "sale_month")
         else:
             dealt = dated.repartitionByRange("invoice_date", "line_id")
-        return dealt.sortWithinPartitions("sale_month", "invoice_date")
+        return dealt.sortWithinPartitions("sale_month", "invoice_date").select(
+            "line_id",
+            *INVOICE_FIELDS,
+            total_price().alias("total_price"),
+            F.to_date("invoice_date").alias("sale_date"),
+            "sale_month",
+        )

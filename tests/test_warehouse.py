@@ -1,5 +1,6 @@
 """Loads and merges leave the same stored rows however often they are stopped or repeated."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -223,6 +224,26 @@ def test_a_large_month_is_written_by_several_tasks(spark, workspace, configure,
     assert max(sizes) <= 500
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_lines_are_laid_out_without_their_derived_columns(spark, configure, capsys, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
+    SalesLedger._laid_out(clean_lines(frame(spark, "invoice_lines", [line()]))).explain("formatted")
+    *_, shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"line_id", *INVOICE_FIELDS, "sale_month"}
+
+
+def test_the_ledger_stores_odd_lines_unchanged_and_in_order_of_time(spark, workspace):
+    texts = ("invoice_no", "stock_code", "description", "country")
+    rows = [line(**{name: value}) for name in texts for value in (None, "")]
+    rows += [line(invoice_date=f"2024-05-{day:02} 23:59") for day in (31, 2, 17)]
+    rows += [line(quantity=10**12, unit_price="99999999999999.9999", line_id=1)]
+    lines, ledger = clean_lines(frame(spark, "invoice_lines", rows)), workspace.warehouse.sales
+    ledger.replace(lines)
+    stored, month = ledger.read().collect(), date(2024, 5, 1)
+    assert_rows(stored, [(*row, row.invoice_date.date(), 0, month) for row in lines.collect()])
+    assert [row.invoice_date for row in stored] == sorted(row["invoice_date"] for row in rows)
+
+
 def test_the_preview_reads_only_the_latest_days_that_it_needs(spark, tmp_path, capsys):
     # The last day's many lines are all copies, so the preview has to reach further back.
     days = [line(invoice_date=f"2024-05-{day:02} 10:00") for day in [*range(1, 31), *[31] * 5]]
