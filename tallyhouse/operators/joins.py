upsert_customer_rfm: compare only lines of stored invoices

Symptom: A merge shuffled every arriving line, and broadcast a hash of each, to find the few that were sent again.
Evidence: 438,299 arriving lines took 31 MB of shuffle and a 34 MB broadcast, and 9,341 of them were stored already.
Fix: Invoices are matched first, and lines of new invoices skip the comparison. The matched invoices' hashes are broadcast only if measured to be under the broadcast limit; otherwise all lines are compared as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1170 -> 1001 s, shuffle 7.54 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.49 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 302 -> 336 MB; at 6 GB of input CPU 5284 -> 4233 s, shuffle 47.12 -> 32.92 GB, spill 2.23 -> 0.00 GB, read 15.32 -> 15.46 GB, longest task 33 -> 9 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 1139 -> 1168 s, shuffle 8.31 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.69 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -99,6 +99,31 @@ def possibly_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(hashes, key_hash == F.col("_hash"), "left_semi")
 
 
+def split_by_presence(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose keys are surely not in ``other``, and the rest; nulls equal nulls.
+
+    Only one hash per distinct key is shuffled. Those that both sides have are broadcast if they are
+    measured to be few; otherwise all rows count as the rest. ``rows`` should be cheap to read, and
+    then the rest is too.
+    """
+    key_hash = _key_hash(other, keys)
+    ours = rows.select(key_hash.alias("_hash"), F.lit(0).alias("side"))
+    shared = Lookup.of(
+        ours.union(other.select(key_hash, F.lit(1)))
+        .groupBy("_hash")
+        .agg((F.min("side") < F.max("side")).alias("on_both_sides"))
+        .where("on_both_sides")
+        .select("_hash")
+    )
+    if not shared.is_small:
+        return rows.limit(0), rows
+    hashes, is_shared = F.broadcast(shared.rows), key_hash == F.col("_hash")
+    rest = checkpoint(rows.join(hashes, is_shared, "left_semi"))
+    return rows.join(hashes, is_shared, "left_anti"), rest
+
+
 def not_yet_in(arrivals: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``arrivals`` whose keys are in no row of a far larger ``history``; nulls equal nulls."""
     key = F.struct(*keys)

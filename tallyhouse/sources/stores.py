@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start
 from tallyhouse.functions.lines import INVOICE_FIELDS, INVOICE_FIELDS_DDL, MONEY, total_price
-from tallyhouse.operators.joins import not_yet_in
+from tallyhouse.operators.joins import not_yet_in, split_by_presence
 from tallyhouse.runtime import in_parallel, small_table
 from tallyhouse.sources.files import exists, names_in
 
@@ -178,7 +178,10 @@ class SalesLedger(GrowingTable):
             [F.lit(day).cast("date") for day in days]
         )
         earlier = self.read().where((F.col("load_no") < load_no) & touched)
-        return not_yet_in(lines, earlier, INVOICE_FIELDS)
+        # They share their invoice too, so the lines of new invoices need not be compared at all.
+        invoice = ("customer_id", "invoice_no", "country", "invoice_date")
+        new, maybe_resent = split_by_presence(lines, earlier, invoice)
+        return new.union(not_yet_in(maybe_resent, earlier, INVOICE_FIELDS))
 
     @staticmethod
     def _laid_out(lines: DataFrame) -> DataFrame:

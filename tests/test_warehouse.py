@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -16,6 +17,7 @@ from tallyhouse.plans.dashboard import refresh_dashboard
 from tallyhouse.queries import catalog, customers, inputs, revenue, sql_for
 from tallyhouse.queries import warehouse as queries
 from tallyhouse.runtime import small_table
+from tallyhouse.sources import stores
 from tallyhouse.sources.stores import SalesLedger, TableFolder
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import (
@@ -244,6 +246,27 @@ def test_the_ledger_stores_odd_lines_unchanged_and_in_order_of_time(spark, works
     assert [row.invoice_date for row in stored] == sorted(row["invoice_date"] for row in rows)
 
 
+@pytest.mark.parametrize(("room", "compared"), [(joins.BROADCAST_BYTES, 5), (0, 25)])
+def test_only_the_lines_of_stored_invoices_are_compared(
+    spark, workspace, monkeypatch, room, compared
+):
+    ledger = workspace.warehouse.sales
+    held = [line(), line(invoice_no="7", country=None), line(invoice_no=None, description=None)]
+    # Spark's hash skips nulls, so the second of these hashes like a stored invoice.
+    added = [line(quantity=2), line(invoice_no=None, country="7")]
+    added += [line(invoice_no=str(number)) for number in range(200, 220)]
+    arrivals = clean_lines(frame(spark, "invoice_lines", (held + added) * 2))
+    assert ledger.unseen(arrivals, 1).count() == 25
+
+    ledger.replace(clean_lines(frame(spark, "invoice_lines", held)))
+    compare = Mock(wraps=joins.not_yet_in)
+    monkeypatch.setattr(stores, "not_yet_in", compare)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", room)
+    assert_rows(ledger.unseen(arrivals, 1), arrivals.where("line_id > 3").collect())
+    assert compare.call_args.args[0].count() == compared
+    assert ledger.unseen(arrivals.limit(0), 1).isEmpty()
+
+
 def test_the_preview_reads_only_the_latest_days_that_it_needs(spark, tmp_path, capsys):
     # The last day's many lines are all copies, so the preview has to reach further back.
     days = [line(invoice_date=f"2024-05-{day:02} 10:00") for day in [*range(1, 31), *[31] * 5]]
